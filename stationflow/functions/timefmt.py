@@ -62,10 +62,11 @@ def date_parts(ts) -> list[Column]:
 def partition_path(ts, root: str = "raw") -> Column:
     """The raw-table file of an instant: root/year=YYYY/month=MM/day=DD/weather_HH00.jsonl."""
     t = _col(ts)
-    return F.format_string(
+    path = F.format_string(
         f"{root}/year=%s/month=%s/day=%s/weather_%s00.jsonl",
         F.date_format(t, "yyyy"), F.date_format(t, "MM"), F.date_format(t, "dd"), F.date_format(t, "HH"),
     )
+    return F.when(t.isNotNull(), path)
 
 
 def days_since(ts, origin: datetime) -> Column:

@@ -232,7 +232,7 @@ def refresh_hourly_trends(spark: SparkSession, tables_dir: str, as_of=None) -> D
     """The hourly trends table a refresh writes, read back in city and hour order."""
     _start(spark)
     out = _run_refresh(spark, tables_dir, as_of)
-    return refresh.read_results(spark, out)["hourly_trends"].orderBy("city", "hour")
+    return refresh.read_results(spark, out)["hourly_trends"].orderBy(F.col("city").asc_nulls_last(), F.col("hour").asc_nulls_last())
 
 
 def result_round_trip(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

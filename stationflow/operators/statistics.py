@@ -51,7 +51,7 @@ def hourly_trends(obs: DataFrame) -> DataFrame:
             rounded_mean("humidity", 2).alias("avg_humidity"),
             rounded_mean("wind_speed", 2).alias("avg_wind_speed"),
         )
-        .orderBy("city", "hour")
+        .orderBy(F.col("city").asc_nulls_last(), F.col("hour").asc_nulls_last())
     )
 
 

@@ -5,7 +5,8 @@ less the allowed lateness) passes them, so late rows still count in their
 own window and state stays bounded. The query runs in update mode: each
 micro-batch writes the windows it changed under its batch id, and readers
 take, for each (city, window_start), the row of the newest batch. The final
-table therefore equals the batch aggregate over the same rows.
+table therefore equals the batch aggregate over the same rows. A row whose
+timestamp is missing or unreadable lies in no window and is not counted.
 """
 
 from __future__ import annotations

@@ -50,10 +50,19 @@ def write_raw(df: DataFrame, root: str, mode: str = "append", extra_partitions:
 
 
 def read_raw(spark: SparkSession, roots: str | Sequence[str], schema: T.StructType = schemas.RAW_TEXT) -> DataFrame:
-    """Read one or more raw roots with a declared schema; missing keys read as null."""
+    """Read one or more raw roots with a declared schema; missing keys read as null.
+
+    Each root is discovered on its own (partition discovery cannot span
+    several roots) and the roots are combined by column name, keeping
+    duplicates.
+    """
     paths = [roots] if isinstance(roots, str) else list(roots)
-    df = spark.read.schema(schema).options(**JSON_READ_OPTIONS).json(paths)
-    return df.select(*schema.fieldNames())
+    frames = [spark.read.schema(schema).options(**JSON_READ_OPTIONS).json(p).select(*schema.fieldNames())
+              for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
 
 
 def infer_raw(spark: SparkSession, roots: str | Sequence[str], sampling_ratio: float = 1.0) -> DataFrame:

@@ -76,3 +76,15 @@ def is_whole_number(v: Column) -> Column:
 def get(v: Column, path: str, sql_type: str) -> Column:
     """The value at ``path`` cast to ``sql_type``; null when absent, null or not castable."""
     return F.try_variant_get(v, path, sql_type)
+
+
+def keep_if(keep: Column, columns: list[Column]) -> Column:
+    """A generator giving one row of ``columns`` where ``keep`` holds and none elsewhere.
+
+    Used as ``df.select(keep_if(cond, cols))`` instead of ``filter(cond)`` on
+    parsed JSON: the optimizer pushes a filter below the projection that
+    parses the text and substitutes the parse into every reference, so the
+    text would be parsed once per condition. A generator is not pushed
+    through, so each row is parsed and tested once.
+    """
+    return F.inline(F.when(keep, F.array(F.struct(*columns))))

@@ -33,7 +33,7 @@ from stationflow.sources import raw as raw_io
 from stationflow.sources import tables
 from stationflow.sources.files import OwnedFolder
 from stationflow.sources.results import read_result, save_result
-from stationflow.sources.topic import Topic, read_topic
+from stationflow.sources.topic import Topic, publish, read_topic
 from stationflow.streaming import alerts as al
 from stationflow.streaming import landing as ld
 from stationflow.streaming import normalise as sn
@@ -386,8 +386,7 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed observation as the JSON message value, published and read back from the topic."""
     _start(spark)
     topic = Topic(path=f"{new_run_dir(spark, 'encode')}/topic")
-    from stationflow.sources.topic import publish
-    publish(msg.encode(_typed_observations(spark, tables_dir)), topic)
+    publish(msg.encode(tables.spread(_typed_observations(spark, tables_dir))), topic)
     return read_topic(spark, topic).select(F.col("value").cast("string").alias("value"))
 
 
@@ -419,7 +418,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str, min_lag: timedelta =
 def message_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed observations encoded as messages and decoded back."""
     _start(spark)
-    values = msg.encode(_typed_observations(spark, tables_dir))
+    values = msg.encode(tables.spread(_typed_observations(spark, tables_dir)))
     as_messages = values.select(
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("timestamp").alias("timestamp"), F.col("value").cast("binary").alias("value"),

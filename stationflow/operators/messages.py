@@ -31,84 +31,80 @@ def encode(obs: DataFrame) -> DataFrame:
     return obs.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
 
 
-# JSON types each known key may hold (besides null): the type names of
-# ``schema_of_variant`` for strings, any number, and whole numbers.
-_TYPE_RULES = {
-    "string": "^STRING$",
-    "double": r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\))$",
-    "bigint": r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$",
-}
-
-
-def _field_class_map() -> Column:
-    """Literal map from each known key (timestamp excluded) to its type class."""
-    pairs = []
-    for name, data_type in schemas.OBSERVATION_FIELDS[1:]:
-        pairs += [F.lit(name), F.lit(_SQL_TYPES[type(data_type)])]
-    return F.create_map(*pairs)
+_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
 
+def _type_ok(t: Column, value: Column, data_type: T.DataType) -> Column:
+    """Whether a present key with JSON type name ``t`` may fill a field of ``data_type``."""
+    if isinstance(data_type, T.StringType):
+        return t == "STRING"
+    is_decimal = t.startswith("DECIMAL")
+    if isinstance(data_type, T.DoubleType):
+        return t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | is_decimal
+    whole_decimal = is_decimal & t.endswith(",0)")
+    whole_double = t.isin("DOUBLE", "FLOAT") & (F.pmod(F.try_variant_get(value, "$", "double"), F.lit(1.0)) == 0)
+    return t.isin(*_INTEGER_TYPES) | whole_decimal | whole_double
 
-def _bad_fields(members: Column) -> Column:
-    """Known keys whose value is neither null nor of the key's type (a map; empty when all are fine)."""
-    classes = _field_class_map()
 
-    def wrong(key: Column, value: Column) -> Column:
-        cls = F.try_element_at(classes, key)
-        t = J.type_name(value)
-        whole_double = t.isin("DOUBLE", "FLOAT") & (F.pmod(F.try_variant_get(value, "$", "double"), F.lit(1.0)) == 0)
-        ok = (
-            (t == "VOID")
-            | ((cls == "string") & t.rlike(_TYPE_RULES["string"]))
-            | ((cls == "double") & t.rlike(_TYPE_RULES["double"]))
-            | ((cls == "bigint") & (t.rlike(_TYPE_RULES["bigint"]) | whole_double))
-        )
-        return cls.isNotNull() & ~F.coalesce(ok, F.lit(False))
+def _struct_type(field_type) -> str:
+    return "struct<" + ", ".join(f"`{n}`: {field_type(t)}" for n, t in schemas.OBSERVATION_FIELDS) + ">"
 
-    return F.map_filter(members, wrong)
+
+# Every known key as a VARIANT (to read its JSON type), and with its declared type.
+_MEMBERS = _struct_type(lambda t: "variant")
+_TYPED = _struct_type(lambda t: "string" if isinstance(t, T.TimestampType) else _SQL_TYPES[type(t)])
 
 
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Messages with ``reason`` (null when good), the decoded ``event_time`` and the fields.
 
-    The value is parsed once; an object is viewed as a map from key to
-    sub-document so that one pass over its keys checks every known field.
+    The value is parsed once. The object is then read twice as a struct of
+    the known keys: once keeping each key as VARIANT, whose JSON type name is
+    checked with plain string tests, and once cast to the declared types for
+    the values. A text that is not an object reads as a null struct.
     """
     text = F.col("value").cast("string")
-    df = messages.select("partition", "offset", "timestamp", "value", J.parse(text).alias("_doc"))
+    df = messages.select("partition", "offset", "timestamp", "value", text.alias("_text"))
+    df = df.select("*", J.parse(F.col("_text")).alias("_doc"))
     d = F.col("_doc")
-    df = df.withColumn("_members", F.try_variant_get(d, "$", "map<string,variant>"))
-    members = F.col("_members")
-    ts_member = F.try_element_at(members, F.lit("timestamp"))
-    event_time = F.when(J.is_string(ts_member), tf.parse_instant(F.try_variant_get(ts_member, "$", "string")))
+    df = df.select("*", F.try_variant_get(d, "$", _MEMBERS).alias("_m"), F.try_variant_get(d, "$", _TYPED).alias("_v"))
+    members, typed = F.col("_m"), F.col("_v")
+    # Type names and the event time get columns of their own: each is tested
+    # several times below, and a column is computed once per row.
+    df = df.select("*", *[J.type_name(members[name]).alias(f"_t_{name}") for name, _ in schemas.OBSERVATION_FIELDS])
+    types = {name: F.col(f"_t_{name}") for name, _ in schemas.OBSERVATION_FIELDS}
+    df = df.select("*", tf.parse_instant(F.when(types["timestamp"] == "STRING", typed["timestamp"])).alias("_event_time"))
+    event_time = F.col("_event_time")
+    fields_ok = F.lit(True)
+    for name, data_type in schemas.OBSERVATION_FIELDS[1:]:
+        t = types[name]
+        fields_ok = fields_ok & (t.isNull() | (t == "VOID") | _type_ok(t, members[name], data_type))
     reason = (
-        F.when(F.col("value").isNotNull() & ~F.is_valid_utf8(F.col("value").cast("string")), "invalid_utf8")
+        F.when(F.col("value").isNotNull() & ~F.is_valid_utf8(F.col("_text")), "invalid_utf8")
         .when(d.isNull(), "not_json")
         .when(members.isNull(), "not_object")
         .when(event_time.isNull(), "bad_timestamp")
-        .when(F.size(_bad_fields(members)) > 0, "bad_field")
+        .when(~fields_ok, "bad_field")
     )
-    values = [
-        F.try_variant_get(F.try_element_at(members, F.lit(name)), "$", _SQL_TYPES[type(data_type)]).alias(name)
-        for name, data_type in schemas.OBSERVATION_FIELDS[1:]
-    ]
     return df.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"), "value",
-        reason.alias("reason"), event_time.alias("event_time"), *values,
+        reason.alias("reason"), event_time.alias("event_time"),
+        *[typed[name].alias(name) for name in schemas.MEASURE_COLUMNS],
     )
 
 
 def decoded(checked: DataFrame) -> DataFrame:
     """Good messages as typed observations keyed by (partition, offset)."""
-    return checked.filter(F.col("reason").isNull()).select(
-        "partition", "offset", F.col("event_time").alias("timestamp"), *schemas.MEASURE_COLUMNS
-    )
+    cols = [F.col("partition"), F.col("offset"), F.col("event_time").alias("timestamp")]
+    cols += [F.col(c) for c in schemas.MEASURE_COLUMNS]
+    return checked.select(J.keep_if(F.col("reason").isNull(), cols))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """Bad messages with their reason and the broker time, value kept as bytes."""
-    return checked.filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", F.col("broker_time").alias("timestamp"), "value", "reason"
-    )
+    cols = [F.col("partition"), F.col("offset"), F.col("broker_time").alias("timestamp"), F.col("value"),
+            F.col("reason")]
+    return checked.select(J.keep_if(F.col("reason").isNotNull(), cols))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -118,7 +114,8 @@ def decode(messages: DataFrame) -> DataFrame:
 def late_rows(checked: DataFrame, min_lag: timedelta = timedelta(hours=1)) -> DataFrame:
     """Good messages whose broker time exceeds their own time by more than ``min_lag``."""
     lag_micros = F.unix_micros("broker_time") - F.unix_micros("event_time")
-    return checked.filter(F.col("reason").isNull() & (lag_micros > F.lit(int(min_lag.total_seconds() * 1_000_000)))).select(
-        "partition", "offset", "broker_time", "event_time", "city",
+    late = F.col("reason").isNull() & (lag_micros > F.lit(int(min_lag.total_seconds() * 1_000_000)))
+    return checked.select(J.keep_if(late, [
+        F.col("partition"), F.col("offset"), F.col("broker_time"), F.col("event_time"), F.col("city"),
         (lag_micros / F.lit(1_000_000.0)).alias("lag_seconds"),
-    )
+    ]))

@@ -82,19 +82,19 @@ def classify(payloads: DataFrame) -> DataFrame:
 def flatten(payloads: DataFrame) -> DataFrame:
     """Usable bodies as (payload_id, twelve body fields); stations are not consulted."""
     c = classify(payloads)
-    return c.filter(F.col("reason").isNull()).select("payload_id", *body_fields(F.col("doc")))
+    return c.select(J.keep_if(F.col("reason").isNull(), [F.col("payload_id"), *body_fields(F.col("doc"))]))
 
 
 def normalised(classified: DataFrame) -> DataFrame:
     """Kept, enriched payloads as observations keyed by payload_id (timestamp = fetched_at)."""
-    return classified.filter(F.col("reason").isNull()).select(
-        "payload_id", F.col("fetched_at").alias("timestamp"), "city", "latitude", "longitude",
-        *body_fields(F.col("doc")),
-    )
+    cols = [F.col("payload_id"), F.col("fetched_at").alias("timestamp"), F.col("city"), F.col("latitude"),
+            F.col("longitude"), *body_fields(F.col("doc"))]
+    return classified.select(J.keep_if(F.col("reason").isNull(), cols))
 
 
 def rejected(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNotNull()).select(*schemas.REJECTED_PAYLOADS.fieldNames())
+    cols = [F.col(c) for c in schemas.REJECTED_PAYLOADS.fieldNames()]
+    return classified.select(J.keep_if(F.col("reason").isNotNull(), cols))
 
 
 def normalise(payloads: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:

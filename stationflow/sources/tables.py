@@ -11,6 +11,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer partitions.
+
+    A table stored as one small file with one row group is read by a single
+    task; per-row JSON work on it would then use one core. A table of many
+    files already has at least as many splits as cores and is left as is,
+    so on a cluster this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -25,11 +37,13 @@ def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "payloads").select(*schemas.PAYLOADS.fieldNames())
+    """Captured payloads, spread over the cores: each body is parsed as JSON."""
+    return spread(read_table(spark, tables_dir, "payloads").select(*schemas.PAYLOADS.fieldNames()))
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "messages").select(*schemas.MESSAGES.fieldNames())
+    """Topic messages, spread over the cores: each value is parsed as JSON."""
+    return spread(read_table(spark, tables_dir, "messages").select(*schemas.MESSAGES.fieldNames()))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:

@@ -13,6 +13,7 @@ from stationflow.operators import messages as msg
 from stationflow.operators import observations as ob
 from stationflow.operators import payloads as pl
 from stationflow.session import ensure_utc
+from stationflow.sources.tables import spread
 from stationflow.sources.topic import Topic, publish
 from stationflow.streaming.sinks import run_available, write_batch, write_raw_batch
 
@@ -24,7 +25,7 @@ def normalise_batch(stations: DataFrame, kept_root: str | None, quarantine_root:
     """Per batch: classify once, then write each requested output for that batch id."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        classified = pl.classify(pl.enrich(batch, stations)).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = pl.classify(pl.enrich(spread(batch), stations)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if classified.isEmpty():
                 return

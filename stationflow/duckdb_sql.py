@@ -203,3 +203,119 @@ SELECT city, {AS_OF} + INTERVAL (h) HOUR AS forecast_time,
   intercept + slope * ((epoch_us({AS_OF} + INTERVAL (h) HOUR) - epoch_us(TIMESTAMP '2025-01-01 00:00:00')) / 86400000000.0)
     AS predicted_temperature
 FROM f, range(1, 25) t(h) WHERE slope IS NOT NULL"""
+
+
+# ---------------------------------------------------------------- payloads
+
+def _num(path: str, sql_type: str = "DOUBLE") -> str:
+    return f"TRY_CAST(json_extract_string(body, '{path}') AS {sql_type})"
+
+
+def _precipitation(section: str) -> str:
+    path = f'$.{section}."1h"'
+    return f"CASE WHEN json_type(body, '{path}') IS NULL THEN 0.0 ELSE {_num(path)} END"
+
+
+_SECTIONS_NULL = " OR ".join(f"json_type(body, '$.{s}') = 'NULL'" for s in
+                             ("main", "wind", "clouds", "rain", "snow", "weather"))
+_PAYLOAD_REASON = f"""CASE
+    WHEN status IS NULL THEN 'no_response'
+    WHEN status >= 400 THEN 'http_error'
+    WHEN body IS NULL OR NOT json_valid(body) THEN 'unparsable'
+    WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
+    WHEN {_SECTIONS_NULL} THEN 'null_section'
+    WHEN json_type(body, '$.weather') = 'ARRAY' AND json_array_length(body, '$.weather') = 0 THEN 'empty_weather'
+  END"""
+_BODY_FIELDS = f"""{_num('$.main.temp')} AS temperature, {_num('$.main.feels_like')} AS feels_like,
+  {_num('$.main.humidity', 'BIGINT')} AS humidity, {_num('$.main.pressure')} AS pressure,
+  {_num('$.visibility', 'BIGINT')} AS visibility, {_num('$.wind.speed')} AS wind_speed,
+  {_num('$.wind.deg', 'BIGINT')} AS wind_direction, {_num('$.clouds.all', 'BIGINT')} AS cloudiness,
+  {_precipitation('rain')} AS rainfall, {_precipitation('snow')} AS snowfall,
+  json_extract_string(body, '$.weather[0].main') AS weather_main,
+  json_extract_string(body, '$.weather[0].description') AS weather_description"""
+_CLASSIFIED = f"""(SELECT p.*, s.name, s.lat, s.lon, {_PAYLOAD_REASON} AS reason
+  FROM payloads p JOIN stations s ON p.station_id = s.station_id)"""
+
+FLATTEN_PAYLOADS_SQL = f"""
+SELECT payload_id, {_BODY_FIELDS} FROM (SELECT *, {_PAYLOAD_REASON} AS reason FROM payloads) WHERE reason IS NULL"""
+REJECTED_PAYLOADS_SQL = f"""
+SELECT payload_id, station_id, timezone('UTC', fetched_at) AS fetched_at, status, reason
+FROM {_CLASSIFIED} WHERE reason IS NOT NULL"""
+_KEPT = f"""
+SELECT payload_id, timezone('UTC', fetched_at) AS timestamp, name AS city, lat AS latitude, lon AS longitude,
+  {_BODY_FIELDS}
+FROM {_CLASSIFIED} WHERE reason IS NULL"""
+NORMALISE_AND_PUBLISH_SQL = _KEPT
+STREAMING_NORMALISE_SQL = _KEPT
+FUSED_INGEST_SQL = f"""
+SELECT * EXCLUDE (payload_id), CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month,
+  CAST(day(timestamp) AS INTEGER) AS day FROM ({_KEPT})"""
+PAYLOADS_TO_CITY_STATISTICS_SQL = _city_statistics(
+    f"(SELECT * FROM ({_KEPT}) WHERE timestamp >= {CUTOFF})")
+
+# ---------------------------------------------------------------- messages
+
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_STRING_KEYS = ("city", "weather_main", "weather_description")
+_DOUBLE_KEYS = ("latitude", "longitude", "temperature", "feels_like", "pressure", "wind_speed", "rainfall", "snowfall")
+_LONG_KEYS = ("humidity", "visibility", "wind_direction", "cloudiness")
+
+
+def _key_ok(key: str, kind: str) -> str:
+    t = f"json_type(j, '$.{key}')"
+    if kind == "string":
+        ok = f"{t} = 'VARCHAR'"
+    elif kind == "double":
+        ok = f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    else:
+        v = f"CAST(json_extract(j, '$.{key}') AS DOUBLE)"
+        ok = f"({t} IN ('BIGINT', 'UBIGINT') OR ({t} = 'DOUBLE' AND {v} = floor({v})))"
+    return f"({t} IS NULL OR {t} = 'NULL' OR {ok})"
+
+
+_FIELDS_OK = " AND ".join(
+    [_key_ok(k, "string") for k in _STRING_KEYS] + [_key_ok(k, "double") for k in _DOUBLE_KEYS]
+    + [_key_ok(k, "long") for k in _LONG_KEYS])
+_TS_TEXT = "CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END"
+_EVENT_TIME = (f"CASE WHEN regexp_full_match({_TS_TEXT}, '{_ISO}') THEN timezone('UTC', TRY_CAST("
+               f"CASE WHEN regexp_matches({_TS_TEXT}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {_TS_TEXT} "
+               f"ELSE {_TS_TEXT} || 'Z' END AS TIMESTAMPTZ)) END")
+_CHECKED = f"""(
+  SELECT *, CASE
+      WHEN value IS NOT NULL AND t IS NULL THEN 'invalid_utf8'
+      WHEN j IS NULL THEN 'not_json'
+      WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+      WHEN event_time IS NULL THEN 'bad_timestamp'
+      WHEN NOT ({_FIELDS_OK}) THEN 'bad_field'
+    END AS reason
+  FROM (SELECT *, {_EVENT_TIME} AS event_time FROM (
+    SELECT *, CASE WHEN json_valid(t) THEN t END AS j FROM (
+      SELECT partition, "offset", timezone('UTC', timestamp) AS broker_time, value, TRY(decode(value)) AS t
+      FROM messages))))"""
+_DECODED_FIELDS = ", ".join(
+    [f"json_extract_string(j, '$.{k}') AS {k}" if k in _STRING_KEYS else
+     f"CAST(json_extract(j, '$.{k}') AS {'BIGINT' if k in _LONG_KEYS else 'DOUBLE'}) AS {k}"
+     for k in _FIELDS.split(", ")])
+DECODE_MESSAGES_SQL = f"""
+SELECT partition, "offset", event_time AS timestamp, {_DECODED_FIELDS} FROM {_CHECKED} WHERE reason IS NULL"""
+REJECTED_MESSAGES_SQL = f"""
+SELECT partition, "offset", broker_time AS timestamp, value, reason FROM {_CHECKED} WHERE reason IS NOT NULL"""
+CONTINUOUS_LANDING_SQL = f"""
+SELECT event_time AS timestamp, {_DECODED_FIELDS}, CAST(year(event_time) AS INTEGER) AS year,
+  CAST(month(event_time) AS INTEGER) AS month, CAST(day(event_time) AS INTEGER) AS day
+FROM {_CHECKED} WHERE reason IS NULL"""
+INGEST_COUNTS_SQL = f"""
+SELECT count(*) AS input_rows, count(*) FILTER (WHERE reason IS NULL) AS landed_rows,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_rows FROM {_CHECKED}"""
+LATE_ROWS_REPORT_SQL = f"""
+SELECT partition, "offset", broker_time, event_time, json_extract_string(j, '$.city') AS city,
+  (epoch_us(broker_time) - epoch_us(event_time)) / 1000000.0 AS lag_seconds
+FROM {_CHECKED} WHERE reason IS NULL AND epoch_us(broker_time) - epoch_us(event_time) > 3600000000"""
+STREAMING_ALERTS_SQL = f"""
+WITH b AS (SELECT city, avg(temperature) AS mean_temp, stddev_samp(temperature) AS std_temp
+           FROM observations WHERE city IS NOT NULL GROUP BY city),
+m AS (SELECT partition, "offset", event_time AS timestamp, {_DECODED_FIELDS} FROM {_CHECKED} WHERE reason IS NULL)
+SELECT m.partition, m."offset", m.timestamp, m.city, m.temperature, b.mean_temp, b.std_temp
+FROM m JOIN b ON m.city = b.city WHERE abs(m.temperature - b.mean_temp) > 2 * b.std_temp"""
+# A row without a timestamp encodes to a message the decoder rejects.
+MESSAGE_ROUND_TRIP_SQL = f"SELECT ts AS timestamp, {_FIELDS} FROM {_TYPED} WHERE ts IS NOT NULL"

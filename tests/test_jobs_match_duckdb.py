@@ -51,6 +51,19 @@ CASES = [
     ("raw_compaction", sql.RAW_COMPACTION_SQL, False),
     ("temperature_trend", sql.TEMPERATURE_TREND_SQL, False),
     ("temperature_forecast", sql.TEMPERATURE_FORECAST_SQL, False),
+    ("flatten_payloads", sql.FLATTEN_PAYLOADS_SQL, False),
+    ("rejected_payloads", sql.REJECTED_PAYLOADS_SQL, False),
+    ("normalise_and_publish", sql.NORMALISE_AND_PUBLISH_SQL, False),
+    ("streaming_normalise", sql.STREAMING_NORMALISE_SQL, False),
+    ("fused_ingest", sql.FUSED_INGEST_SQL, False),
+    ("payloads_to_city_statistics", sql.PAYLOADS_TO_CITY_STATISTICS_SQL, False),
+    ("decode_messages", sql.DECODE_MESSAGES_SQL, False),
+    ("rejected_messages", sql.REJECTED_MESSAGES_SQL, False),
+    ("continuous_landing", sql.CONTINUOUS_LANDING_SQL, False),
+    ("ingest_counts", sql.INGEST_COUNTS_SQL, False),
+    ("late_rows_report", sql.LATE_ROWS_REPORT_SQL, False),
+    ("streaming_alerts", sql.STREAMING_ALERTS_SQL, False),
+    ("message_round_trip", sql.MESSAGE_ROUND_TRIP_SQL, False),
 ]
 
 

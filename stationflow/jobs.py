@@ -270,13 +270,13 @@ def _refresh_parts(spark: SparkSession, tables_dir: str, as_of):
 def latest_day_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All raw rows filed under the newest stored day."""
     _start(spark)
-    return ob.typed(ob.latest_day(tables.observations(spark, tables_dir)))
+    return ob.typed(report.latest_day_rows(tables.observations(spark, tables_dir)))
 
 
 def recent_observations(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most recent full observations of the latest stored day."""
     _start(spark)
-    return ob.recent(ob.typed(ob.latest_day(tables.observations(spark, tables_dir)), keep_parts=False), n)
+    return ob.recent(ob.typed(report.latest_day_rows(tables.observations(spark, tables_dir)), keep_parts=False), n)
 
 
 def recent_observations_any_day(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -288,7 +288,7 @@ def recent_observations_any_day(spark: SparkSession, tables_dir: str, n: int = 1
 def observation_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The dashboard preview: city, temperature, humidity and time of the newest rows of the latest day."""
     _start(spark)
-    return ob.preview(ob.typed(ob.latest_day(tables.observations(spark, tables_dir)), keep_parts=False), n)
+    return ob.preview(ob.typed(report.latest_day_rows(tables.observations(spark, tables_dir)), keep_parts=False), n)
 
 
 def observation_pages(spark: SparkSession, tables_dir: str, page: int = 1, limit: int = 100) -> DataFrame:
@@ -352,7 +352,8 @@ def report_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 def station_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payload of a listed station with the station's name and coordinates."""
     _start(spark)
-    joined = pl.enrich(tables.payloads(spark, tables_dir), bounded_broadcast(tables.stations(spark, tables_dir)))
+    joined = pl.enrich(tables.payloads(spark, tables_dir, spread_rows=False),
+                       bounded_broadcast(tables.stations(spark, tables_dir)))
     return joined.select("payload_id", "station_id", "fetched_at", "status", "city", "latitude", "longitude")
 
 

@@ -57,6 +57,11 @@ def latest_day(raw: DataFrame) -> DataFrame:
     return raw.join(F.broadcast(newest), ["year", "month", "day"], "left_semi")
 
 
+def on_day(raw: DataFrame, year: int, month: int, day: int) -> DataFrame:
+    """Rows filed under one stored day; literal values prune folders and Parquet row groups."""
+    return raw.filter((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+
+
 def newest_first_order(df: DataFrame) -> list[Column]:
     """Instant descending, then city and every other field ascending, nulls last."""
     rest = [c for c in schemas.OBSERVATION_COLUMNS if c not in ("timestamp",) and c in df.columns]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import anomalies as an
 from stationflow.operators import observations as ob
 from stationflow.operators import series as se
 from stationflow.operators import statistics as st
+from stationflow.sources import raw as raw_io
 
 
 def headline_counts(stats: DataFrame, anomaly_rows: DataFrame) -> DataFrame:
@@ -25,9 +26,25 @@ def headline_counts(stats: DataFrame, anomaly_rows: DataFrame) -> DataFrame:
     )
 
 
+def newest_stored_day(raw: DataFrame) -> tuple[int, int, int] | None:
+    """The greatest stored (year, month, day) of a raw DataFrame (one small aggregate, an action).
+
+    It reads only the three date columns; for a folder-partitioned table
+    ``sources.raw.latest_partition`` answers from the listing instead.
+    """
+    row = raw.agg(F.max(F.struct("year", "month", "day")).alias("d")).first()
+    return None if row is None or row["d"] is None else (row["d"]["year"], row["d"]["month"], row["d"]["day"])
+
+
+def latest_day_rows(raw: DataFrame) -> DataFrame:
+    """Rows of the newest stored day, found first so the scan can skip everything older."""
+    newest = newest_stored_day(raw)
+    return raw.limit(0) if newest is None else ob.on_day(raw, *newest)
+
+
 def snapshot(results: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
-    """Series, summary, anomaly feed, observation preview and headline counts (all lazy)."""
-    latest = ob.typed(ob.latest_day(raw), keep_parts=False)
+    """Series, summary, anomaly feed, observation preview and headline counts."""
+    latest = ob.typed(latest_day_rows(raw), keep_parts=False)
     return {
         "temperature_series": se.temperature_series(results["hourly_trends"]),
         "humidity_series": se.humidity_series(results["city_statistics"]),
@@ -36,3 +53,10 @@ def snapshot(results: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFra
         "observation_preview": ob.preview(latest),
         "report_counts": headline_counts(results["city_statistics"], results["anomalies"]),
     }
+
+
+def latest_day_from_folder(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The newest day of a folder-partitioned raw table, reading only that day's folder."""
+    newest = raw_io.latest_partition(spark, raw_root)
+    rows = raw_io.read_raw(spark, raw_root)
+    return rows.limit(0) if newest is None else ob.on_day(rows, *newest)

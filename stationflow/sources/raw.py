@@ -65,6 +65,29 @@ def read_raw(spark: SparkSession, roots: str | Sequence[str], schema: T.StructTy
     return out
 
 
+def latest_partition(spark: SparkSession, root: str) -> tuple[int, int, int] | None:
+    """The newest year=/month=/day= folder under ``root``, from the folder listing alone.
+
+    Newest year first, then its newest month, then that month's newest day;
+    padded and unpadded folder names compare by number.
+    """
+    from stationflow.sources.files import list_dirs
+
+    def newest(path: str, key: str):
+        values = [(int(n.split("=", 1)[1]), n) for n in list_dirs(spark, path, f"{key}=") if n.split("=", 1)[1].isdigit()]
+        return max(values) if values else None
+
+    for year, ydir in sorted(((int(n.split("=", 1)[1]), n) for n in list_dirs(spark, root, "year=")
+                              if n.split("=", 1)[1].isdigit()), reverse=True):
+        month = newest(f"{root}/{ydir}", "month")
+        if month is None:
+            continue
+        day = newest(f"{root}/{ydir}/{month[1]}", "day")
+        if day is not None:
+            return year, month[0], day[0]
+    return None
+
+
 def infer_raw(spark: SparkSession, roots: str | Sequence[str], sampling_ratio: float = 1.0) -> DataFrame:
     """Read raw roots inferring the schema from the JSON text (one extra pass over the sample)."""
     paths = [roots] if isinstance(roots, str) else list(roots)

@@ -36,9 +36,10 @@ def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stations").select(*schemas.STATIONS.fieldNames())
 
 
-def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captured payloads, spread over the cores: each body is parsed as JSON."""
-    return spread(read_table(spark, tables_dir, "payloads").select(*schemas.PAYLOADS.fieldNames()))
+def payloads(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
+    """Captured payloads, spread over the cores unless told not to: each body is parsed as JSON."""
+    df = read_table(spark, tables_dir, "payloads").select(*schemas.PAYLOADS.fieldNames())
+    return spread(df) if spread_rows else df
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,3 +147,10 @@ def test_missing_results(spark):
     out = new_run_dir(spark, "test-missing")
     with pytest.raises(FileNotFoundError):
         refresh.read_results(spark, out)
+
+
+def test_latest_partition_from_listing(spark):
+    root = f"{new_run_dir(spark, 'test-latest')}/raw"
+    storage.write_as_stored(raw(spark, [at("2024-12-31T10:00:00"), at("2025-02-03T10:00:00"), at("2025-02-10T10:00:00")]), root)
+    assert raw_io.latest_partition(spark, root) == (2025, 2, 10)
+    assert raw_io.latest_partition(spark, f"{root}-absent") is None

@@ -33,15 +33,27 @@ def padded_parts(df: DataFrame) -> DataFrame:
     )
 
 
+def clustered_by_time(df: DataFrame, partitions: int) -> DataFrame:
+    """Range-partition rows by day and then time, so each task writes a contiguous stretch of time.
+
+    Each task then touches one or two day folders instead of every day in its
+    input, and a busy day is still split between tasks by its timestamps.
+    """
+    return df.repartitionByRange(partitions, "year", "month", "day", "timestamp")
+
+
 def write_raw(df: DataFrame, root: str, mode: str = "append", extra_partitions: Sequence[str] = (),
               compression: str | None = None) -> None:
     """Write rows carrying year, month and day under root/year=/month=/day=/.
 
-    There is no shuffle by day: a busy day would then be written by one task.
-    Each task writes one file per day it holds, and input in landing order
-    holds few days per task.
+    Input of many partitions is written as it is: in landing order each task
+    holds few days, and no shuffle is added. Input narrower than the cores is
+    range-partitioned by time over them first (see ``clustered_by_time``).
     """
     parts = ["year", "month", "day", *extra_partitions]
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = clustered_by_time(df, cores)
     out = padded_parts(df)
     w = out.write.mode(mode).options(**JSON_WRITE_OPTIONS).partitionBy(*parts)
     if compression:

@@ -319,3 +319,11 @@ SELECT m.partition, m."offset", m.timestamp, m.city, m.temperature, b.mean_temp,
 FROM m JOIN b ON m.city = b.city WHERE abs(m.temperature - b.mean_temp) > 2 * b.std_temp"""
 # A row without a timestamp encodes to a message the decoder rejects.
 MESSAGE_ROUND_TRIP_SQL = f"SELECT ts AS timestamp, {_FIELDS} FROM {_TYPED} WHERE ts IS NOT NULL"
+REPEATED_PAYLOADS_SQL = """
+SELECT payload_id, any_value(station_id) AS station_id, timezone('UTC', any_value(fetched_at)) AS fetched_at,
+  count(*) AS copies
+FROM payloads GROUP BY payload_id HAVING count(*) > 1"""
+UNLISTED_STATIONS_SQL = """
+SELECT station_id, count(*) AS payload_count, timezone('UTC', min(fetched_at)) AS first_fetched_at,
+  timezone('UTC', max(fetched_at)) AS last_fetched_at
+FROM payloads WHERE station_id NOT IN (SELECT station_id FROM stations) GROUP BY station_id"""

@@ -357,6 +357,19 @@ def station_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("payload_id", "station_id", "fetched_at", "status", "city", "latitude", "longitude")
 
 
+def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured payloads stored more than once, with their number of copies."""
+    _start(spark)
+    return pl.repeated_payloads(tables.payloads(spark, tables_dir, spread_rows=False))
+
+
+def unlisted_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids named by payloads but missing from the station table, with payload counts."""
+    _start(spark)
+    return pl.unlisted_stations(tables.payloads(spark, tables_dir, spread_rows=False),
+                                bounded_broadcast(tables.stations(spark, tables_dir)))
+
+
 def flatten_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve body fields of every usable payload body."""
     _start(spark)

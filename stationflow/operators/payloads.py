@@ -101,3 +101,28 @@ def normalise(payloads: DataFrame, stations: DataFrame) -> tuple[DataFrame, Data
     """(kept observations, rejected payloads) of the listed stations."""
     c = classify(enrich(payloads, stations))
     return normalised(c), rejected(c)
+
+
+def repeated_payloads(payloads: DataFrame) -> DataFrame:
+    """Captured payloads stored more than once (same payload_id), with their number of copies."""
+    return (
+        payloads.groupBy("payload_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.first("station_id").alias("station_id"),
+             F.first("fetched_at").alias("fetched_at"))
+        .filter(F.col("copies") > 1)
+        .select("payload_id", "station_id", "fetched_at", "copies")
+    )
+
+
+def unlisted_stations(payloads: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station ids that payloads name but the station table lacks: payload count and fetch span.
+
+    Their payloads are dropped by the enrichment join; this shows how many
+    and since when. An anti join keeps only payloads without a station.
+    """
+    orphans = payloads.join(stations.select("station_id"), "station_id", "left_anti")
+    return orphans.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("payload_count"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )

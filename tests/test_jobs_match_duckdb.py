@@ -64,6 +64,8 @@ CASES = [
     ("late_rows_report", sql.LATE_ROWS_REPORT_SQL, False),
     ("streaming_alerts", sql.STREAMING_ALERTS_SQL, False),
     ("message_round_trip", sql.MESSAGE_ROUND_TRIP_SQL, False),
+    ("repeated_payloads", sql.REPEATED_PAYLOADS_SQL, False),
+    ("unlisted_stations", sql.UNLISTED_STATIONS_SQL, False),
 ]
 
 

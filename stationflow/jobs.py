@@ -125,7 +125,9 @@ def daily_city_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_anomalies(spark: SparkSession, tables_dir: str, k: float = 2.0) -> DataFrame:
     """Each row scored against its city's baseline for the same UTC day."""
     _start(spark)
-    return an.daily_anomalies(_typed_observations(spark, tables_dir), k)
+    obs = _typed_observations(spark, tables_dir)
+    baseline = bounded_broadcast(an.temperature_baseline(obs.withColumn("date", F.to_date("timestamp")), ("city", "date")))
+    return an.daily_anomalies(obs, k, baseline)
 
 
 def seasonal_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,8 +226,7 @@ def refresh_anomalies(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     """The anomalies table a refresh writes (k = 2, last 24 hours), read back newest first."""
     _start(spark)
     out = _run_refresh(spark, tables_dir, as_of)
-    rows = refresh.read_results(spark, out)["anomalies"]
-    return rows.orderBy(F.col("timestamp").desc_nulls_last(), F.col("city").asc_nulls_last())
+    return an.newest_first(refresh.read_results(spark, out)["anomalies"])
 
 
 def refresh_hourly_trends(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -46,10 +46,20 @@ def anomaly_flags(obs: DataFrame, baseline: DataFrame, k: float = 3.0) -> DataFr
     return flag(obs, baseline, k).select("timestamp", "city", "temperature", "mean_temp", "std_temp", "is_anomaly")
 
 
+def newest_first(rows: DataFrame) -> DataFrame:
+    """Rows by timestamp descending, then city.
+
+    A seeded random last key only breaks remaining ties: rows equal on the
+    stated keys may come in any order, and without it a large group of
+    equal keys would land in one range partition of the sort.
+    """
+    return rows.orderBy(F.col("timestamp").desc_nulls_last(), F.col("city").asc_nulls_last(), F.rand(17))
+
+
 def anomalies(obs: DataFrame, baseline: DataFrame, k: float = 3.0, ordered: bool = True) -> DataFrame:
     """Flagged rows only, newest first (ties by city)."""
     out = flag(obs, baseline, k).filter("is_anomaly").select(*ANOMALY_COLUMNS)
-    return out.orderBy(F.col("timestamp").desc_nulls_last(), F.col("city").asc_nulls_last()) if ordered else out
+    return newest_first(out) if ordered else out
 
 
 def daily_anomalies(obs: DataFrame, k: float = 2.0, baseline: DataFrame | None = None) -> DataFrame:

@@ -114,7 +114,9 @@ def _positions(obs: DataFrame, order: list[Column]) -> DataFrame:
     counts and the rows they number come from the same materialised sort.
     """
     low_bits = (1 << 33) - 1
-    sorted_rows = obs.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The random last key only orders identical rows, so that many copies of
+    # one row can still be split between range partitions.
+    sorted_rows = obs.orderBy(*order, F.rand(17)).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     sorted_rows = sorted_rows.withColumn("_part", F.shiftright("_id", 33)).withColumn(
         "_row", F.col("_id").bitwiseAND(F.lit(low_bits))
     )

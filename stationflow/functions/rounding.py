@@ -2,13 +2,18 @@
 
 ``round(avg(x), 2)`` on doubles rounds a binary approximation of the mean, so
 a mean that is exactly on a half (common with two-decimal readings) can go
-either way. Here each value is taken as a decimal with ``SCALE`` places, the
-decimal sum is exact, and the rounding is integer arithmetic on that sum:
-
-    q = sign(S) * ((2 * |S| * 10^p + n) div (2 * n))      mean = q / 10^p
-
-The aggregate only keeps a decimal sum and a count, so Spark still splits it
-into partial and final aggregation, and streaming state stays two numbers.
+either way. Here each value becomes an integer number of millionths, the sum
+is exact, and the rounding is integer arithmetic on that sum:
+
+    q = sign(S) * ((2 * |S| + n * 10^(6-p)) div (2 * n * 10^(6-p)))      mean = q / 10^p
+
+The sum is kept as two BIGINT sums, of the high and the low 20 bits of each
+value's millionths, which Spark adds as plain longs (a DECIMAL sum buffer of
+more than 18 digits would allocate a BigDecimal per row). Low parts stay
+below 2^20 each, so neither sum can overflow before about 10^13 rows in one
+group; the two are combined exactly as DECIMAL(38, 0) only in the final
+expression. The aggregate still splits into partial and final aggregation,
+and streaming state stays three numbers.
 """
 
 from __future__ import annotations
@@ -16,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept from each input double before summing.
+# Decimal places kept from each input value before summing.
 SCALE = 6
+LOW_BITS = 20
 
 
 def quote(name: str) -> str:
@@ -27,16 +33,19 @@ def quote(name: str) -> str:
 def rounded_mean(column: str, places: int = 2) -> Column:
     """Mean of the non-null values of ``column``, exact, rounded half away from zero.
 
-    Null when there is no non-null value.
+    Null when there is no non-null value. Values are taken to ``SCALE``
+    decimal places.
     """
-    x = f"CAST({quote(column)} AS DECIMAL(18, {SCALE}))"
-    total = f"sum({x})"
-    n = f"count({x})"
-    scale = 10**places
+    units = f"CAST(rint({quote(column)} * {10 ** SCALE}D) AS BIGINT)"
+    high = f"sum(shiftright({units}, {LOW_BITS}))"
+    low = f"sum({units} & {(1 << LOW_BITS) - 1})"
+    n = f"count({quote(column)})"
+    total = f"(CAST({high} AS DECIMAL(38, 0)) * {1 << LOW_BITS} + CAST({low} AS DECIMAL(38, 0)))"
+    step = 10 ** (SCALE - places)
     return F.expr(
         f"CASE WHEN {n} = 0 THEN NULL ELSE "
-        f"CAST(sign({total}) * ((abs({total}) * CAST({2 * scale} AS DECIMAL(12, 0)) + {n}) div (2 * {n})) AS DOUBLE)"
-        f" / {scale}.0 END"
+        f"CAST(sign({total}) * ((abs({total}) * 2 + {n} * {step}) div ({n} * {2 * step})) AS DOUBLE)"
+        f" / {10 ** places}.0 END"
     )
 
 

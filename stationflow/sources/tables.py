@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow import schemas
+from stationflow.sources.files import is_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -48,10 +49,14 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files read as a stream, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    """A table's Parquet files read as a stream, a few files per micro-batch.
+
+    A table stored as a folder of part files is streamed folder and all; a
+    table stored as one file is picked out of the tables folder by name,
+    since a stream source reads folders.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))

@@ -96,3 +96,16 @@ def test_alerts_fire_once_per_message(spark):
     _feed_messages(spark, src, [_message(2, temperature=-5.0), _message(3, city="unknown", temperature=99.0)])
     al.run_alerts(spark, al.alerts(_stream(spark, src, schemas.MESSAGES), baseline), f"{run}/out", f"{run}/cp")
     assert sorted(r["offset"] for r in al.read_alerts(spark, f"{run}/out").collect()) == [0, 2]
+
+
+def test_stream_table_reads_file_and_folder_layouts(spark, sf0001):
+    from stationflow.sources import tables
+
+    run = new_run_dir(spark, "test-layouts")
+    spark.read.parquet(f"{sf0001}/messages.parquet").repartition(3).write.parquet(f"{run}/messages.parquet")
+    for folder in (sf0001, run):
+        stream = tables.stream_table(spark, folder, "messages", schemas.MESSAGES, files_per_batch=10)
+        q = stream.writeStream.format("parquet").option("checkpointLocation", f"{run}/cp-{len(folder)}").trigger(
+            availableNow=True).start(f"{run}/out-{len(folder)}")
+        q.awaitTermination()
+        assert spark.read.parquet(f"{run}/out-{len(folder)}").count() == spark.read.parquet(f"{sf0001}/messages.parquet").count()

@@ -405,23 +405,25 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, topic).select(F.col("value").cast("string").alias("value"))
 
 
-def _checked_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode every message once into a Parquet table of checks and fields."""
+def _checked_messages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Decode every message once into a Parquet table of checks and fields, and quarantine the bad ones."""
     out = new_run_dir(spark, "decode")
     msg.with_decoded(tables.messages(spark, tables_dir)).write.parquet(f"{out}/checked")
-    return spark.read.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    msg.rejected(checked).write.parquet(f"{out}/quarantine")
+    return checked, f"{out}/quarantine"
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good topic messages as typed observations (bad ones are kept apart with a reason)."""
+    """Good topic messages as typed observations; bad ones go to a quarantine table with a reason."""
     _start(spark)
-    return msg.decoded(_checked_messages(spark, tables_dir))
+    return msg.decoded(_checked_messages(spark, tables_dir)[0])
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be decoded, with the first reason that applies."""
+    """Messages that cannot be decoded, with the first reason that applies, read from the quarantine."""
     _start(spark)
-    return msg.rejected(_checked_messages(spark, tables_dir))
+    return spark.read.parquet(_checked_messages(spark, tables_dir)[1])
 
 
 def late_rows_report(spark: SparkSession, tables_dir: str, min_lag: timedelta = timedelta(hours=1)) -> DataFrame:

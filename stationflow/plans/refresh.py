@@ -39,6 +39,7 @@ class RefreshOutcome:
     wrote: bool
     output_root: str
     tables: dict[str, str] = field(default_factory=dict)
+    input_rows: int = 0
 
 
 def refresh_inputs(raw: DataFrame, as_of: datetime | str, window: timedelta = timedelta(days=1),
@@ -77,7 +78,8 @@ def run_refresh(spark: SparkSession, raw: DataFrame, output_root: str, as_of: da
             log.warning("refresh as of %s: no input rows; result tables left as they were", as_of)
             return RefreshOutcome(False, output_root)
         baseline = bounded_broadcast(an.temperature_baseline(recent))
-        outcome = RefreshOutcome(True, output_root)
+        outcome = RefreshOutcome(True, output_root, input_rows=recent.count())
+        log.info("refresh as of %s: %d input rows", as_of, outcome.input_rows)
         for name, df in compute(recent, as_of, k, baseline).items():
             path = f"{output_root}/{name}"
             save_result(df, path)

@@ -6,9 +6,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
-from stationflow import schemas
 from stationflow.operators import gaps
 from stationflow.operators import observations as ob
 from stationflow.plans import refresh, storage

@@ -327,3 +327,6 @@ UNLISTED_STATIONS_SQL = """
 SELECT station_id, count(*) AS payload_count, timezone('UTC', min(fetched_at)) AS first_fetched_at,
   timezone('UTC', max(fetched_at)) AS last_fetched_at
 FROM payloads WHERE station_id NOT IN (SELECT station_id FROM stations) GROUP BY station_id"""
+DAILY_COVERAGE_SQL = f"""
+SELECT city, CAST(ts AS DATE) AS date, count(*) AS record_count, count(DISTINCT hour(ts)) AS hours_covered
+FROM {_TYPED} WHERE city IS NOT NULL AND ts IS NOT NULL GROUP BY city, CAST(ts AS DATE)"""

@@ -104,7 +104,8 @@ def anomalies_3sigma(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whole_table_anomalies(spark, tables_dir, 3.0)
 
 
-def whole_table_anomalies(spark: SparkSession, tables_dir: str, k: float) -> DataFrame:
+def whole_table_anomalies(spark: SparkSession, tables_dir: str, k: float = 2.0) -> DataFrame:
+    """Temperature outliers over the whole table at ``k`` standard deviations, newest first."""
     _start(spark)
     obs = _typed_observations(spark, tables_dir)
     return an.anomalies(obs, _baseline_of(obs), k)
@@ -142,6 +143,12 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.data_quality_report(tables.observations(spark, tables_dir))
 
 
+def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and day: readings and the number of hours that had one."""
+    _start(spark)
+    return st.daily_coverage(_typed_observations(spark, tables_dir))
+
+
 def missed_cycles(spark: SparkSession, tables_dir: str, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
     """Gaps in each city's reporting longer than ``max_gap``."""
     _start(spark)

@@ -134,3 +134,16 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
         _outside("pressure", PRESSURE_RANGE).alias("pressure_out_of_range"),
         F.count_if(~F.coalesce(same_day, F.lit(False))).alias("misfiled_rows"),
     )
+
+
+def daily_coverage(obs: DataFrame) -> DataFrame:
+    """Per city and UTC date: readings, and how many of the day's 24 hours had at least one.
+
+    A station that reports all day covers 24 hours; fewer means it was silent
+    for whole hours. Rows without a city or a timestamp are left out.
+    """
+    rows = obs.filter(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    return rows.groupBy("city", tf.utc_date("timestamp").alias("date")).agg(
+        _record_count(),
+        F.countDistinct(F.hour("timestamp")).alias("hours_covered"),
+    )

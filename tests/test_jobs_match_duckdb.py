@@ -66,6 +66,7 @@ CASES = [
     ("message_round_trip", sql.MESSAGE_ROUND_TRIP_SQL, False),
     ("repeated_payloads", sql.REPEATED_PAYLOADS_SQL, False),
     ("unlisted_stations", sql.UNLISTED_STATIONS_SQL, False),
+    ("daily_coverage", sql.DAILY_COVERAGE_SQL, False),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -67,9 +67,13 @@ def compact(spark: SparkSession, raw_root: str, owner: OwnedFolder, archive_root
     first_kept = (tf.as_utc(as_of) - timedelta(days=keep_days)).date()
     raw = raw_io.read_raw(spark, raw_root)
     old = raw.filter(tf.date_before(F.col("year"), F.col("month"), F.col("day"), first_kept))
-    old.write.mode("errorifexists").option("compression", "zstd").partitionBy("year", "month", "day").parquet(archive_root)
+    # Count the rows as they are written, so the old folders are read once.
+    written = Observation("archived")
+    (old.observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").option("compression", "zstd").partitionBy("year", "month", "day")
+     .parquet(archive_root))
+    expected = written.get["rows"]
     archived = spark.read.parquet(archive_root).count()
-    expected = old.count()
     if archived != expected:
         raise RuntimeError(f"archive holds {archived} rows, expected {expected}; raw folders kept")
     folders = _old_folders(spark, raw_root, first_kept)

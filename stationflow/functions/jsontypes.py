@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
-
 def parse(text: Column) -> Column:
     """JSON text to VARIANT; null when the text is null or not valid JSON."""
     return F.try_parse_json(text)
@@ -57,22 +54,6 @@ def is_string(v: Column) -> Column:
     return type_name(v) == "STRING"
 
 
-def is_number(v: Column) -> Column:
-    t = type_name(v)
-    return t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-
-
-def is_whole_number(v: Column) -> Column:
-    """An integer, or a decimal or double with no fraction (63.0 counts, 63.5 does not)."""
-    t = type_name(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    return (
-        t.isin(*INTEGER_TYPES)
-        | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
-        | (t.isin("DOUBLE", "FLOAT") & (F.pmod(as_double, F.lit(1.0)) == 0))
-    )
-
-
 def get(v: Column, path: str, sql_type: str) -> Column:
     """The value at ``path`` cast to ``sql_type``; null when absent, null or not castable."""
     return F.try_variant_get(v, path, sql_type)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -99,7 +99,7 @@ def page(obs: DataFrame, page_number: int = 1, limit: int = 100) -> DataFrame:
 
 
 def _whole(order):
-    from pyspark.sql import Window
+    """One window over a bounded top-k result (at most TOP_K_PAGE_DEPTH rows)."""
     return Window.orderBy(*order)
 
 
@@ -120,7 +120,6 @@ def _positions(obs: DataFrame, order: list[Column]) -> DataFrame:
     sorted_rows = sorted_rows.withColumn("_part", F.shiftright("_id", 33)).withColumn(
         "_row", F.col("_id").bitwiseAND(F.lit(low_bits))
     )
-    from pyspark.sql import Window
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.withColumn(
         "_start", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -34,61 +34,88 @@ def enrich(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     return payloads.join(st, "station_id", "inner")
 
 
-def rejection_reason(status: Column, doc: Column, body: Column) -> Column:
-    """The first reason that applies, or null for a usable payload."""
+# The sections as VARIANT, to tell a present JSON null from an absent key.
+_SECTIONS = "struct<" + ", ".join(f"{s}: variant" for s in SECTIONS) + ">"
+# The body's fields with their types; rain and snow '1h' stay VARIANT for the same reason.
+_BODY = (
+    "struct<main: struct<temp: double, feels_like: double, humidity: bigint, pressure: double>, "
+    "visibility: bigint, wind: struct<speed: double, deg: bigint>, clouds: struct<all: bigint>, "
+    "rain: struct<`1h`: variant>, snow: struct<`1h`: variant>, "
+    "weather: array<struct<main: string, description: string>>>"
+)
+
+
+def rejection_reason(status: Column, doc: Column, body: Column, sections: Column) -> Column:
+    """The first reason that applies, or null for a usable payload.
+
+    ``sections`` is the body read as a struct of its sections, null when the
+    body is not a JSON object.
+    """
     null_section = F.lit(False)
     for s in SECTIONS:
-        null_section = null_section | J.is_json_null(J.member(doc, s))
+        null_section = null_section | J.is_json_null(sections[s])
+    weather = F.try_variant_get(sections["weather"], "$", "array<variant>")
     return (
         F.when(status.isNull(), "no_response")
         .when(status >= 400, "http_error")
         .when(body.isNull() | doc.isNull(), "unparsable")
-        .when(~J.is_object(doc), "not_object")
+        .when(sections.isNull(), "not_object")
         .when(null_section, "null_section")
-        .when(J.is_empty_array(J.member(doc, "weather")), "empty_weather")
+        .when(F.coalesce(F.size(weather) == 0, F.lit(False)), "empty_weather")
     )
 
 
-def _precipitation(doc: Column, section: str) -> Column:
+def _precipitation(amount: Column) -> Column:
     """rain/snow '1h': 0 when the section or its key is absent, null when it is null."""
-    v = J.member(doc, section, "1h")
-    return F.when(v.isNull(), F.lit(0.0)).otherwise(J.get(doc, J.path_of(section, "1h"), "double"))
+    return F.when(amount.isNull(), F.lit(0.0)).otherwise(F.try_variant_get(amount, "$", "double"))
 
 
-def body_fields(doc: Column) -> list[Column]:
-    """The twelve observation fields a body provides; an absent key gives null."""
+def body_fields(body: Column) -> list[Column]:
+    """The twelve observation fields of a body read as ``_BODY``; an absent key gives null."""
+    first = F.try_element_at(body["weather"], F.lit(1))
     return [
-        J.get(doc, J.path_of("main", "temp"), "double").alias("temperature"),
-        J.get(doc, J.path_of("main", "feels_like"), "double").alias("feels_like"),
-        J.get(doc, J.path_of("main", "humidity"), "bigint").alias("humidity"),
-        J.get(doc, J.path_of("main", "pressure"), "double").alias("pressure"),
-        J.get(doc, J.path_of("visibility"), "bigint").alias("visibility"),
-        J.get(doc, J.path_of("wind", "speed"), "double").alias("wind_speed"),
-        J.get(doc, J.path_of("wind", "deg"), "bigint").alias("wind_direction"),
-        J.get(doc, J.path_of("clouds", "all"), "bigint").alias("cloudiness"),
-        _precipitation(doc, "rain").alias("rainfall"),
-        _precipitation(doc, "snow").alias("snowfall"),
-        J.get(doc, J.path_of("weather", 0, "main"), "string").alias("weather_main"),
-        J.get(doc, J.path_of("weather", 0, "description"), "string").alias("weather_description"),
+        body["main"]["temp"].alias("temperature"),
+        body["main"]["feels_like"].alias("feels_like"),
+        body["main"]["humidity"].alias("humidity"),
+        body["main"]["pressure"].alias("pressure"),
+        body["visibility"].alias("visibility"),
+        body["wind"]["speed"].alias("wind_speed"),
+        body["wind"]["deg"].alias("wind_direction"),
+        body["clouds"]["all"].alias("cloudiness"),
+        _precipitation(body["rain"]["1h"]).alias("rainfall"),
+        _precipitation(body["snow"]["1h"]).alias("snowfall"),
+        first["main"].alias("weather_main"),
+        first["description"].alias("weather_description"),
     ]
 
 
 def classify(payloads: DataFrame) -> DataFrame:
-    """Payload rows with the parsed body as ``doc`` and the rejection ``reason`` (null when kept)."""
-    parsed = payloads.withColumn("doc", J.parse(F.col("body")))
-    return parsed.withColumn("reason", rejection_reason(F.col("status"), F.col("doc"), F.col("body")))
+    """Payload rows with the rejection ``reason`` (null when kept) and the typed ``body``.
+
+    The body is parsed once; the section struct and the typed struct are each
+    read once and get columns of their own, since they are used many times.
+    """
+    parsed = payloads.withColumn("_doc", J.parse(F.col("body")))
+    read = parsed.select(
+        "*",
+        F.try_variant_get(F.col("_doc"), "$", _SECTIONS).alias("_sections"),
+        F.try_variant_get(F.col("_doc"), "$", _BODY).alias("_body"),
+    )
+    return read.withColumn(
+        "reason", rejection_reason(F.col("status"), F.col("_doc"), F.col("body"), F.col("_sections"))
+    ).drop("_doc", "_sections")
 
 
 def flatten(payloads: DataFrame) -> DataFrame:
     """Usable bodies as (payload_id, twelve body fields); stations are not consulted."""
     c = classify(payloads)
-    return c.select(J.keep_if(F.col("reason").isNull(), [F.col("payload_id"), *body_fields(F.col("doc"))]))
+    return c.select(J.keep_if(F.col("reason").isNull(), [F.col("payload_id"), *body_fields(F.col("_body"))]))
 
 
 def normalised(classified: DataFrame) -> DataFrame:
     """Kept, enriched payloads as observations keyed by payload_id (timestamp = fetched_at)."""
     cols = [F.col("payload_id"), F.col("fetched_at").alias("timestamp"), F.col("city"), F.col("latitude"),
-            F.col("longitude"), *body_fields(F.col("doc"))]
+            F.col("longitude"), *body_fields(F.col("_body"))]
     return classified.select(J.keep_if(F.col("reason").isNull(), cols))
 
 

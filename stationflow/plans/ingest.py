@@ -38,7 +38,7 @@ def normalise_to_table(spark: SparkSession, payloads: DataFrame, stations: DataF
     flat = classified.select(
         "payload_id", "station_id", "fetched_at", "status", "reason",
         F.col("fetched_at").alias("timestamp"), "city", "latitude", "longitude",
-        *pl.body_fields(F.col("doc")),
+        *pl.body_fields(F.col("_body")),
     )
     path = f"{out_root}/classified"
     flat.write.mode("overwrite").parquet(path)

@@ -41,8 +41,18 @@ def windowed(observations: DataFrame, duration: str = "1 hour", slide: str | Non
     return agg.select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *names)
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def start_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+    """Start the windowed aggregation.
+
+    Window state is split into ``state_partitions`` parts (default: the
+    cluster's cores). The number is fixed by the checkpoint when the query
+    first starts, so it is set for that start only; the query keeps its own
+    copy of the session settings.
+    """
     ensure_utc(spark)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +60,12 @@ def start_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkp
 
     w = windows.writeStream.outputMode("update").foreachBatch(step).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
-    return w.start()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def run_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:

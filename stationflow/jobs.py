@@ -42,6 +42,9 @@ from stationflow.streaming import windows as wn
 # The close of the captured feed: its readings run up to 2025-04-01 00:00 UTC.
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=timezone.utc)
 AS_OF_SETTING = "stationflow.asOf"
+# Days a row may be filed before its own date; when set, the refresh reads only
+# day partitions from (cutoff date - this many days) on.
+PARTITION_SLACK_SETTING = "stationflow.partitionSlackDays"
 
 
 def resolve_as_of(spark: SparkSession, as_of: datetime | str | None = None) -> datetime:
@@ -59,8 +62,14 @@ def _typed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ob.typed(tables.observations(spark, tables_dir))
 
 
+def _partition_slack(spark: SparkSession) -> int | None:
+    value = spark.conf.get(PARTITION_SLACK_SETTING, None)
+    return int(value) if value else None
+
+
 def _refresh_rows(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    return refresh.refresh_inputs(tables.observations(spark, tables_dir), as_of)
+    return refresh.refresh_inputs(tables.observations(spark, tables_dir), as_of,
+                                  partition_slack_days=_partition_slack(spark))
 
 
 # ---------------------------------------------------------------- analytics over the whole table
@@ -218,7 +227,7 @@ def lookback_24h_pruned(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 def _run_refresh(spark: SparkSession, tables_dir: str, as_of, analyses=None) -> str:
     out = new_run_dir(spark, "refresh")
     refresh.run_refresh(spark, tables.observations(spark, tables_dir), out, resolve_as_of(spark, as_of),
-                        analyses=analyses)
+                        analyses=analyses, partition_slack_days=_partition_slack(spark))
     return out
 
 

@@ -43,7 +43,7 @@ def clustered_by_time(df: DataFrame, partitions: int) -> DataFrame:
 
 
 def write_raw(df: DataFrame, root: str, mode: str = "append", extra_partitions: Sequence[str] = (),
-              compression: str | None = None) -> None:
+              compression: str | None = None, fmt: str = "json") -> None:
     """Write rows carrying year, month and day under root/year=/month=/day=/.
 
     Input of many partitions is written as it is: in landing order each task
@@ -55,22 +55,30 @@ def write_raw(df: DataFrame, root: str, mode: str = "append", extra_partitions:
     if df.rdd.getNumPartitions() < cores:
         df = clustered_by_time(df, cores)
     out = padded_parts(df)
-    w = out.write.mode(mode).options(**JSON_WRITE_OPTIONS).partitionBy(*parts)
+    w = out.write.mode(mode).partitionBy(*parts)
+    if fmt == "json":
+        w = w.options(**JSON_WRITE_OPTIONS)
     if compression:
         w = w.option("compression", compression)
-    w.json(root)
+    w.format(fmt).save(root)
 
 
-def read_raw(spark: SparkSession, roots: str | Sequence[str], schema: T.StructType = schemas.RAW_TEXT) -> DataFrame:
+def read_raw(spark: SparkSession, roots: str | Sequence[str], schema: T.StructType = schemas.RAW_TEXT,
+             fmt: str = "json") -> DataFrame:
     """Read one or more raw roots with a declared schema; missing keys read as null.
 
+    ``fmt="parquet"`` reads a raw table kept as Parquet, whose row-group
+    statistics let time filters skip data that JSON Lines must parse.
+
     Each root is discovered on its own (partition discovery cannot span
     several roots) and the roots are combined by column name, keeping
     duplicates.
     """
     paths = [roots] if isinstance(roots, str) else list(roots)
-    frames = [spark.read.schema(schema).options(**JSON_READ_OPTIONS).json(p).select(*schema.fieldNames())
-              for p in paths]
+    reader = spark.read.schema(schema)
+    if fmt == "json":
+        reader = reader.options(**JSON_READ_OPTIONS)
+    frames = [reader.format(fmt).load(p).select(*schema.fieldNames()) for p in paths]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

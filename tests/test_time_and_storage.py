@@ -152,3 +152,18 @@ def test_latest_partition_from_listing(spark):
     storage.write_as_stored(raw(spark, [at("2024-12-31T10:00:00"), at("2025-02-03T10:00:00"), at("2025-02-10T10:00:00")]), root)
     assert raw_io.latest_partition(spark, root) == (2025, 2, 10)
     assert raw_io.latest_partition(spark, f"{root}-absent") is None
+
+
+def test_parquet_raw_table(spark):
+    root = f"{new_run_dir(spark, 'test-raw-parquet')}/raw"
+    df = raw(spark, [at("2025-03-31T01:00:00", city="Ло"), at("2025-03-30T01:00:00", pressure=None)])
+    raw_io.write_raw(df, root, fmt="parquet")
+    back = raw_io.read_raw(spark, root, fmt="parquet")
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_refresh_with_partition_slack_keeps_late_filed_rows(spark):
+    rows = [{**at("2025-03-31T05:00:00"), "day": 26}, at("2025-03-31T06:00:00"), at("2025-03-20T06:00:00")]
+    exact = refresh.refresh_inputs(raw(spark, rows), AS_OF).count()
+    slack = refresh.refresh_inputs(raw(spark, rows), AS_OF, partition_slack_days=8).count()
+    assert exact == slack == 2

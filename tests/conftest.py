@@ -53,6 +53,15 @@ def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys, beside the scales."""
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scales")
+    return path
+
+
 def duck(tables_dir: str):
     import duckdb
 

@@ -75,6 +75,11 @@ def test_job_matches_duckdb(spark, sf001, name, statement, ordered):
     check(spark, sf001, name, statement, ordered)
 
 
+@pytest.mark.parametrize("name,statement,ordered", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_duckdb_on_odd_tables(spark, odd_tables, name, statement, ordered):
+    check(spark, odd_tables, name, statement, ordered)
+
+
 def check(spark, sf001, name, statement, ordered):
     expected = duck(sf001).execute(statement).df()
     actual = getattr(jobs, name)(spark, sf001).toPandas()

@@ -64,7 +64,7 @@ def keep_if(keep: Column, columns: list[Column]) -> Column:
 
     Used as ``df.select(keep_if(cond, cols))`` instead of ``filter(cond)`` on
     parsed JSON: the optimizer pushes a filter below the projection that
-    parses the text and substitutes the parse into every reference, so the
+    parses the text and substitutes the parse into every use, so the
     text would be parsed once per condition. A generator is not pushed
     through, so each row is parsed and tested once.
     """

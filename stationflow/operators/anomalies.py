@@ -3,7 +3,8 @@
 The baseline is an aggregate (partial aggregation absorbs a hot city), and
 the scored rows meet it through an equi-join on the city rather than a
 window over the city, which would send each city's rows to one task. The
-scored row is part of its own baseline, as in the original job.
+scored row is part of its own baseline, so a city needs at least six readings
+before any can be more than two deviations from its mean.
 """
 
 from __future__ import annotations

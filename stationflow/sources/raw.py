@@ -1,7 +1,7 @@
 """The raw table: JSON Lines files partitioned by year, month and day.
 
-Folders are zero-padded (``year=2025/month=02/day=03``) like the tables the
-original collector wrote, and every key is written, nulls included. Reading
+Folders are zero-padded (``year=2025/month=02/day=03``) like existing raw trees,
+and every key is written, nulls included. Reading
 uses the declared schema by default; inference is available on request.
 """
 

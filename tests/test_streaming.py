@@ -1,5 +1,7 @@
 """Streams fed file by file: windows equal the batch aggregate, restarts add nothing twice,
-late rows land under their own date, alerts fire once per message."""
+late rows land under their own date, alerts fire once per message.
+
+Every reading and message here, including the truncated one, is made up for the test."""
 
 from __future__ import annotations
 

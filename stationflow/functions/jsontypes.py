@@ -3,7 +3,9 @@
 ``try_parse_json`` keeps JSON types (string, integer, decimal, double, null,
 object, array), which ``from_json`` loses: it silently turns a number into
 text for a string field, and cannot tell an absent key from a null one.
-These helpers answer "is this key present, null, and of the right type?".
+Reading a parsed document as a struct whose fields are VARIANT keeps both
+distinctions: an absent key is a SQL null, a JSON null is a VARIANT null, and
+``schema_of_variant`` names the JSON type of a present value.
 """
 
 from __future__ import annotations
@@ -11,24 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def parse(text: Column) -> Column:
     """JSON text to VARIANT; null when the text is null or not valid JSON."""
     return F.try_parse_json(text)
 
 
-def path_of(*keys: str | int) -> str:
-    """A VARIANT path such as $['main']['temp'] or $['weather'][0]."""
-    parts = []
-    for k in keys:
-        parts.append(f"[{k}]" if isinstance(k, int) else "['" + k.replace("'", "\\'") + "']")
-    return "$" + "".join(parts)
-
-
-def member(v: Column, *keys: str | int) -> Column:
-    """The sub-document at a path, as VARIANT; SQL null when the path is absent."""
-    return F.variant_get(v, path_of(*keys), "variant")
-
-
 def type_name(v: Column) -> Column:
     """JSON type of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (null), OBJECT<..>, ARRAY<..>."""
     return F.schema_of_variant(v)
@@ -39,33 +29,13 @@ def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(type_name(v).startswith("OBJECT"), F.lit(False))
-
-
-def is_empty_array(v: Column) -> Column:
-    return F.coalesce(
-        type_name(v).startswith("ARRAY") & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0),
-        F.lit(False),
-    )
-
-
-def is_string(v: Column) -> Column:
-    return type_name(v) == "STRING"
-
-
-def get(v: Column, path: str, sql_type: str) -> Column:
-    """The value at ``path`` cast to ``sql_type``; null when absent, null or not castable."""
-    return F.try_variant_get(v, path, sql_type)
-
-
 def keep_if(keep: Column, columns: list[Column]) -> Column:
     """A generator giving one row of ``columns`` where ``keep`` holds and none elsewhere.
 
     Used as ``df.select(keep_if(cond, cols))`` instead of ``filter(cond)`` on
     parsed JSON: the optimizer pushes a filter below the projection that
-    parses the text and substitutes the parse into every use, so the
-    text would be parsed once per condition. A generator is not pushed
-    through, so each row is parsed and tested once.
+    parses the text and substitutes the parse into every use, so the text
+    would be parsed once per condition. A generator is not pushed through,
+    so each row is parsed and tested once.
     """
     return F.inline(F.when(keep, F.array(F.struct(*columns))))

@@ -42,6 +42,9 @@ def windowed(observations: DataFrame, duration: str = "1 hour", slide: str | Non
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Keeps window state off the JVM heap, so large state does not stall executors in garbage collection.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkpoint: str,
@@ -49,9 +52,10 @@ def start_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkp
     """Start the windowed aggregation.
 
     Window state is split into ``state_partitions`` parts (default: the
-    cluster's cores). The number is fixed by the checkpoint when the query
-    first starts, so it is set for that start only; the query keeps its own
-    copy of the session settings.
+    cluster's cores) and kept in RocksDB unless the session names another
+    state store. Both are fixed by the checkpoint when the query first
+    starts, so they are set for that start only; the query keeps its own copy
+    of the session settings.
     """
     ensure_utc(spark)
 
@@ -61,11 +65,18 @@ def start_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkp
     w = windows.writeStream.outputMode("update").foreachBatch(step).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    chosen_provider = spark.conf.get(STATE_PROVIDER, None)
     spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    if not chosen_provider or chosen_provider.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
     try:
         return w.start()
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        if chosen_provider:
+            spark.conf.set(STATE_PROVIDER, chosen_provider)
+        else:
+            spark.conf.unset(STATE_PROVIDER)
 
 
 def run_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:

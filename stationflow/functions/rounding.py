@@ -30,16 +30,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def rounded_mean(column: str, places: int = 2) -> Column:
-    """Mean of the non-null values of ``column``, exact, rounded half away from zero.
+def _units(column: str) -> str:
+    return f"CAST(rint({quote(column)} * {10 ** SCALE}D) AS BIGINT)"
 
-    Null when there is no non-null value. Values are taken to ``SCALE``
-    decimal places.
-    """
-    units = f"CAST(rint({quote(column)} * {10 ** SCALE}D) AS BIGINT)"
-    high = f"sum(shiftright({units}, {LOW_BITS}))"
-    low = f"sum({units} & {(1 << LOW_BITS) - 1})"
-    n = f"count({quote(column)})"
+
+def _rounded(high: str, low: str, n: str, places: int) -> Column:
     total = f"(CAST({high} AS DECIMAL(38, 0)) * {1 << LOW_BITS} + CAST({low} AS DECIMAL(38, 0)))"
     step = 10 ** (SCALE - places)
     return F.expr(
@@ -49,6 +44,41 @@ def rounded_mean(column: str, places: int = 2) -> Column:
     )
 
 
+def rounded_mean(column: str, places: int = 2) -> Column:
+    """Mean of the non-null values of ``column``, exact, rounded half away from zero.
+
+    Null when there is no non-null value. Values are taken to ``SCALE``
+    decimal places.
+    """
+    units = _units(column)
+    return _rounded(f"sum(shiftright({units}, {LOW_BITS}))", f"sum({units} & {(1 << LOW_BITS) - 1})",
+                    f"count({quote(column)})", places)
+
+
+def mean_parts(column: str, prefix: str) -> list[Column]:
+    """The three sums an exact mean is made of, as aggregates named ``{prefix}_high/_low/_n``.
+
+    Parts of several groups add up to the parts of their union, so means over
+    larger spans can be assembled from stored parts (``mean_from_parts``).
+    """
+    units = _units(column)
+    return [
+        F.expr(f"sum(shiftright({units}, {LOW_BITS}))").alias(f"{prefix}_high"),
+        F.expr(f"sum({units} & {(1 << LOW_BITS) - 1})").alias(f"{prefix}_low"),
+        F.count(column).alias(f"{prefix}_n"),
+    ]
+
+
+def sum_of_parts(prefix: str) -> list[Column]:
+    """Aggregates that add up stored parts named ``{prefix}_high/_low/_n``."""
+    return [F.sum(f"{prefix}_{part}").alias(f"{prefix}_{part}") for part in ("high", "low", "n")]
+
+
+def mean_from_parts(prefix: str, places: int = 2) -> Column:
+    """The exact mean, rounded half away from zero, from columns ``{prefix}_high/_low/_n``."""
+    return _rounded(quote(f"{prefix}_high"), quote(f"{prefix}_low"), quote(f"{prefix}_n"), places)
+
+
 def round_half_up(c, places: int = 2) -> Column:
     """Round a double half away from zero (Spark's ``round`` on its decimal form)."""
     return F.round(F.col(c) if isinstance(c, str) else c, places)

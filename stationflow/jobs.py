@@ -523,11 +523,15 @@ def streaming_city_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_sliding_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per city, 24-hour windows sliding every hour, from the raw table read as a stream."""
+    """Per city, 24-hour windows sliding every hour, from the raw table read as a stream.
+
+    The stream keeps one-hour panes; each window is assembled from its 24 panes when read.
+    """
     _start(spark)
-    return _windows(spark, tables_dir, "stream-sliding", duration="24 hours", slide="1 hour",
-                    measures=wn.sliding_measures()).select(
-        "city", "window_start", "window_end", "record_count", "avg_temperature", "min_temperature", "max_temperature")
+    out = new_run_dir(spark, "stream-sliding")
+    stream = tables.stream_table(spark, tables_dir, "observations", schemas.RAW_TEXT)
+    wn.run_windows(spark, wn.panes(stream), f"{out}/panes", f"{out}/checkpoint")
+    return wn.sliding_from_panes(wn.read_latest(spark, f"{out}/panes"))
 
 
 def streaming_alerts(spark: SparkSession, tables_dir: str, k: float = 2.0) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationflow.functions.rounding import mean_from_parts, mean_parts, sum_of_parts
 from stationflow.operators import statistics as st
 from stationflow.operators.observations import typed
 from stationflow.session import ensure_utc
@@ -83,6 +84,50 @@ def run_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkpoi
     return run_available(start_windows(spark, windows, out_root, checkpoint))
 
 
+def panes(observations: DataFrame, pane: str = "1 hour", lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """One-hour panes per city: row count, exact temperature-mean parts, minimum and maximum.
+
+    A sliding window is the union of the panes it covers, so a stream that
+    keeps panes holds one state row per city and hour, where keeping the
+    windows themselves would hold one per window a reading falls in (24 for
+    24-hour windows sliding hourly).
+    """
+    rows = typed(observations, keep_parts=False) if dict(observations.dtypes).get("timestamp") == "string" else observations
+    agg = rows.withWatermark("timestamp", lateness).groupBy("city", F.window("timestamp", pane).alias("w")).agg(
+        F.count(F.lit(1)).alias("record_count"),
+        *mean_parts("temperature", "temperature"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+    )
+    names = [c for c in agg.columns if c not in ("city", "w")]
+    return agg.select("city", F.col("w.start").alias("window_start"), *names)
+
+
+def sliding_from_panes(pane_rows: DataFrame, length_panes: int = 24, pane_hours: int = 1) -> DataFrame:
+    """Windows of ``length_panes`` panes starting at every pane, assembled from stored panes.
+
+    Each pane belongs to the windows starting at it and at the
+    ``length_panes - 1`` panes before it; the pane table is expanded that
+    many times (it has one row per city and hour, far fewer than readings)
+    and added up per window.
+    """
+    shifted = pane_rows.select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(length_panes - 1))).alias("_back")
+    ).withColumn("window_start", F.col("window_start") - F.make_dt_interval(hours=F.col("_back") * pane_hours))
+    windows = shifted.groupBy("city", "window_start").agg(
+        F.sum("record_count").alias("record_count"),
+        *sum_of_parts("temperature"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+    )
+    span = F.make_dt_interval(hours=F.lit(length_panes * pane_hours))
+    return windows.select(
+        "city", "window_start", (F.col("window_start") + span).alias("window_end"),
+        F.col("record_count").cast("bigint").alias("record_count"),
+        mean_from_parts("temperature").alias("avg_temperature"), "min_temperature", "max_temperature",
+    )
+
+
 def read_latest(spark: SparkSession, out_root: str, keys: list[str] = KEYS) -> DataFrame:
     """The newest version of every window (one grouped max_by, no global sort)."""
     df = spark.read.parquet(out_root)

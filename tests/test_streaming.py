@@ -111,3 +111,29 @@ def test_stream_table_reads_file_and_folder_layouts(spark, sf0001):
             availableNow=True).start(f"{run}/out-{len(folder)}")
         q.awaitTermination()
         assert spark.read.parquet(f"{run}/out-{len(folder)}").count() == spark.read.parquet(f"{sf0001}/messages.parquet").count()
+
+
+def test_sliding_windows_from_panes_match_brute_force(spark):
+    from datetime import timedelta
+
+    run = new_run_dir(spark, "test-panes")
+    src = f"{run}/src"
+    for i, batch in enumerate(BATCHES):
+        _feed(spark, src, batch)
+        wn.run_windows(spark, wn.panes(_stream(spark, src, schemas.RAW_TEXT)), f"{run}/panes", f"{run}/cp")
+    got = {(r["city"], r["window_start"]): (r["record_count"], r["avg_temperature"], r["min_temperature"],
+                                            r["max_temperature"])
+           for r in wn.sliding_from_panes(wn.read_latest(spark, f"{run}/panes")).collect()}
+    rows = [r for b in BATCHES for r in b]
+    expected = {}
+    for r in rows:
+        ts = datetime.fromisoformat(r["timestamp"])
+        start = ts.replace(minute=0, second=0, microsecond=0)
+        for h in range(24):
+            expected.setdefault((r.get("city", "Testville"), start - timedelta(hours=h)), []).append(r.get("temperature", 10.0))
+    want = {}
+    for key, temps in expected.items():
+        vals = [t for t in temps if t is not None]
+        mean = round(sum(vals) / len(vals) + 1e-12, 2) if vals else None
+        want[key] = (len(temps), mean, min(vals) if vals else None, max(vals) if vals else None)
+    assert got == want

@@ -29,8 +29,12 @@ def with_own_date_parts(obs: DataFrame) -> DataFrame:
 
 
 def lookback(raw: DataFrame, as_of: datetime | str, window: timedelta = timedelta(days=1),
-             prune_partitions: bool = False, partition_slack_days: int = 0) -> DataFrame:
-    """Rows whose own timestamp is at or after ``as_of - window``; no upper bound.
+             prune_partitions: bool = False, partition_slack_days: int = 0,
+             until: datetime | str | None = None) -> DataFrame:
+    """Rows whose own timestamp is at or after ``as_of - window``.
+
+    There is no upper bound unless ``until`` is given (rows before it only),
+    so rows stamped after ``as_of`` are kept by default.
 
     The text test in front of the exact one lets Parquet skip row groups by
     their min/max timestamp text without changing the result. With
@@ -41,6 +45,8 @@ def lookback(raw: DataFrame, as_of: datetime | str, window: timedelta = timedelt
     cutoff = tf.lookback_cutoff(as_of, window)
     text = F.col("timestamp")
     keep = (text >= F.lit(tf.iso_text_lower_bound(cutoff))) & (tf.parse_instant(text) >= tf.instant_lit(cutoff))
+    if until is not None:
+        keep = keep & (tf.parse_instant(text) < tf.instant_lit(until))
     if prune_partitions:
         first = cutoff.date() - timedelta(days=partition_slack_days)
         keep = tf.date_on_or_after(F.col("year"), F.col("month"), F.col("day"), first) & keep

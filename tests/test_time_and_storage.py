@@ -27,6 +27,12 @@ def test_lookback_bounds(spark):
     assert sorted(str(r["timestamp"]) for r in pruned) == ["2025-03-31 00:00:00", "2025-04-02 08:00:00"]
 
 
+def test_lookback_with_an_upper_bound(spark):
+    rows = [at("2025-03-31T00:00:00"), at("2025-03-31T23:59:59"), at("2025-04-01T00:00:00")]
+    got = ob.lookback(raw(spark, rows), AS_OF, until=AS_OF).count()
+    assert got == 2
+
+
 def test_own_date_filing_and_latest_day(spark):
     root = f"{new_run_dir(spark, 'test-append')}/raw"
     batch = [{**at("2023-12-31T23:59:59"), "day": 31}, {**at("2024-01-01T00:00:01"), "year": 2023, "month": 12, "day": 31}]

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators import anomalies as an
 from stationflow.operators import messages as msg
 from stationflow.session import ensure_utc
-from stationflow.streaming.sinks import run_available
+from stationflow.streaming.sinks import read_or_empty, run_available
 
 ALERT_COLUMNS = ["partition", "offset", "timestamp", "city", "temperature", "mean_temp", "std_temp"]
 
@@ -39,5 +40,14 @@ def run_alerts(spark: SparkSession, alert_stream: DataFrame, out_root: str, chec
     return run_available(start_alerts(spark, alert_stream, out_root, checkpoint))
 
 
+ALERTS = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("city", T.StringType()),
+    T.StructField("temperature", T.DoubleType()), T.StructField("mean_temp", T.DoubleType()),
+    T.StructField("std_temp", T.DoubleType()),
+])
+
+
 def read_alerts(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(out_root).select(*ALERT_COLUMNS)
+    """The alert table; empty when no message has raised one."""
+    return read_or_empty(spark, out_root, ALERTS).select(*ALERT_COLUMNS)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow import schemas
@@ -15,7 +16,7 @@ from stationflow.operators import payloads as pl
 from stationflow.session import ensure_utc
 from stationflow.sources.tables import spread
 from stationflow.sources.topic import Topic, publish
-from stationflow.streaming.sinks import run_available, write_batch, write_raw_batch
+from stationflow.streaming.sinks import read_or_empty, run_available, write_batch, write_raw_batch
 
 KEPT_COLUMNS = ["payload_id", *schemas.OBSERVATION_COLUMNS]
 
@@ -69,5 +70,9 @@ def normalise_available(spark: SparkSession, payloads: DataFrame, stations: Data
     return run_available(start_normalise(spark, payloads, stations, checkpoint, quarantine_root, **outputs))
 
 
+KEPT = T.StructType([T.StructField("payload_id", T.LongType())] + list(schemas.OBSERVATION.fields))
+
+
 def read_kept(spark: SparkSession, kept_root: str) -> DataFrame:
-    return spark.read.parquet(kept_root).select(*KEPT_COLUMNS)
+    """The kept observations a normalising stream wrote; empty if it never kept one."""
+    return read_or_empty(spark, kept_root, KEPT).select(*KEPT_COLUMNS)

@@ -137,3 +137,21 @@ def test_sliding_windows_from_panes_match_brute_force(spark):
         mean = round(sum(vals) / len(vals) + 1e-12, 2) if vals else None
         want[key] = (len(temps), mean, min(vals) if vals else None, max(vals) if vals else None)
     assert got == want
+
+
+def test_outputs_never_written_read_as_empty(spark):
+    run = new_run_dir(spark, "test-empty")
+    assert ld.read_landed(spark, f"{run}/raw").count() == 0
+    assert ld.read_quarantine(spark, f"{run}/quarantine").count() == 0
+    totals = ld.total_counts(ld.batch_counts(spark, f"{run}/raw", f"{run}/quarantine")).first()
+    assert (totals["input_rows"], totals["landed_rows"], totals["rejected_rows"]) == (0, 0, 0)
+    assert al.read_alerts(spark, f"{run}/alerts").count() == 0
+
+
+def test_a_landing_with_only_bad_messages(spark):
+    run = new_run_dir(spark, "test-only-bad")
+    src = f"{run}/topic"
+    _feed_messages(spark, src, [(0, 0, datetime(2025, 3, 8), b"not json"), (0, 1, datetime(2025, 3, 8), None)])
+    ld.land_available(spark, _stream(spark, src, schemas.MESSAGES), f"{run}/raw", f"{run}/quarantine", f"{run}/cp")
+    assert ld.read_landed(spark, f"{run}/raw").count() == 0
+    assert sorted(r["reason"] for r in ld.read_quarantine(spark, f"{run}/quarantine").collect()) == ["not_json", "not_json"]

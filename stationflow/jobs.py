@@ -510,8 +510,9 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _windows(spark: SparkSession, tables_dir: str, name: str, **window_args) -> DataFrame:
     out = new_run_dir(spark, name)
     stream = tables.stream_table(spark, tables_dir, "observations", schemas.RAW_TEXT)
-    wn.run_windows(spark, wn.windowed(stream, **window_args), f"{out}/windows", f"{out}/checkpoint")
-    return wn.read_latest(spark, f"{out}/windows")
+    windows = wn.windowed(stream, **window_args)
+    wn.run_windows(spark, windows, f"{out}/windows", f"{out}/checkpoint")
+    return wn.read_latest(spark, f"{out}/windows", schema=windows.schema)
 
 
 def streaming_city_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -530,8 +531,9 @@ def streaming_sliding_statistics(spark: SparkSession, tables_dir: str) -> DataFr
     _start(spark)
     out = new_run_dir(spark, "stream-sliding")
     stream = tables.stream_table(spark, tables_dir, "observations", schemas.RAW_TEXT)
-    wn.run_windows(spark, wn.panes(stream), f"{out}/panes", f"{out}/checkpoint")
-    return wn.sliding_from_panes(wn.read_latest(spark, f"{out}/panes"))
+    panes = wn.panes(stream)
+    wn.run_windows(spark, panes, f"{out}/panes", f"{out}/checkpoint")
+    return wn.sliding_from_panes(wn.read_latest(spark, f"{out}/panes", schema=panes.schema))
 
 
 def streaming_alerts(spark: SparkSession, tables_dir: str, k: float = 2.0) -> DataFrame:

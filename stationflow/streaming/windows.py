@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.rounding import mean_from_parts, mean_parts, sum_of_parts
 from stationflow.operators import statistics as st
 from stationflow.operators.observations import typed
 from stationflow.session import ensure_utc
+from stationflow.sources.files import exists
 from stationflow.streaming.sinks import BATCH_COLUMN, run_available, write_batch
 
 # Rows may arrive up to 7 days behind the newest; one more day of margin.
@@ -61,7 +63,8 @@ def start_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkp
     ensure_utc(spark)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_root, batch_id)
+        if not batch.isEmpty():
+            write_batch(batch, out_root, batch_id)
 
     w = windows.writeStream.outputMode("update").foreachBatch(step).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
@@ -128,9 +131,18 @@ def sliding_from_panes(pane_rows: DataFrame, length_panes: int = 24, pane_hours:
     )
 
 
-def read_latest(spark: SparkSession, out_root: str, keys: list[str] = KEYS) -> DataFrame:
-    """The newest version of every window (one grouped max_by, no global sort)."""
-    df = spark.read.parquet(out_root)
+def read_latest(spark: SparkSession, out_root: str, keys: list[str] = KEYS, schema=None) -> DataFrame:
+    """The newest version of every window (one grouped max_by, no global sort).
+
+    ``schema`` (the streamed DataFrame's) lets a stream that never emitted a
+    window read as an empty table.
+    """
+    if schema is not None and not exists(spark, out_root):
+        return spark.createDataFrame([], schema)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.IntegerType())]))
+    df = reader.parquet(out_root)
     values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
     newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -155,3 +155,12 @@ def test_a_landing_with_only_bad_messages(spark):
     ld.land_available(spark, _stream(spark, src, schemas.MESSAGES), f"{run}/raw", f"{run}/quarantine", f"{run}/cp")
     assert ld.read_landed(spark, f"{run}/raw").count() == 0
     assert sorted(r["reason"] for r in ld.read_quarantine(spark, f"{run}/quarantine").collect()) == ["not_json", "not_json"]
+
+
+def test_windows_of_an_empty_stream(spark):
+    run = new_run_dir(spark, "test-empty-windows")
+    src = f"{run}/src"
+    raw(spark, [at("2025-03-01T10:00:00")]).limit(0).write.parquet(src)
+    windows = wn.windowed(_stream(spark, src, schemas.RAW_TEXT))
+    wn.run_windows(spark, windows, f"{run}/out", f"{run}/cp")
+    assert wn.read_latest(spark, f"{run}/out", schema=windows.schema).count() == 0

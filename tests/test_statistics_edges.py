@@ -121,3 +121,12 @@ def test_stddev_matches_python(spark):
     mean = sum(temps) / len(temps)
     dev = math.sqrt(sum((t - mean) ** 2 for t in temps) / (len(temps) - 1))
     assert r["stddev_temperature"] == round(dev, 2)
+
+
+@pytest.mark.parametrize("job", ["anomalies_2sigma", "refresh_anomalies"])
+def test_anomalies_come_newest_first_then_by_city(spark, sf001, job):
+    from stationflow import jobs
+
+    rows = [(r["timestamp"], r["city"]) for r in getattr(jobs, job)(spark, sf001).collect()]
+    keys = [(-ts.timestamp(), (city is None, city or "")) for ts, city in rows]
+    assert rows and keys == sorted(keys)

@@ -173,3 +173,13 @@ def test_refresh_with_partition_slack_keeps_late_filed_rows(spark):
     exact = refresh.refresh_inputs(raw(spark, rows), AS_OF).count()
     slack = refresh.refresh_inputs(raw(spark, rows), AS_OF, partition_slack_days=8).count()
     assert exact == slack == 2
+
+
+def test_schema_inference_reads_every_row(spark, sf0001):
+    from stationflow import jobs
+
+    inferred = jobs.raw_schema_inference(spark, sf0001)
+    types = dict(inferred.dtypes)
+    assert types["timestamp"] == "string" and types["temperature"] == "double" and types["humidity"] == "bigint"
+    assert types["year"] == "int" and types["month"] == "int" and types["day"] == "int"
+    assert inferred.count() == spark.read.parquet(f"{sf0001}/observations.parquet").count()

@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Largest side, in rows, that a join may copy to every executor.
+# Largest side, in rows, that a join may copy to every executor; the session
+# setting stationflow.maxBroadcastRows overrides it.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_SETTING = "stationflow.maxBroadcastRows"
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows, else as is.
 
     The side is persisted and counted (one action) so the decision rests on
     its real size; beyond the bound the join falls back to a shuffle join,
     where adaptive execution splits skewed keys.
     """
+    if max_rows is None:
+        max_rows = int(small.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_ROWS)))
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
     n = kept.count()
     if n <= max_rows:

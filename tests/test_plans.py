@@ -77,3 +77,21 @@ def test_latest_day_reads_one_folder(spark):
 def test_recent_is_a_bounded_top_k(spark, sf0001):
     plan = plan_of(jobs.recent_observations_any_day(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_broadcast_hint_only_within_the_bound(spark):
+    from stationflow.plans.sizing import bounded_broadcast
+
+    small = spark.range(10)
+
+    def hinted(df) -> bool:
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(bounded_broadcast(small, max_rows=10))
+    assert not hinted(bounded_broadcast(small, max_rows=9))
+    spark.conf.set("stationflow.maxBroadcastRows", "5")
+    try:
+        assert not hinted(bounded_broadcast(small))
+    finally:
+        spark.conf.unset("stationflow.maxBroadcastRows")
+    assert hinted(bounded_broadcast(small))

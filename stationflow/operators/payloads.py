@@ -17,11 +17,6 @@ SECTIONS = ["main", "wind", "clouds", "rain", "snow", "weather"]
 # Rejection reasons, in the order they are tested.
 REASONS = ["no_response", "http_error", "unparsable", "not_object", "null_section", "empty_weather"]
 
-BODY_COLUMNS = [
-    "temperature", "feels_like", "humidity", "pressure", "visibility", "wind_speed",
-    "wind_direction", "cloudiness", "rainfall", "snowfall", "weather_main", "weather_description",
-]
-
 
 def enrich(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     """Attach the station's name and coordinates; payloads of unlisted stations drop out.

@@ -27,10 +27,6 @@ OBSERVATION_COLUMNS = [name for name, _ in OBSERVATION_FIELDS]
 MEASURE_COLUMNS = OBSERVATION_COLUMNS[1:]
 PARTITION_COLUMNS = ["year", "month", "day"]
 
-STRING_FIELDS = [n for n, t in OBSERVATION_FIELDS[1:] if isinstance(t, T.StringType)]
-DOUBLE_FIELDS = [n for n, t in OBSERVATION_FIELDS if isinstance(t, T.DoubleType)]
-LONG_FIELDS = [n for n, t in OBSERVATION_FIELDS if isinstance(t, T.LongType)]
-
 
 def _struct(fields):
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
@@ -40,11 +36,8 @@ _PARTS = [("year", T.IntegerType()), ("month", T.IntegerType()), ("day", T.Integ
 
 # A typed observation.
 OBSERVATION = _struct(OBSERVATION_FIELDS)
-# A typed observation with the date parts of the partition it is filed under.
-OBSERVATION_WITH_PARTS = _struct(OBSERVATION_FIELDS + _PARTS)
 # The raw table as stored: the timestamp is ISO-8601 text, parsed on read.
 RAW_TEXT = _struct([("timestamp", T.StringType())] + OBSERVATION_FIELDS[1:] + _PARTS)
-RAW_TEXT_NO_PARTS = _struct([("timestamp", T.StringType())] + OBSERVATION_FIELDS[1:])
 
 STATIONS = _struct([
     ("station_id", T.LongType()), ("name", T.StringType()),

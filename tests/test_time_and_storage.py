@@ -183,3 +183,11 @@ def test_schema_inference_reads_every_row(spark, sf0001):
     assert types["timestamp"] == "string" and types["temperature"] == "double" and types["humidity"] == "bigint"
     assert types["year"] == "int" and types["month"] == "int" and types["day"] == "int"
     assert inferred.count() == spark.read.parquet(f"{sf0001}/observations.parquet").count()
+
+
+def test_union_by_name_of_frames_with_different_columns(spark):
+    a = raw(spark, [at("2025-03-31T01:00:00", visibility=5000)])
+    b = raw(spark, [at("2025-03-31T02:00:00")]).drop("visibility", "snowfall").select("city", "timestamp")
+    both = storage.union_by_name([a, b, b])
+    assert both.count() == 3 and set(both.columns) == set(a.columns)
+    assert both.filter("visibility IS NULL AND snowfall IS NULL").count() == 2

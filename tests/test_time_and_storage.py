@@ -191,3 +191,14 @@ def test_union_by_name_of_frames_with_different_columns(spark):
     both = storage.union_by_name([a, b, b])
     assert both.count() == 3 and set(both.columns) == set(a.columns)
     assert both.filter("visibility IS NULL AND snowfall IS NULL").count() == 2
+
+
+def test_day_folders_are_zero_padded(spark):
+    from stationflow.sources.files import list_dirs
+
+    root = f"{new_run_dir(spark, 'test-layout')}/raw"
+    storage.write_as_stored(raw(spark, [at("2025-02-03T10:00:00")]), root)
+    assert list_dirs(spark, root) == ["year=2025"]
+    assert list_dirs(spark, f"{root}/year=2025") == ["month=02"]
+    assert list_dirs(spark, f"{root}/year=2025/month=02") == ["day=03"]
+    assert raw_io.read_raw(spark, root).select("year", "month", "day").first() == (2025, 2, 3)

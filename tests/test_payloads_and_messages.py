@@ -210,3 +210,17 @@ def test_late_rows(spark):
     late = msg.late_rows(msg.with_decoded(spark.createDataFrame(rows, schemas.MESSAGES)))
     got = {r["offset"]: r["lag_seconds"] for r in late.collect()}
     assert got == {0: 3601.0, 2: 7 * 86400.0}
+
+
+def test_published_messages_decode_to_the_kept_rows(spark, payloads, stations):
+    from stationflow.plans import ingest
+    from stationflow.session import new_run_dir
+    from stationflow.sources.topic import Topic, read_topic
+
+    run = new_run_dir(spark, "test-publish")
+    topic = Topic(path=f"{run}/topic")
+    done = ingest.normalise_and_publish(spark, payloads, stations, run, topic)
+    kept = done.kept.select(*schemas.OBSERVATION_COLUMNS)
+    published = msg.decode(read_topic(spark, topic)).select(*schemas.OBSERVATION_COLUMNS)
+    assert published.exceptAll(kept).count() == 0 and kept.exceptAll(published).count() == 0
+    assert done.rejected.count() + done.kept.count() == pl.enrich(payloads, stations).count()

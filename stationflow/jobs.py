@@ -357,7 +357,8 @@ def report_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     for name, df in datasets.items():
         path = f"{out}/report/{name}"
         save_result(df, path)
-        counts.append(spark.read.json(path).agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count")))
+        # One JSON Lines row per line: count lines, no schema inference needed.
+        counts.append(spark.read.text(path).agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count")))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

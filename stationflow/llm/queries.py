@@ -37,7 +37,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of each document, sources weighing 3, 1, 2 in turn."""
-    mixed = systematic_mix.mix_sources(documents(spark, tables_dir, "text", "source"), weights=(3, 1, 2), share=1.5, cap=2.0)
+    docs = documents(spark, tables_dir, "text", "source")
+    mixed = systematic_mix.mix_sources(docs, weights=(3, 1, 2), share=1.5, cap=2.0, keep=["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

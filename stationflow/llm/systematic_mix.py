@@ -36,7 +36,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, cap:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1,), share: float = 1.0, cap: float = 2.0, seed: int = 0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                keep: Sequence[str] | None = None) -> DataFrame:
     """Every row of ``docs`` with its words ``size``, its source's ``source_size`` and ``target``, and its ``copies``.
 
     Within a source each document is expected ``target / source_size`` times.
@@ -48,16 +49,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1,), share: float = 1
 
     The same rows, weights and ``seed`` give the same copies. Missing and empty
     texts have size 0 and a missing source is a source. Rows that are equal in
-    source, size and id share their copies in some order. Columns of ``docs``
-    named like a result are replaced. No rows give no rows.
+    source, size and id share their copies in some order. Only the columns
+    ``keep`` go along, all by default; those named like a result are replaced.
+    No rows give no rows.
     """
     rows = without(docs, RESULTS)
-    names = [F.col(f"`{c}`") for c in rows.columns]
+    names = [F.col(f"`{c}`") for c in rows.columns if keep is None or c in keep]
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    sized = rows.select(*names, F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.col(f"`{source_col}`").alias("__source"))
-    order = [F.col("size").asc(), F.col(f"`{id_col}`").asc_nulls_last()]
-    if text_col not in rows.columns or id_col not in rows.columns:
-        raise ValueError(f"{id_col} and {text_col} are needed")
+    sized = rows.select(*names, F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.col(f"`{source_col}`").alias("__source"),
+                        F.col(f"`{id_col}`").alias("__id"))
+    order = [F.col("size").asc(), F.col("__id").asc_nulls_last()]
     lined = ranked(sized, ["__source"], order, "__rank")
     sizes = lined.groupBy(F.col("__source").alias("source")).agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, cap).select(F.col("source").alias("__of"), "source_size", "target")

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import content_sort, forced_cuts, line_labels, set_join, systematic_mix, token_blocks
+from stationflow.llm import (
+    compact_windows, content_sort, forced_cuts, line_labels, secret_scan, set_join, systematic_mix, token_blocks, word_languages,
+)
 from stationflow.session import new_run_dir
 from stationflow.sources.tables import read_table
 
@@ -58,3 +60,26 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's component among those that share nine tenths of their three-word shingles."""
     return set_join.link_similar(documents(spark, tables_dir, "text"), width=3, top=90, bottom=100)
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    docs = documents(spark, tables_dir, "text")
+    found = secret_scan.scan(docs, secret_scan.train(docs), keep=["doc_id"])
+    kinds = F.transform("base", lambda s: F.substring_index(s, ":", 1))
+    counts = [F.size(F.array_remove(kinds, k)) for k in ("assign", "access", "hex")]
+    counts = [(F.size("base") - n).cast("long").alias(f"n_{k}") for n, k in zip(counts, ("assign", "access", "hex"))]
+    return found.select("doc_id", *counts, F.sha2(F.array_join("base", ","), 256).alias("base_sha256"), F.array_join("spans", ",").alias("spans"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them; ``held_out`` marks the others."""
+    docs = documents(spark, tables_dir, "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = word_languages.train(docs.filter(~held_out))
+    return word_languages.predict(docs.select("doc_id", "text", held_out.alias("held_out")), model, keep=["doc_id", "held_out"])
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of over fifty words that a document shares, exactly or nearly, with one of a smaller id."""
+    return compact_windows.shared_passages(documents(spark, tables_dir, "text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
 from math import ceil, comb
@@ -18,6 +19,9 @@ from stationflow.llm.frames import map_texts, saved
 # A task compares at most about so many sets, holding about so many shingles in all, with each other.
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 3_000_000
+# Candidate groups of more sets are first told apart by their rare shingles, learnt from some of the sets.
+LARGE_GROUP = 64
+PROFILE_SETS = 31
 CLASS_RATIO = 1.5
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -29,8 +33,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str, width: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct ``width``-word shingles of ``text``, ASCII capitals lowered.
+def word_shingles(text: str, width: int) -> np.ndarray:
+    """64-bit hashes of the ``width``-word shingles of ``text`` in order, ASCII capitals lowered.
 
     A text of fewer words is one shingle; one without words has none.
     """
@@ -42,7 +46,12 @@ def shingles(text: str, width: int) -> np.ndarray:
     found = np.full(n, size, np.uint64)
     for k in range(size):
         found = mix(found * ODD[k % 3] + codes[k:k + n])
-    return np.unique(found)
+    return found
+
+
+def shingles(text: str, width: int) -> np.ndarray:
+    """The distinct ones of ``word_shingles``, sorted."""
+    return np.unique(word_shingles(text, width))
 
 
 class Scheme:
@@ -114,12 +123,13 @@ class Scheme:
         return light, np.concatenate(heavy)
 
 
-def near(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, top: int, bottom: int) -> list[tuple[int, int]]:
-    """Links between ``sets`` marked ``left`` and those marked ``right``: enough to connect all that are linked.
+def near(sets: list[np.ndarray], side: np.ndarray, joined: np.ndarray, top: int, bottom: int) -> list[tuple[int, int]]:
+    """Links between ``sets``: enough to connect all that are linked.
 
-    The inverted lists of the sets' shingles are scanned for each left set and
-    the hits counted, which gives its overlap with every other at once. Links
-    within a component found before are left out.
+    Sets of side 1 are compared with those of side 2, sets of side 0 with all.
+    Two that are ``joined`` belong together already and are not compared. The
+    inverted lists of a set's shingles are scanned and the hits counted, which
+    gives its overlap with every other at once.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     flat = np.concatenate(sets)
@@ -130,13 +140,15 @@ def near(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, top: int,
     length = np.searchsorted(ordered, flat, "right") - begin
     ends = np.concatenate(([0], np.cumsum(sizes)))
     label, links = np.arange(len(sets)), []
-    for i in np.flatnonzero(left):
+    for i in np.flatnonzero(~joined):
         a, n = begin[ends[i]:ends[i + 1]], length[ends[i]:ends[i + 1]]
-        more = n > 1
-        a, n = a[more], n[more]
-        hits = posting[np.repeat(a - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())] if len(n) else np.zeros(0, np.int64)
+        a, n = a[n > 1], n[n > 1]
+        if not len(n):
+            continue
+        hits = posting[np.repeat(a - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())]
         shared = np.bincount(hits, minlength=len(sets))
-        linked = right & (label != label[i]) & (bottom * shared >= top * (sizes + sizes[i] - shared)) & (shared > 0)
+        linked = ((side != side[i]) | (side == 0)) & (label != label[i]) & (shared > 0)
+        linked &= bottom * shared >= top * (sizes + sizes[i] - shared)
         for j in np.flatnonzero(linked):
             if label[j] != label[i]:
                 links.append((int(i), int(j)))
@@ -154,25 +166,77 @@ def star(postings: DataFrame) -> DataFrame:
     return postings.select("id", least.alias("other")).filter("id != other").distinct()
 
 
-def dealt(groups: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The comparisons that each member of the candidate ``groups`` takes part in: ``id``, ``task`` and ``side``.
+def told_apart(texts: DataFrame, width: int, top: int, bottom: int) -> DataFrame:
+    """Members of large candidate groups with ``keys`` that linked ones share, and the ``pivot`` that they link with, if any.
+
+    Near copies have most shingles alike, so almost any part of them puts them
+    in one list, linked or not. What tells them apart are shingles that few
+    have. The shingles of most of a few members count as common and come last
+    in the group's order; a set's keys are its first ones in this order, so
+    many that linked sets cannot differ in all of them. Any order gives whole
+    results; this one gives short lists. The pivot is the member most like the
+    common shingles; what links with it is connected at once.
+    """
+    nth = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("id"), "id"))
+    some = texts.select("id", "component").distinct().withColumn("nth", nth).filter(F.col("nth") <= PROFILE_SETS).drop("nth")
+
+    def profile(rows: pa.Table) -> pa.Table:
+        sets = [shingles(t, width) for t in rows.column("text").to_pylist()]
+        values, counts = np.unique(np.concatenate(sets), return_counts=True)
+        common = values[2 * counts > len(sets)]
+        alike = [len(np.intersect1d(s, common, True)) / max(1, len(np.union1d(s, common))) for s in sets]
+        best = int(np.argmax(alike))
+        return pa.table({"component": rows.column("component")[:1], "common": [common.tobytes()],
+                         "pivot": pa.array([rows.column("id")[best].as_py()], pa.int64()), "pivot_set": [sets[best].tobytes()]})
+
+    profiles = texts.join(some, ["id", "component"]).groupBy("component").applyInArrow(
+        profile, "component long, common binary, pivot long, pivot_set binary")
+    rows = texts.join(saved(profiles, "profiles"), "component")
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = {"id": [], "n_shingles": [], "pivot": [], "keys": []}
+            columns = (batch.column(n).to_pylist() for n in ("id", "text", "component", "common", "pivot", "pivot_set"))
+            for ident, text, component, common, pivot, pivot_set in zip(*columns):
+                found = shingles(text, width)
+                usual = np.isin(found, np.frombuffer(common, np.uint64), assume_unique=True)
+                first = np.concatenate([found[~usual], found[usual]])[:len(found) - -(-top * len(found) // bottom) + 1]
+                middle = np.frombuffer(pivot_set, np.uint64)
+                shared = len(np.intersect1d(found, middle, True))
+                out["id"].append(ident)
+                out["n_shingles"].append(len(found))
+                out["pivot"].append(pivot if bottom * shared >= top * (len(found) + len(middle) - shared) else None)
+                out["keys"].append(mix(first ^ mix(np.array([component], np.int64).view(np.uint64))).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(out["id"], pa.int64()), pa.array(out["n_shingles"], pa.int64()), pa.array(out["pivot"], pa.int64()),
+                                              pa.array(out["keys"], pa.list_(pa.int64()))], names=list(out))
+
+    rows = rows.select("id", "text", "component", "common", "pivot", "pivot_set")
+    return saved(rows.mapInArrow(keys, "id long, n_shingles long, pivot long, keys array<long>"), "told_apart")
+
+
+def with_roots(groups: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of every member, each component's smallest included."""
+    roots = groups.select(F.col("component").alias("id"), "component").distinct()
+    return groups.select(F.col("node").alias("id"), "component").unionByName(roots)
+
+
+def dealt(members: DataFrame) -> DataFrame:
+    """The comparisons that each member of the candidate groups takes part in: ``id``, ``joined``, ``task`` and ``side``.
 
     Small groups share a task. A group beyond a task's measure is cut into
     blocks by hash, and each two blocks, and each block with itself, are a task.
     """
-    members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-    members = saved(members.join(sizes, F.col("node") == F.col("id")).select("id", "component", "n_shingles"), "members")
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
     measure = members.groupBy("component").agg(blocks.alias("blocks"))
     n, total = members.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
     shared = max(1, ceil(n / BLOCK_SETS), ceil((total or 0) / BLOCK_SHINGLES))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    cut = members.join(measure, "component").select("id", "component", "blocks", own.alias("own"), other.alias("other"))
+    cut = members.join(measure, "component").select("id", "joined", "component", "blocks", own.alias("own"), other.alias("other"))
     task = F.when(F.col("blocks") == 1, F.concat(F.lit("shared:"), F.pmod(F.xxhash64("component"), F.lit(shared)))).otherwise(
         F.concat_ws(":", "component", F.least("own", "other"), F.greatest("own", "other")))
     side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    return cut.select("id", task.alias("task"), side.alias("side"))
+    return cut.select("id", "joined", task.alias("task"), side.alias("side"))
 
 
 def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 100, id_col: str = "doc_id",
@@ -184,9 +248,10 @@ def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 1
     Small sets meet by subsets, large ones in inverted lists (see ``Scheme``);
     the size where one gives way to the other is that where subsets cost more.
     Sharing a subset is a link. From the lists only links to each list's
-    smallest member go on; the groups so connected hold every true link. Their
-    sets are compared in full, a large group in blocks, each against each. No
-    pairs are listed: a block reports only links that connect what was apart.
+    smallest member go on; the groups so connected hold every true link. Large
+    groups are told apart by their rare shingles. Then sets are compared in
+    full, what is still a large group in blocks, each against each. No pairs
+    are listed: a block reports only links that connect what was apart.
 
     Texts without words have no shingles and link with nothing. Rows that share
     an id count as one document with the links of all of them. Rows without an
@@ -213,17 +278,26 @@ def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 1
     equal = saved(sets.select("id", "same").join(equal, "same").filter("id != first"), "equal")
     single = sets.join(equal, ["id", "same"], "left_anti")
     light = star(single.select("id", F.explode("light").alias("key")))
-    groups = components(star(single.select("id", F.explode("heavy").alias("key"))))
-    tasks = dealt(groups, single.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")))
+    groups = with_roots(components(star(single.select("id", F.explode("heavy").alias("key")))))
+    counts = groups.groupBy("component").agg((F.count(F.lit(1)) > LARGE_GROUP).alias("large"))
+    texts = groups.join(counts, "component").join(identified, "id")
+    texts = saved(texts.select("id", "component", "large", F.coalesce("text", F.lit("")).alias("text")), "candidates")
+    small = texts.filter(~F.col("large")).select("id", "component").join(single.select("id", "n_shingles"), "id")
+    apart = told_apart(texts.filter("large"), width, top, bottom)
+    closer = with_roots(components(star(apart.select("id", F.explode("keys").alias("key")))))
+    closer = closer.join(apart.select("id", "n_shingles", F.col("pivot").isNotNull().alias("joined")), "id")
+    members = saved(small.withColumn("joined", F.lit(False)).unionByName(closer), "members")
 
     def compare(rows: pa.Table) -> pa.Table:
-        ids, side = rows.column("id").to_numpy(), rows.column("side").to_numpy()
-        found = near([shingles(t or "", width) for t in rows.column("text").to_pylist()], side != 2, side != 1, top, bottom)
+        ids, sets = rows.column("id").to_numpy(), [shingles(t, width) for t in rows.column("text").to_pylist()]
+        joined = np.array(rows.column("joined").to_pylist(), bool)
+        found = near(sets, rows.column("side").to_numpy(), joined, top, bottom)
         pairs = ids[np.array(found, np.int64).reshape(-1, 2)]
         return pa.table({"id": pairs[:, 0], "other": pairs[:, 1]})
 
-    verified = identified.join(tasks, "id").groupBy("task").applyInArrow(compare, "id long, other long")
-    links = equal.select("id", F.col("first").alias("other")).unionByName(light).unionByName(verified)
+    verified = texts.select("id", "text").join(dealt(members), "id").groupBy("task").applyInArrow(compare, "id long, other long")
+    pivots = apart.filter("pivot is not null").select("id", F.col("pivot").alias("other"))
+    links = equal.select("id", F.col("first").alias("other")).unionByName(light).unionByName(pivots).unionByName(verified)
     found = components(links)
     return keyed.join(found, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -23,6 +23,8 @@ BLOCK_SHINGLES = 3_000_000
 LARGE_GROUP = 64
 PROFILE_SETS = 31
 CLASS_RATIO = 1.5
+# Shingles that a part should have to be listed.
+TELLING = 3
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -101,7 +103,8 @@ class Scheme:
         lists of single shingles, of which common ones would be endless: the
         range of hashes is cut into more parts than linked sets have
         differences, so that one part at least is equal, and the list of a part
-        holds the sets that have all of it alike.
+        holds the sets that have all of it alike. Parts of under three shingles
+        tell little; a set leaves them out if enough others remain.
         """
         n = len(hashes)
         light, heavy = [], [np.zeros(0, np.uint64)]
@@ -114,12 +117,17 @@ class Scheme:
                     light += [f"{min(n, m)}:{max(n, m)}:{a:x}:{b:x}" for a, b in (both.sum(axis=1) - gone).tolist()]
         if n and self.partners(n)[-1] >= self.boundary:
             spread = mix(hashes ^ ODD[1])
-            for number, parts in self.classes(n):
+            for number, need in self.classes(n):
+                parts = need + need // 5 + 1
                 part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-                sums = np.zeros(parts, np.uint64)
-                sums[part[starts].astype(np.int64)] = np.add.reduceat(spread, starts)
-                heavy.append(mix(sums ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(number << 40))))
+                places = part[starts].astype(np.int64)
+                sums, counts = np.zeros(parts, np.uint64), np.zeros(parts, np.int64)
+                sums[places], counts[places] = np.add.reduceat(spread, starts), np.diff(np.append(starts, n))
+                listed = np.flatnonzero(counts >= TELLING)
+                if len(listed) < need:
+                    listed = np.arange(parts)
+                heavy.append(mix(sums[listed] ^ mix(listed.astype(np.uint64) + np.uint64(number << 40))))
         return light, np.concatenate(heavy)
 
 
@@ -239,7 +247,7 @@ def dealt(members: DataFrame) -> DataFrame:
     return cut.select("id", "joined", task.alias("task"), side.alias("side"))
 
 
-def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 100, id_col: str = "doc_id",
+def link_similar(docs: DataFrame, width: int = 5, top: int = 90, bottom: int = 100, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """For each row of ``docs``: its id, ``n_shingles``, and ``component_id``, the smallest id reachable over links.
 

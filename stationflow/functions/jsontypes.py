@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; null when the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; null when the text is null or not one valid JSON value.
+
+    Spark's parser stops after the first value of a text. The text is parsed as
+    the members of a list, which must have exactly one, so what follows a
+    value makes the text invalid.
+    """
+    members = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(members) == 1, F.get(members, 0))
 
 
 def type_name(v: Column) -> Column:

@@ -508,33 +508,23 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.total_counts(ld.batch_counts(spark, f"{out}/raw", f"{out}/quarantine"))
 
 
-def _windows(spark: SparkSession, tables_dir: str, name: str, **window_args) -> DataFrame:
+def _panes(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     out = new_run_dir(spark, name)
     stream = tables.stream_table(spark, tables_dir, "observations", schemas.RAW_TEXT)
-    windows = wn.windowed(stream, **window_args)
-    wn.run_windows(spark, windows, f"{out}/windows", f"{out}/checkpoint")
-    return wn.read_latest(spark, f"{out}/windows", schema=windows.schema)
+    wn.run_windows(spark, stream, f"{out}/panes", f"{out}/checkpoint")
+    return wn.read_panes(spark, f"{out}/panes")
 
 
 def streaming_city_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and one-hour event-time window, computed from the raw table read as a stream."""
     _start(spark)
-    return _windows(spark, tables_dir, "stream-hourly").select(
-        "city", "window_start", "window_end", "record_count", "avg_temperature", "min_temperature",
-        "max_temperature", "avg_humidity", "avg_wind_speed")
+    return wn.from_panes(_panes(spark, tables_dir, "stream-hourly"))
 
 
 def streaming_sliding_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per city, 24-hour windows sliding every hour, from the raw table read as a stream.
-
-    The stream keeps one-hour panes; each window is assembled from its 24 panes when read.
-    """
+    """Per city, 24-hour windows sliding every hour, from the raw table read as a stream."""
     _start(spark)
-    out = new_run_dir(spark, "stream-sliding")
-    stream = tables.stream_table(spark, tables_dir, "observations", schemas.RAW_TEXT)
-    panes = wn.panes(stream)
-    wn.run_windows(spark, panes, f"{out}/panes", f"{out}/checkpoint")
-    return wn.sliding_from_panes(wn.read_latest(spark, f"{out}/panes", schema=panes.schema))
+    return wn.from_panes(_panes(spark, tables_dir, "stream-sliding"), hours=24).drop("avg_humidity", "avg_wind_speed")
 
 
 def streaming_alerts(spark: SparkSession, tables_dir: str, k: float = 2.0) -> DataFrame:

@@ -43,7 +43,8 @@ def _type_ok(t: Column, value: Column, data_type: T.DataType) -> Column:
         return t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | is_decimal
     whole_decimal = is_decimal & t.endswith(",0)")
     whole_double = t.isin("DOUBLE", "FLOAT") & (F.pmod(F.try_variant_get(value, "$", "double"), F.lit(1.0)) == 0)
-    return t.isin(*_INTEGER_TYPES) | whole_decimal | whole_double
+    fits = F.try_variant_get(value, "$", "bigint").isNotNull()
+    return t.isin(*_INTEGER_TYPES) | ((whole_decimal | whole_double) & fits)
 
 
 def _struct_type(field_type) -> str:

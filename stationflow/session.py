@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,8 @@ def ensure_utc(spark: SparkSession) -> None:
     """Render and bucket instants in UTC: hours, dates and ISO text all assume it."""
     if spark.conf.get(SESSION_TIME_ZONE, None) != "UTC":
         spark.conf.set(SESSION_TIME_ZONE, "UTC")
+    # A repeated key in a JSON object is valid; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,5 +40,5 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the work root."""
-    stamp = datetime.utcnow().strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/stationflow/{job}-{stamp}-{uuid.uuid4().hex[:8]}"

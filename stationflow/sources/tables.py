@@ -48,14 +48,16 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "messages").select(*schemas.MESSAGES.fieldNames()))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files read as a stream, a few files per micro-batch.
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A table's Parquet files read as a stream, all new ones in a micro-batch unless ``files_per_batch`` says fewer.
 
     A table stored as a folder of part files is streamed folder and all; a
     table stored as one file is picked out of the tables folder by name,
     since a stream source reads folders.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(tables_dir, name)
     if is_folder(spark, path):
         return reader.parquet(path)

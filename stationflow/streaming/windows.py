@@ -1,148 +1,82 @@
 """Event-time window statistics per city over a stream of observations.
 
-Windows are kept in state until the watermark (the newest event time seen
-less the allowed lateness) passes them, so late rows still count in their
-own window and state stays bounded. The query runs in update mode: each
-micro-batch writes the windows it changed under its batch id, and readers
-take, for each (city, window_start), the row of the newest batch. The final
-table therefore equals the batch aggregate over the same rows. A row whose
+Each micro-batch writes what it adds to every city's hours: counts, exact sums
+and extremes. Readers add these parts up, so rows count whenever and in
+whatever order they arrive, and the stream keeps no state. A row whose
 timestamp is missing or unreadable lies in no window and is not counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.rounding import mean_from_parts, mean_parts, sum_of_parts
-from stationflow.operators import statistics as st
 from stationflow.operators.observations import typed
 from stationflow.session import ensure_utc
-from stationflow.sources.files import exists
-from stationflow.streaming.sinks import BATCH_COLUMN, run_available, write_batch
+from stationflow.streaming.sinks import read_or_empty, run_available, write_batch
 
-# Rows may arrive up to 7 days behind the newest; one more day of margin.
-DEFAULT_LATENESS = "8 days"
+MEANS = ("temperature", "humidity", "wind_speed")
+PANE_SCHEMA = T.StructType(
+    [T.StructField("city", T.StringType()), T.StructField("window_start", T.TimestampType()), T.StructField("record_count", T.LongType())]
+    + [T.StructField(f"{m}_{part}", T.LongType()) for m in MEANS for part in ("high", "low", "n")]
+    + [T.StructField("min_temperature", T.DoubleType()), T.StructField("max_temperature", T.DoubleType())])
 
-KEYS = ["city", "window_start"]
 
-
-def sliding_measures() -> list[Column]:
-    return st.window_measures()[:4]
+def panes(observations: DataFrame) -> DataFrame:
+    """Per city and hour: row count, the parts of exact means, and extremes of the temperature."""
+    rows = typed(observations, keep_parts=False) if dict(observations.dtypes).get("timestamp") == "string" else observations
+    start = F.date_trunc("hour", "timestamp").alias("window_start")
+    return rows.filter(F.col("timestamp").isNotNull()).groupBy("city", start).agg(
+        F.count(F.lit(1)).alias("record_count"),
+        *[part for m in MEANS for part in mean_parts(m, m)],
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+    )
 
 
-def windowed(observations: DataFrame, duration: str = "1 hour", slide: str | None = None,
-             lateness: str = DEFAULT_LATENESS, measures: list[Column] | None = None) -> DataFrame:
-    """Per city and event-time window: the window measures (raw rows in, typed on the way)."""
-    rows = typed(observations, keep_parts=False) if dict(observations.dtypes).get("timestamp") == "string" else observations
-    win = F.window("timestamp", duration, slide) if slide else F.window("timestamp", duration)
-    agg = rows.withWatermark("timestamp", lateness).groupBy("city", win.alias("w")).agg(
-        *(measures or st.window_measures()))
-    names = [c for c in agg.columns if c not in ("city", "w")]
-    return agg.select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *names)
+def start_windows(spark: SparkSession, observations: DataFrame, out_root: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Start writing the panes of a stream of observations, each micro-batch under its own id."""
+    ensure_utc(spark)
 
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(panes(batch), out_root, batch_id)
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-# Keeps window state off the JVM heap, so large state does not stall executors in garbage collection.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    w = observations.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")).start()
 
 
-def start_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkpoint: str,
-                  available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
-    """Start the windowed aggregation.
+def run_windows(spark: SparkSession, observations: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+    return run_available(start_windows(spark, observations, out_root, checkpoint))
 
-    Window state is split into ``state_partitions`` parts (default: the
-    cluster's cores) and kept in RocksDB unless the session names another
-    state store. Both are fixed by the checkpoint when the query first
-    starts, so they are set for that start only; the query keeps its own copy
-    of the session settings.
-    """
-    ensure_utc(spark)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            write_batch(batch, out_root, batch_id)
-
-    w = windows.writeStream.outputMode("update").foreachBatch(step).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    chosen_provider = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
-    if not chosen_provider or chosen_provider.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
-    try:
-        return w.start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
-        if chosen_provider:
-            spark.conf.set(STATE_PROVIDER, chosen_provider)
-        else:
-            spark.conf.unset(STATE_PROVIDER)
-
-
-def run_windows(spark: SparkSession, windows: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
-    return run_available(start_windows(spark, windows, out_root, checkpoint))
-
-
-def panes(observations: DataFrame, pane: str = "1 hour", lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One-hour panes per city: row count, exact temperature-mean parts, minimum and maximum.
-
-    A sliding window is the union of the panes it covers, so a stream that
-    keeps panes holds one state row per city and hour, where keeping the
-    windows themselves would hold one per window a reading falls in (24 for
-    24-hour windows sliding hourly).
-    """
-    rows = typed(observations, keep_parts=False) if dict(observations.dtypes).get("timestamp") == "string" else observations
-    agg = rows.withWatermark("timestamp", lateness).groupBy("city", F.window("timestamp", pane).alias("w")).agg(
-        F.count(F.lit(1)).alias("record_count"),
-        *mean_parts("temperature", "temperature"),
-        F.min("temperature").alias("min_temperature"),
-        F.max("temperature").alias("max_temperature"),
-    )
-    names = [c for c in agg.columns if c not in ("city", "w")]
-    return agg.select("city", F.col("w.start").alias("window_start"), *names)
+def read_panes(spark: SparkSession, out_root: str) -> DataFrame:
+    """What the micro-batches wrote; a city's hour has a row for each batch that held some of its readings."""
+    return read_or_empty(spark, out_root, PANE_SCHEMA)
 
 
-def sliding_from_panes(pane_rows: DataFrame, length_panes: int = 24, pane_hours: int = 1) -> DataFrame:
-    """Windows of ``length_panes`` panes starting at every pane, assembled from stored panes.
+def from_panes(pane_rows: DataFrame, hours: int = 1) -> DataFrame:
+    """Windows of ``hours`` panes starting at every pane, added up from stored panes.
 
-    Each pane belongs to the windows starting at it and at the
-    ``length_panes - 1`` panes before it; the pane table is expanded that
-    many times (it has one row per city and hour, far fewer than readings)
-    and added up per window.
+    A pane belongs to the windows that start at it and at the ``hours - 1``
+    panes before it; the pane table, with far fewer rows than there are
+    readings, is expanded that many times.
     """
-    shifted = pane_rows.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(length_panes - 1))).alias("_back")
-    ).withColumn("window_start", F.col("window_start") - F.make_dt_interval(hours=F.col("_back") * pane_hours))
+    back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
+    shifted = pane_rows.select("*", back.alias("_back")).withColumn(
+        "window_start", F.col("window_start") - F.make_dt_interval(hours=F.col("_back")))
     windows = shifted.groupBy("city", "window_start").agg(
         F.sum("record_count").alias("record_count"),
-        *sum_of_parts("temperature"),
+        *[part for m in MEANS for part in sum_of_parts(m)],
         F.min("min_temperature").alias("min_temperature"),
         F.max("max_temperature").alias("max_temperature"),
     )
-    span = F.make_dt_interval(hours=F.lit(length_panes * pane_hours))
     return windows.select(
-        "city", "window_start", (F.col("window_start") + span).alias("window_end"),
+        "city", "window_start", (F.col("window_start") + F.make_dt_interval(hours=F.lit(hours))).alias("window_end"),
         F.col("record_count").cast("bigint").alias("record_count"),
         mean_from_parts("temperature").alias("avg_temperature"), "min_temperature", "max_temperature",
+        mean_from_parts("humidity").alias("avg_humidity"), mean_from_parts("wind_speed").alias("avg_wind_speed"),
     )
-
-
-def read_latest(spark: SparkSession, out_root: str, keys: list[str] = KEYS, schema=None) -> DataFrame:
-    """The newest version of every window (one grouped max_by, no global sort).
-
-    ``schema`` (the streamed DataFrame's) lets a stream that never emitted a
-    window read as an empty table.
-    """
-    if schema is not None and not exists(spark, out_root):
-        return spark.createDataFrame([], schema)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.IntegerType())]))
-    df = reader.parquet(out_root)
-    values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
-    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -41,25 +41,30 @@ def test_windows_equal_batch_aggregate_across_restarts(spark):
     src = f"{run}/src"
     for batch in BATCHES[:2]:
         _feed(spark, src, batch)
-    wn.run_windows(spark, wn.windowed(_stream(spark, src, schemas.RAW_TEXT)), f"{run}/out", f"{run}/cp")
+    wn.run_windows(spark, _stream(spark, src, schemas.RAW_TEXT), f"{run}/out", f"{run}/cp")
     _feed(spark, src, BATCHES[2])
-    wn.run_windows(spark, wn.windowed(_stream(spark, src, schemas.RAW_TEXT)), f"{run}/out", f"{run}/cp")
-    streamed = wn.read_latest(spark, f"{run}/out")
-    everything = ob.typed(raw(spark, [r for b in BATCHES for r in b]))
-    batch = st.calendar_hourly_statistics(everything)
+    wn.run_windows(spark, _stream(spark, src, schemas.RAW_TEXT), f"{run}/out", f"{run}/cp")
+    streamed = wn.from_panes(wn.read_panes(spark, f"{run}/out"))
+    batch = st.calendar_hourly_statistics(ob.typed(raw(spark, [r for b in BATCHES for r in b])))
     assert_same_rows(streamed.select(*batch.columns).toPandas(), batch.toPandas())
 
 
+def test_windows_count_files_that_arrive_far_out_of_time_order(spark):
+    run = new_run_dir(spark, "test-late")
+    days = ["2025-03-31", "2025-03-20", "2025-01-02"]
+    for day in days:
+        _feed(spark, f"{run}/src", [at(f"{day}T10:05:00"), at(f"{day}T10:15:00")])
+    wn.run_windows(spark, _stream(spark, f"{run}/src", schemas.RAW_TEXT), f"{run}/out", f"{run}/cp")
+    out = wn.from_panes(wn.read_panes(spark, f"{run}/out")).collect()
+    assert sorted(r["record_count"] for r in out) == [2, 2, 2]
+
+
 def test_sliding_windows_cover_each_row_24_times(spark):
     run = new_run_dir(spark, "test-sliding")
-    src = f"{run}/src"
-    _feed(spark, src, [at("2025-03-01T10:05:00")])
-    w = wn.windowed(_stream(spark, src, schemas.RAW_TEXT), duration="24 hours", slide="1 hour",
-                    measures=wn.sliding_measures())
-    wn.run_windows(spark, w, f"{run}/out", f"{run}/cp")
-    out = wn.read_latest(spark, f"{run}/out")
+    _feed(spark, f"{run}/src", [at("2025-03-01T10:05:00")])
+    wn.run_windows(spark, _stream(spark, f"{run}/src", schemas.RAW_TEXT), f"{run}/out", f"{run}/cp")
+    out = wn.from_panes(wn.read_panes(spark, f"{run}/out"), hours=24)
     assert out.count() == 24
-    assert out.agg(F.min("window_start")).first()[0] == datetime(2025, 2, 28, 11, 0)
 
 
 def _message(offset, **fields):
@@ -120,10 +125,10 @@ def test_sliding_windows_from_panes_match_brute_force(spark):
     src = f"{run}/src"
     for i, batch in enumerate(BATCHES):
         _feed(spark, src, batch)
-        wn.run_windows(spark, wn.panes(_stream(spark, src, schemas.RAW_TEXT)), f"{run}/panes", f"{run}/cp")
+        wn.run_windows(spark, _stream(spark, src, schemas.RAW_TEXT), f"{run}/panes", f"{run}/cp")
     got = {(r["city"], r["window_start"]): (r["record_count"], r["avg_temperature"], r["min_temperature"],
                                             r["max_temperature"])
-           for r in wn.sliding_from_panes(wn.read_latest(spark, f"{run}/panes")).collect()}
+           for r in wn.from_panes(wn.read_panes(spark, f"{run}/panes"), hours=24).collect()}
     rows = [r for b in BATCHES for r in b]
     expected = {}
     for r in rows:
@@ -161,6 +166,5 @@ def test_windows_of_an_empty_stream(spark):
     run = new_run_dir(spark, "test-empty-windows")
     src = f"{run}/src"
     raw(spark, [at("2025-03-01T10:00:00")]).limit(0).write.parquet(src)
-    windows = wn.windowed(_stream(spark, src, schemas.RAW_TEXT))
-    wn.run_windows(spark, windows, f"{run}/out", f"{run}/cp")
-    assert wn.read_latest(spark, f"{run}/out", schema=windows.schema).count() == 0
+    wn.run_windows(spark, _stream(spark, src, schemas.RAW_TEXT), f"{run}/out", f"{run}/cp")
+    assert wn.from_panes(wn.read_panes(spark, f"{run}/out")).count() == 0

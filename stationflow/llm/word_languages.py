@@ -50,9 +50,11 @@ class WordModel:
         for w in set(words):
             if w not in self.known:
                 if letters := plain(w):
-                    total = self.weights[features(letters)].sum(axis=0)
-                    self.known[w] = len(self.scores)
-                    self.scores.append(np.exp(total - total.max()))
+                    if letters not in self.known:
+                        total = self.weights[features(letters)].sum(axis=0)
+                        self.known[letters] = len(self.scores)
+                        self.scores.append(np.exp(total - total.max()))
+                    self.known[w] = self.known[letters]
                 else:
                     self.known[w] = -1
         return list(map(self.known.__getitem__, words))

@@ -158,8 +158,9 @@ ANOMALY_FEED_SQL = f"""
 SELECT timestamp, city, temperature, mean_temp, weather_main, weather_description FROM ({_anomalies(_RECENT, 2)})
 ORDER BY timestamp DESC, city, temperature LIMIT 10"""
 STATISTICS_SUMMARY_SQL = f"""
-SELECT city, avg_temperature, min_temperature, max_temperature, avg_humidity, record_count
-FROM ({_city_statistics(_RECENT)})"""
+SELECT city, {_mean('temperature')} AS avg_temperature, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+  {_mean('humidity')} AS avg_humidity, count(*) AS record_count
+FROM {_RECENT} GROUP BY city"""
 HUMIDITY_SERIES_SQL = f"""
 SELECT coalesce(city, 'Unknown') AS city, coalesce({_mean('humidity')}, 0) AS avg_humidity FROM {_RECENT} GROUP BY city"""
 TEMPERATURE_SERIES_SQL = f"""

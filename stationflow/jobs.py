@@ -324,8 +324,7 @@ def anomaly_feed(spark: SparkSession, tables_dir: str, as_of=None, n: int = 10)
 def statistics_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per-city summary of the refresh's rows: mean, min, max temperature, mean humidity, count."""
     _start(spark)
-    as_of = resolve_as_of(spark, as_of)
-    return st.statistics_summary(st.city_statistics(_refresh_rows(spark, tables_dir, as_of), as_of))
+    return st.statistics_summary(_refresh_rows(spark, tables_dir, resolve_as_of(spark, as_of)))
 
 
 def humidity_series(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -102,9 +102,12 @@ def seasonal_patterns(obs: DataFrame) -> DataFrame:
     )
 
 
-def statistics_summary(stats: DataFrame) -> DataFrame:
-    """The dashboard's per-city summary, taken from the city statistics."""
-    return stats.select("city", "avg_temperature", "min_temperature", "max_temperature", "avg_humidity", "record_count")
+SUMMARY_COLUMNS = ["city", "avg_temperature", "min_temperature", "max_temperature", "avg_humidity", "record_count"]
+
+
+def statistics_summary(obs: DataFrame) -> DataFrame:
+    """The dashboard's per-city summary: 2-place means, and the extremes as they were read."""
+    return obs.groupBy("city").agg(*window_measures()).select(*SUMMARY_COLUMNS)
 
 
 # Documented plausible ranges, inclusive: temperature in degrees C, humidity in %, pressure in hPa.

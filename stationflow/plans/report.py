@@ -48,7 +48,7 @@ def snapshot(results: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFra
     return {
         "temperature_series": se.temperature_series(results["hourly_trends"]),
         "humidity_series": se.humidity_series(results["city_statistics"]),
-        "statistics_summary": st.statistics_summary(results["city_statistics"]),
+        "statistics_summary": results["city_statistics"].select(*st.SUMMARY_COLUMNS),
         "anomaly_feed": an.anomaly_feed(results["anomalies"]),
         "observation_preview": ob.preview(latest),
         "report_counts": headline_counts(results["city_statistics"], results["anomalies"]),

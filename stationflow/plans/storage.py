@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions import timefmt as tf
 from stationflow.operators import observations as ob
 from stationflow.sources import raw as raw_io
-from stationflow.sources.files import OwnedFolder, list_dirs
+from stationflow.sources.files import OwnedFolder, list_dirs, list_files
+from stationflow.streaming.sinks import read_or_empty
 
 
 def write_as_stored(raw: DataFrame, root: str, mode: str = "append") -> None:
@@ -50,8 +51,8 @@ def _old_folders(spark: SparkSession, raw_root: str, before) -> list[str]:
     for y in list_dirs(spark, raw_root, "year="):
         for m in list_dirs(spark, f"{raw_root}/{y}", "month="):
             for d in list_dirs(spark, f"{raw_root}/{y}/{m}", "day="):
-                when = (int(y.split("=")[1]), int(m.split("=")[1]), int(d.split("=")[1]))
-                if when < (before.year, before.month, before.day):
+                when = [part.split("=")[1] for part in (y, m, d)]
+                if all(map(str.isdigit, when)) and tuple(map(int, when)) < (before.year, before.month, before.day):
                     old.append(f"{raw_root}/{y}/{m}/{d}")
     return old
 
@@ -60,27 +61,37 @@ def compact(spark: SparkSession, raw_root: str, owner: OwnedFolder, archive_root
             as_of: datetime | str, keep_days: int = 30) -> Compaction:
     """Archive day folders older than ``as_of - keep_days`` as compressed Parquet, then remove them.
 
-    The archive is written and counted before anything is removed; removal
-    happens only if it holds every old row, and only for folders this run
-    created (``owner``).
+    The files to archive are listed first; exactly these are read and, once the
+    archive is found to have grown by all their rows, removed. Rows that land
+    meanwhile stay. Further runs add to the archive; with nothing old it is left
+    as it is. Only files below folders this run created (``owner``) are removed.
+    Run one compaction of a table at a time. One that ends between archive and
+    removal leaves its rows in both places.
     """
     first_kept = (tf.as_utc(as_of) - timedelta(days=keep_days)).date()
-    raw = raw_io.read_raw(spark, raw_root)
-    old = raw.filter(tf.date_before(F.col("year"), F.col("month"), F.col("day"), first_kept))
-    # Count the rows as they are written, so the old folders are read once.
-    written = Observation("archived")
-    (old.observe(written, F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").option("compression", "zstd").partitionBy("year", "month", "day")
-     .parquet(archive_root))
-    expected = written.get["rows"]
-    archived = spark.read.parquet(archive_root).count()
-    if archived != expected:
-        raise RuntimeError(f"archive holds {archived} rows, expected {expected}; raw folders kept")
     folders = _old_folders(spark, raw_root, first_kept)
-    for f in folders:
-        owner.remove(spark, f)
-    return Compaction(archive_root, folders)
+    files = [f"{folder}/{name}" for folder in folders for name in list_files(spark, folder)]
+    if files:
+        old = (spark.read.schema(schemas.RAW_TEXT).options(**raw_io.JSON_READ_OPTIONS)
+               .option("basePath", raw_root).json(files).select(*schemas.RAW_TEXT.fieldNames()))
+        before, expected = _archive(spark, archive_root).count(), old.count()
+        clustered = raw_io.clustered_by_time(old, spark.sparkContext.defaultParallelism)
+        (clustered.write.mode("append").option("compression", "zstd").partitionBy("year", "month", "day")
+         .parquet(archive_root))
+        added = _archive(spark, archive_root).count() - before
+        if added != expected:
+            raise RuntimeError(f"archive grew by {added} rows, expected {expected}; raw files kept")
+        for f in files:
+            owner.remove(spark, f)
+    for folder in folders:
+        owner.remove_if_empty(spark, folder)
+    return Compaction(archive_root, files)
+
+
+def _archive(spark: SparkSession, archive_root: str) -> DataFrame:
+    return read_or_empty(spark, archive_root, schemas.RAW_TEXT).select(*schemas.RAW_TEXT.fieldNames())
 
 
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
-    return ob.typed(spark.read.parquet(archive_root).select(*schemas.RAW_TEXT.fieldNames()))
+    """The archived rows, typed; none before the first archive."""
+    return ob.typed(_archive(spark, archive_root))

@@ -2,8 +2,8 @@
 
 The baseline is computed once from the raw table and written out, so each
 micro-batch joins a small materialised table instead of re-aggregating the
-history. Alerts are appended through the file sink, whose log makes a
-restart alert each message once.
+history. Each micro-batch writes its alerts under its own id, so a restart
+alerts each message once and several streams can share an alert table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow.operators import anomalies as an
 from stationflow.operators import messages as msg
 from stationflow.session import ensure_utc
-from stationflow.streaming.sinks import read_or_empty, run_available
+from stationflow.streaming.sinks import read_or_empty, run_available, write_batch
 
 ALERT_COLUMNS = ["partition", "offset", "timestamp", "city", "temperature", "mean_temp", "std_temp"]
 
@@ -31,9 +31,13 @@ def alerts(messages: DataFrame, baseline: DataFrame, k: float = 2.0) -> DataFram
 def start_alerts(spark: SparkSession, alert_stream: DataFrame, out_root: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     ensure_utc(spark)
-    w = alert_stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_root, batch_id)
+
+    w = alert_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start(out_root)
+    return w.start()
 
 
 def run_alerts(spark: SparkSession, alert_stream: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:

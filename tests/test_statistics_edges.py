@@ -130,3 +130,9 @@ def test_anomalies_come_newest_first_then_by_city(spark, sf001, job):
     rows = [(r["timestamp"], r["city"]) for r in getattr(jobs, job)(spark, sf001).collect()]
     keys = [(-ts.timestamp(), (city is None, city or "")) for ts, city in rows]
     assert rows and keys == sorted(keys)
+
+
+def test_summary_gives_extremes_as_read(spark):
+    rows = ob.typed(raw(spark, [at("2025-03-01T10:00:00", temperature=t) for t in (1.23456, 2.345)]))
+    found = st.statistics_summary(rows).first()
+    assert (found["min_temperature"], found["max_temperature"], found["avg_temperature"]) == (1.23456, 2.345, 1.79)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -15,8 +16,10 @@ from stationflow.operators import anomalies as an
 from stationflow.operators import observations as ob
 from stationflow.operators import statistics as st
 from stationflow.session import new_run_dir
+from stationflow.sources import raw as raw_io
 from stationflow.streaming import alerts as al
 from stationflow.streaming import landing as ld
+from stationflow.streaming import sinks
 from stationflow.streaming import windows as wn
 from tests.builders import at, raw
 from tests.compare import assert_same_rows
@@ -168,3 +171,48 @@ def test_windows_of_an_empty_stream(spark):
     raw(spark, [at("2025-03-01T10:00:00")]).limit(0).write.parquet(src)
     wn.run_windows(spark, _stream(spark, src, schemas.RAW_TEXT), f"{run}/out", f"{run}/cp")
     assert wn.from_panes(wn.read_panes(spark, f"{run}/out")).count() == 0
+
+
+def test_streams_with_checkpoints_of_their_own_share_a_table(spark):
+    run = new_run_dir(spark, "test-shared")
+    for n, feed in enumerate([[_message(0), _message(1), (0, 2, datetime(2025, 3, 8), b"{")], [_message(3, temperature=99.0)]]):
+        _feed_messages(spark, f"{run}/topic{n}", feed)
+        stream = _stream(spark, f"{run}/topic{n}", schemas.MESSAGES)
+        ld.land_available(spark, stream, f"{run}/raw", f"{run}/quarantine", f"{run}/cp{n}")
+    assert ld.read_landed(spark, f"{run}/raw").count() == 3
+    assert ld.read_quarantine(spark, f"{run}/quarantine").count() == 1
+    # other jobs append to the same day folders
+    raw_io.write_raw(raw(spark, [at("2025-03-01T11:00:00")]), f"{run}/raw")
+    assert ld.read_landed(spark, f"{run}/raw").count() == raw_io.read_raw(spark, f"{run}/raw").count() == 4
+    totals = ld.total_counts(ld.batch_counts(spark, f"{run}/raw", f"{run}/quarantine")).first()
+    assert (totals["input_rows"], totals["landed_rows"], totals["rejected_rows"]) == (4, 3, 1)
+
+
+def test_alert_streams_with_checkpoints_of_their_own_share_a_table(spark):
+    run = new_run_dir(spark, "test-shared-alerts")
+    baseline = spark.createDataFrame([("a", 10.0, 1.0)], "city string, mean_temp double, std_temp double")
+    for n in range(2):
+        _feed_messages(spark, f"{run}/topic{n}", [_message(n, temperature=30.0)])
+        al.run_alerts(spark, al.alerts(_stream(spark, f"{run}/topic{n}", schemas.MESSAGES), baseline), f"{run}/out", f"{run}/cp{n}")
+    assert sorted(r["offset"] for r in al.read_alerts(spark, f"{run}/out").collect()) == [0, 1]
+
+
+def test_a_batch_cut_off_while_its_files_move_is_finished_once(spark, monkeypatch):
+    run = new_run_dir(spark, "test-cut-off")
+    rows = ob.with_own_date_parts(ob.typed(raw(spark, [at(f"2025-03-0{d}T10:00:00") for d in range(1, 6)]), keep_parts=False))
+    monkeypatch.setattr(sinks, "stream_id", lambda spark: "00000000-0000-0000-0000-000000000001")
+    moves, move = [], sinks.move
+
+    def failing(*args):
+        moves.append(args)
+        if len(moves) == 4:
+            raise OSError("cut off")
+        move(*args)
+
+    monkeypatch.setattr(sinks, "move", failing)
+    with pytest.raises(OSError):
+        sinks.write_raw_batch(rows, f"{run}/raw", 0)
+    assert 0 < ld.read_landed(spark, f"{run}/raw").count() < 5
+    for _ in range(2):
+        sinks.write_raw_batch(rows, f"{run}/raw", 0)
+        assert ld.read_landed(spark, f"{run}/raw").count() == 5

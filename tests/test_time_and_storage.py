@@ -133,6 +133,27 @@ def test_compaction_moves_old_days_only(spark):
         OwnedFolder(run).remove(spark, root)
 
 
+def test_compaction_keeps_rows_that_land_meanwhile_and_can_be_repeated(spark, monkeypatch):
+    run = new_run_dir(spark, "test-compact-again")
+    owner = OwnedFolder(run)
+    root, archive = owner.claim(f"{run}/raw"), f"{run}/archive"
+    storage.write_as_stored(raw(spark, [at("2025-01-05T01:00:00"), at("2025-03-31T23:00:00")]), root)
+    assert storage.compact(spark, root, owner, archive, AS_OF, keep_days=365).removed == []
+    assert storage.read_archive(spark, archive).count() == 0
+    read, late = storage.read_or_empty, [at("2025-01-05T02:00:00")]
+
+    def landing_meanwhile(*args):
+        while late:
+            storage.write_as_stored(raw(spark, [late.pop()]), root)
+        return read(*args)
+
+    monkeypatch.setattr(storage, "read_or_empty", landing_meanwhile)
+    for archived, left in ((1, 2), (2, 1), (2, 1)):
+        storage.compact(spark, root, owner, archive, AS_OF, keep_days=30)
+        assert storage.read_archive(spark, archive).count() == archived
+        assert raw_io.read_raw(spark, root).count() == left
+
+
 def test_refresh_overwrites_and_skips_empty_input(spark):
     out = new_run_dir(spark, "test-refresh")
     spiky = [at("2025-03-31T10:00:00", temperature=10.0)] * 10 + [at("2025-03-31T11:00:00", temperature=-1.0)]

@@ -232,10 +232,13 @@ def _run_refresh(spark: SparkSession, tables_dir: str, as_of, analyses=None) ->
 
 
 def analytics_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Refresh the three result tables from the last 24 hours; return the statistics as read back."""
+    """Refresh the three result tables from the last 24 hours; return the statistics as read back.
+
+    Without readings in that time nothing is written, a warning says so, and no rows return.
+    """
     _start(spark)
     out = _run_refresh(spark, tables_dir, as_of)
-    return read_result(spark, f"{out}/city_statistics", schemas.CITY_STATISTICS)
+    return read_result(spark, f"{out}/city_statistics", schemas.CITY_STATISTICS, required=False)
 
 
 def refresh_anomalies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -101,3 +101,7 @@ def test_user_analysis_is_saved_with_the_results(spark):
                         analyses={"custom": jobs.weather_conditions})
     saved = {r["weather_main"]: r["record_count"] for r in spark.read.json(f"{out}/custom").collect()}
     assert saved == {"Rain": 2, "Clear": 1}
+
+
+def test_refresh_without_recent_readings_returns_no_rows(spark, sf0001):
+    assert jobs.analytics_refresh(spark, sf0001, as_of="2030-01-01T00:00:00").count() == 0

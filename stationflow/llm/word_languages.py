@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from zlib import crc32
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.frames import map_texts
+from stationflow.llm.set_join import mix
 
 BUCKETS = 1 << 16
 STRETCH = 24
 REMEMBERED = 1_000_000
 UNKNOWN = "und"
+# Stands for the end of a line among words; it is no letter, so it takes no word's place.
+LINE_END = "\0"
 
 
 def plain(word: str) -> str:
@@ -26,38 +29,59 @@ def plain(word: str) -> str:
     return word[letters[0]:letters[-1] + 1] if letters else ""
 
 
-def features(word: str) -> np.ndarray:
-    """Hashed features: the word itself (the lexicon), its beginnings and endings, and its runs of one to three letters."""
-    shown = f"<{word[:40]}>"
-    names = {f"w{word}"} | {f"p{word[:n]}" for n in (1, 2, 3)} | {f"s{word[-n:]}" for n in (1, 2, 3)}
-    names |= {shown[i:i + n] for n in (1, 2, 3) for i in range(len(shown) - n + 1)}
-    return np.fromiter((crc32(n.encode()) & (BUCKETS - 1) for n in names), np.int64, len(names))
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of all ``words`` end to end, and where those of each word begin.
+
+    With its borders marked, a word has its runs of one to three characters,
+    which at a border are beginnings and endings, the first and the last four,
+    and itself (the lexicon), in place of the run that is only the first mark.
+    Places without a feature hold ``BUCKETS``.
+    """
+    shown = [f"<{w[:40]}>" for w in words]
+    codes = np.frombuffer("".join(shown).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    sizes = np.array([len(s) for s in shown])
+    ends = np.cumsum(sizes)
+    starts, owner = ends - sizes, np.repeat(np.arange(len(words)), sizes)
+    at = np.arange(len(codes))
+    found = np.full((len(codes), 4), BUCKETS)
+    run = np.zeros(len(codes), np.uint64)
+    for n in range(1, 5):
+        run = run[:len(codes) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1:]
+        stop = at[:len(run)] + n
+        inside = stop <= ends[owner[:len(run)]]
+        if n == 4:
+            inside &= (stop - n == starts[owner[:len(run)]]) | (stop == ends[owner[:len(run)]])
+        found[:len(run), n - 1][inside] = mix(run[inside] + np.uint64(n)) % np.uint64(BUCKETS)
+    place = (at - starts[owner]).astype(np.uint64) << np.uint64(32)
+    found[starts, 0] = mix(np.add.reduceat(mix(codes + place), starts)) % np.uint64(BUCKETS)
+    return found.ravel(), starts * 4
 
 
 @dataclass
 class WordModel:
+    """Weights of the features, with a row of zeros for places without one, and of the moves from word to word."""
+
     languages: list[str]
     weights: np.ndarray
     moves: np.ndarray
     known: dict[str, int] = field(default_factory=dict, repr=False)
-    scores: list[np.ndarray] = field(default_factory=list, repr=False)
+    scores: np.ndarray | None = field(default=None, repr=False)
 
     def __getstate__(self):
-        return {"languages": self.languages, "weights": self.weights, "moves": self.moves, "known": {}, "scores": []}
-
-    def numbers(self, words: list[str]) -> list[int]:
-        """The place of each word's likelihoods in ``scores``; -1 for words without letters."""
-        for w in set(words):
-            if w not in self.known:
-                if letters := plain(w):
-                    if letters not in self.known:
-                        total = self.weights[features(letters)].sum(axis=0)
-                        self.known[letters] = len(self.scores)
-                        self.scores.append(np.exp(total - total.max()))
-                    self.known[w] = self.known[letters]
-                else:
-                    self.known[w] = -1
-        return list(map(self.known.__getitem__, words))
+        return {"languages": self.languages, "weights": self.weights, "moves": self.moves, "known": {}, "scores": None}
+
+    def learn(self, words: set[str]) -> None:
+        """Score words not met before; ``known`` gives each one's place in ``scores``, -1 for words without letters."""
+        if self.scores is None or len(self.known) > REMEMBERED:
+            self.known, self.scores = {LINE_END: -2}, np.zeros((0, len(self.languages)))
+        letters = {w: plain(w) for w in words if w not in self.known}
+        fresh = sorted({p for p in letters.values() if p and p not in self.known})
+        if fresh:
+            flat, starts = features(fresh)
+            total = np.add.reduceat(self.weights[flat], starts, axis=0)
+            self.known.update(zip(fresh, range(len(self.scores), len(self.scores) + len(fresh))))
+            self.scores = np.concatenate([self.scores, np.exp(total - total.max(axis=1, keepdims=True))])
+        self.known.update({w: self.known[p] if p else -1 for w, p in letters.items()})
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """For each text, the mean probability of each language over its words; zeros without letters.
@@ -65,38 +89,34 @@ class WordModel:
         Each line is a chain. Lines stand in order of length, so that their
         forward and backward messages run side by side.
         """
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.scores.clear()
-        chains, owner = [], []
-        for i, text in enumerate(texts):
-            for line in text.split("\n"):
-                found = np.array(self.numbers(line.split()), np.int64)
-                found = found[found >= 0]
-                if len(found):
-                    chains.append(found)
-                    owner.append(i)
+        split = [f"{t}\n".replace("\n", f" {LINE_END} ").split() for t in texts]
+        self.learn(set().union(*split))
+        found = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        text = np.repeat(np.arange(len(texts)), [len(s) for s in split])
+        line, worded = np.cumsum(found == -2), found >= 0
         total = np.zeros((len(texts), len(self.languages)))
-        if not chains:
+        if not worded.any():
             return total
-        order = np.argsort([-len(c) for c in chains], kind="stable")
-        chains, owner = [chains[i] for i in order], np.array(owner)[order]
-        sizes = np.array([len(c) for c in chains])
-        live = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")  # chains longer than each step
+        found = found[worded]
+        _, begin, sizes = np.unique(line[worded], return_index=True, return_counts=True)
+        owner = text[worded][begin]
+        order = np.argsort(-sizes, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        owner, step = owner[order], np.arange(len(found)) - np.repeat(begin, sizes)
+        live = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")  # chains longer than each step
         starts = np.concatenate(([0], np.cumsum(live)))
-        used, place = np.unique(np.concatenate(chains), return_inverse=True)
-        step = np.concatenate([np.arange(n) for n in sizes])
-        emit = np.empty((starts[-1], len(self.languages)))
-        emit[starts[step] + np.repeat(np.arange(len(chains)), sizes)] = np.stack([self.scores[i] for i in used])[place]
+        emit = np.empty((len(found), len(self.languages)))
+        emit[starts[step] + np.repeat(rank, sizes)] = self.scores[found]
         move = np.exp(self.moves)
         ahead = np.empty_like(emit)
-        now = np.ones((len(chains), len(self.languages)))
+        now = np.ones((len(order), len(self.languages)))
         for t in range(len(live)):
             now = now[:live[t]] * emit[starts[t]:starts[t + 1]]
             now /= now.sum(axis=1, keepdims=True)
             ahead[starts[t]:starts[t + 1]] = now
             now = now @ move
-        sums, behind = np.zeros((len(chains), len(self.languages))), np.ones((len(chains), len(self.languages)))
+        sums, behind = np.zeros((len(order), len(self.languages))), np.ones((len(order), len(self.languages)))
         for t in reversed(range(len(live))):
             n = live[t]
             both = ahead[starts[t]:starts[t + 1]] * behind[:n]
@@ -116,7 +136,7 @@ def fit(texts: list[str], languages: list[str], steps: int = 60, seed: int = 3)
     """
     names = sorted(set(languages))
     k = len(names)
-    model = WordModel(names, np.zeros((BUCKETS, k)), np.zeros((k, k)))
+    model = WordModel(names, np.zeros((BUCKETS + 1, k)), np.zeros((k, k)))
     rng = np.random.default_rng(seed)
     stretches, label = [], []
     for text, language in zip(texts, languages):
@@ -127,24 +147,23 @@ def fit(texts: list[str], languages: list[str], steps: int = 60, seed: int = 3)
     if k < 2 or len(stretches) < 2:
         return model
     vocabulary = {w: i for i, w in enumerate(sorted({w for s in stretches for w in s}))}
-    lists = [features(w) for w in vocabulary]
-    flat, owner = np.concatenate(lists), np.repeat(np.arange(len(lists)), [len(f) for f in lists])
-    bounds = np.concatenate(([0], np.cumsum([len(f) for f in lists])[:-1]))
+    flat, bounds = features(list(vocabulary))
+    owner = np.repeat(np.arange(len(vocabulary)), np.diff(np.append(bounds, len(flat))))
     ids, label = np.array([[vocabulary[w] for w in s] for s in stretches]), np.array(label)
     by_label = np.argsort(label, kind="stable")
     partner = np.empty(len(ids), np.int64)
     partner[by_label] = np.roll(by_label, 1)
     mixed = rng.random(len(ids)) < 0.2
     partner[mixed] = rng.integers(0, len(ids), mixed.sum())
-    chain = np.concatenate([ids, ids[partner]], axis=1)
+    pairs = np.concatenate([ids, ids[partner]], axis=1)
     y = np.repeat(np.stack([label, label[partner]], axis=1), STRETCH, axis=1)
     truth = np.eye(k)[y]
     stays = np.zeros((k, k))
     np.add.at(stays, (y[:, :-1], y[:, 1:]), 1)
-    squares, move_squares = np.full((BUCKETS, k), 1e-8), np.full((k, k), 1e-8)
+    squares, move_squares = np.full((BUCKETS + 1, k), 1e-8), np.full((k, k), 1e-8)
     for _ in range(steps):
         scores = np.add.reduceat(model.weights[flat], bounds, axis=0)
-        emit = np.exp(scores - scores.max(axis=1, keepdims=True))[chain]
+        emit = np.exp(scores - scores.max(axis=1, keepdims=True))[pairs]
         move = np.exp(model.moves)
         ahead, behind = np.empty_like(emit), np.ones_like(emit)
         ahead[:, 0] = emit[:, 0] / emit[:, 0].sum(axis=1, keepdims=True)
@@ -156,12 +175,13 @@ def fit(texts: list[str], languages: list[str], steps: int = 60, seed: int = 3)
             behind[:, t] /= behind[:, t].sum(axis=1, keepdims=True)
         single = ahead * behind
         single /= single.sum(axis=2, keepdims=True)
-        double = ahead[:, :-1, :, None] * move * (emit[:, 1:] * behind[:, 1:])[:, :, None, :]
-        double /= double.sum(axis=(2, 3), keepdims=True)
-        off = (single - truth).reshape(-1, k) / len(chain)
-        by_word = np.stack([np.bincount(chain.ravel(), off[:, j], len(lists)) for j in range(k)], axis=1)
-        slope = np.stack([np.bincount(flat, by_word[owner, j], BUCKETS) for j in range(k)], axis=1) + 1e-5 * model.weights
-        move_slope = (double.sum(axis=(0, 1)) - stays) / len(chain)
+        left, right = ahead[:, :-1].reshape(-1, k), (emit[:, 1:] * behind[:, 1:]).reshape(-1, k)
+        moved = move * ((left / ((left @ move) * right).sum(axis=1, keepdims=True)).T @ right)
+        off = (single - truth).reshape(-1, k) / len(pairs)
+        by_word = np.stack([np.bincount(pairs.ravel(), off[:, j], len(vocabulary)) for j in range(k)], axis=1)
+        slope = np.stack([np.bincount(flat, by_word[owner, j], BUCKETS + 1) for j in range(k)], axis=1) + 1e-5 * model.weights
+        move_slope = (moved - stays) / len(pairs)
+        slope[BUCKETS] = 0
         squares += slope ** 2
         move_squares += move_slope ** 2
         model.weights -= 0.1 * slope / np.sqrt(squares)

@@ -15,6 +15,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from stationflow.llm.components import components
 from stationflow.llm.frames import map_texts, saved
+from stationflow.plans.sizing import bounded_broadcast
 
 # A task compares at most about so many sets, holding about so many shingles in all, with each other.
 BLOCK_SETS = 1000
@@ -23,6 +24,8 @@ BLOCK_SHINGLES = 3_000_000
 LARGE_GROUP = 64
 PROFILE_SETS = 31
 CLASS_RATIO = 1.5
+# Rows of a few numbers that every executor may hold to pick out texts, about 100 MB; with more, the texts are shuffled.
+PICKED = 2_000_000
 # Shingles that a part should have to be listed.
 TELLING = 3
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -286,9 +289,9 @@ def link_similar(docs: DataFrame, width: int = 5, top: int = 90, bottom: int = 1
     equal = saved(sets.select("id", "same").join(equal, "same").filter("id != first"), "equal")
     single = sets.join(equal, ["id", "same"], "left_anti")
     light = star(single.select("id", F.explode("light").alias("key")))
-    groups = with_roots(components(star(single.select("id", F.explode("heavy").alias("key")))))
+    groups = saved(with_roots(components(star(single.select("id", F.explode("heavy").alias("key"))))), "groups")
     counts = groups.groupBy("component").agg((F.count(F.lit(1)) > LARGE_GROUP).alias("large"))
-    texts = groups.join(counts, "component").join(identified, "id")
+    texts = identified.join(bounded_broadcast(groups.join(counts, "component"), PICKED), "id")
     texts = saved(texts.select("id", "component", "large", F.coalesce("text", F.lit("")).alias("text")), "candidates")
     small = texts.filter(~F.col("large")).select("id", "component").join(single.select("id", "n_shingles"), "id")
     apart = told_apart(texts.filter("large"), width, top, bottom)
@@ -303,7 +306,7 @@ def link_similar(docs: DataFrame, width: int = 5, top: int = 90, bottom: int = 1
         pairs = ids[np.array(found, np.int64).reshape(-1, 2)]
         return pa.table({"id": pairs[:, 0], "other": pairs[:, 1]})
 
-    verified = texts.select("id", "text").join(dealt(members), "id").groupBy("task").applyInArrow(compare, "id long, other long")
+    verified = texts.select("id", "text").join(bounded_broadcast(dealt(members), PICKED), "id").groupBy("task").applyInArrow(compare, "id long, other long")
     pivots = apart.filter("pivot is not null").select("id", F.col("pivot").alias("other"))
     links = equal.select("id", F.col("first").alias("other")).unionByName(light).unionByName(pivots).unionByName(verified)
     found = components(links)

@@ -331,3 +331,53 @@ FROM payloads WHERE station_id NOT IN (SELECT station_id FROM stations) GROUP BY
 DAILY_COVERAGE_SQL = f"""
 SELECT city, CAST(ts AS DATE) AS date, count(*) AS record_count, count(DISTINCT hour(ts)) AS hours_covered
 FROM {_TYPED} WHERE city IS NOT NULL AND ts IS NOT NULL GROUP BY city, CAST(ts AS DATE)"""
+
+_AT_PLACE = "o.city = s.name AND o.latitude = s.lat AND o.longitude = s.lon"
+STATION_COVERAGE_SQL = f"""
+WITH o AS {_TYPED},
+days AS (SELECT CAST(unnest(generate_series(CAST(min(ts) AS DATE), CAST(max(ts) AS DATE), INTERVAL 1 DAY)) AS DATE) AS date FROM o),
+got AS (SELECT s.station_id, CAST(ts AS DATE) AS date, count(DISTINCT ts) AS n FROM o JOIN stations s ON {_AT_PLACE} WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT s.station_id, days.date, s.name AS city, coalesce(got.n, 0) AS readings, 86400 // interval_seconds AS expected,
+  coalesce(got.n, 0) / nullif(86400 // interval_seconds, 0) AS coverage
+FROM stations s JOIN station_settings USING (station_id) CROSS JOIN days
+LEFT JOIN got ON got.station_id = s.station_id AND got.date = days.date"""
+LOCAL_DAILY_CLIMATE_SQL = f"""
+WITH o AS {_TYPED},
+r AS (SELECT s.station_id, z.timezone AS tz, o.ts, o.temperature, CAST(timezone(z.timezone, timezone('UTC', o.ts)) AS DATE) AS local_date
+      FROM o JOIN stations s ON {_AT_PLACE} JOIN station_settings z ON z.station_id = s.station_id WHERE ts IS NOT NULL),
+x AS (SELECT station_id, local_date, max(temperature) AS high, min(temperature) AS low FROM r GROUP BY ALL)
+SELECT r.station_id, r.local_date, timezone('UTC', timezone(any_value(tz), CAST(r.local_date AS TIMESTAMP))) AS day_start,
+  date_diff('minute', timezone(any_value(tz), CAST(r.local_date AS TIMESTAMP)), timezone(any_value(tz), r.local_date + INTERVAL 1 DAY)) / 60 AS day_hours,
+  count(*) AS record_count, any_value(high) AS high, min(ts) FILTER (temperature = high) AS high_at,
+  any_value(low) AS low, min(ts) FILTER (temperature = low) AS low_at, {_mean('temperature')} AS avg_temperature
+FROM r JOIN x ON r.station_id = x.station_id AND r.local_date = x.local_date GROUP BY r.station_id, r.local_date"""
+RAINFALL_TOTALS_SQL = f"""
+WITH h AS (SELECT city, latitude, longitude, date_trunc('hour', ts) AS hour,
+             max((ts, rainfall)) FILTER (rainfall IS NOT NULL) AS rain, max((ts, snowfall)) FILTER (snowfall IS NOT NULL) AS snow
+           FROM {_TYPED} WHERE ts IS NOT NULL AND city IS NOT NULL GROUP BY ALL)
+SELECT city, latitude, longitude, CAST(hour AS DATE) AS date, sum(rain[2]) AS rain_mm, count(rain[2]) AS rain_hours,
+  sum(snow[2]) AS snow_mm, count(snow[2]) AS snow_hours
+FROM h GROUP BY city, latitude, longitude, CAST(hour AS DATE)"""
+CURATED_OBSERVATIONS_SQL = f"""
+WITH o AS (SELECT DISTINCT ts, {_FIELDS} FROM {_TYPED}),
+s AS (SELECT name, lat, lon, min(station_id) AS station_id FROM stations GROUP BY ALL)
+SELECT s.station_id, CAST(ts AS DATE) AS date, ts AS timestamp, {_FIELDS}
+FROM o JOIN s ON {_AT_PLACE}
+WHERE ts IS NOT NULL AND coalesce(temperature BETWEEN -50 AND 60, true) AND coalesce(humidity BETWEEN 0 AND 100, true)
+  AND coalesce(pressure BETWEEN 950 AND 1050, true)"""
+ALERT_EPISODES_SQL = f"""
+WITH o AS {_TYPED},
+b AS (SELECT city, avg(temperature) AS mean_temp, stddev_samp(temperature) AS std_temp FROM o GROUP BY city),
+x AS (SELECT city, ts, mean_temp, abs(temperature - mean_temp) AS far FROM o JOIN b USING (city)
+      WHERE ts IS NOT NULL AND abs(temperature - mean_temp) > 2 * std_temp),
+n AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 6 HOUR THEN 0 ELSE 1 END AS opens FROM x WINDOW w AS (PARTITION BY city ORDER BY ts)),
+e AS (SELECT *, sum(opens) OVER (PARTITION BY city ORDER BY ts) AS episode FROM n)
+SELECT city, min(ts) AS episode_start, max(ts) AS episode_end, count(*) AS outlier_count, any_value(mean_temp) AS mean_temp, max(far) AS peak_deviation
+FROM e GROUP BY city, episode"""
+# What stays after refreshes as of 1 March, 1 April and, without any input, 1 June.
+SCHEDULED_REFRESH_SQL = f"""
+WITH r AS {_RECENT},
+b AS (SELECT city, avg(temperature) AS mean_temp, stddev_samp(temperature) AS std_temp FROM r GROUP BY city)
+SELECT r.city, count(*) AS record_count, {_mean('temperature')} AS avg_temperature, count(DISTINCT hour(ts)) AS trend_hours,
+  count(*) FILTER (abs(temperature - mean_temp) > 2 * std_temp) AS anomaly_count, {AS_OF} AS computation_time
+FROM r LEFT JOIN b ON r.city = b.city GROUP BY r.city"""

@@ -18,7 +18,7 @@ from stationflow import schemas
 from stationflow.functions import timefmt as tf
 from stationflow.operators import anomalies as an
 from stationflow.operators import clusters as cl
-from stationflow.operators import gaps
+from stationflow.operators import climate, episodes, gaps
 from stationflow.operators import messages as msg
 from stationflow.operators import observations as ob
 from stationflow.operators import payloads as pl
@@ -26,7 +26,7 @@ from stationflow.operators import series as se
 from stationflow.operators import sketches as sk
 from stationflow.operators import statistics as st
 from stationflow.operators import trend as tr
-from stationflow.plans import ingest, refresh, report, storage
+from stationflow.plans import curation, ingest, refresh, report, storage
 from stationflow.plans.sizing import bounded_broadcast
 from stationflow.session import ensure_utc, new_run_dir
 from stationflow.sources import raw as raw_io
@@ -612,3 +612,52 @@ def payloads_to_city_statistics(spark: SparkSession, tables_dir: str, as_of=None
     results = f"{out}/results"
     refresh.run_refresh(spark, raw_io.read_raw(spark, raw_root), results, resolve_as_of(spark, as_of))
     return read_result(spark, f"{results}/city_statistics", schemas.CITY_STATISTICS)
+
+
+# ---------------------------------------------------------------- places, stations and their days
+
+def _collected_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations with their time zone and interval; those without settings are left out."""
+    return tables.stations(spark, tables_dir).join(tables.read_table(spark, tables_dir, "station_settings"), "station_id")
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings received against those expected per station and UTC date, silent dates included."""
+    _start(spark)
+    return climate.station_coverage(_typed_observations(spark, tables_dir), _collected_stations(spark, tables_dir))
+
+
+def local_daily_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High, low and mean temperature per station for days that start at local midnight."""
+    _start(spark)
+    return climate.local_daily_climate(_typed_observations(spark, tables_dir), bounded_broadcast(_collected_stations(spark, tables_dir)))
+
+
+def rainfall_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rain and snow amounts per place and UTC date, each clock hour counted once."""
+    _start(spark)
+    return climate.rainfall_totals(_typed_observations(spark, tables_dir))
+
+
+def restated_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily figures that late messages changed: as known at midnight and in full."""
+    _start(spark)
+    return climate.restated_days(msg.with_decoded(tables.messages(spark, tables_dir)))
+
+
+def curated_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean observation table: no copies, stations resolved, impossible readings quarantined."""
+    _start(spark)
+    return curation.curate(_typed_observations(spark, tables_dir), tables.stations(spark, tables_dir), new_run_dir(spark, "curated")).table
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Temperature outliers combined into episodes; a notification text is written for each."""
+    _start(spark)
+    obs = _typed_observations(spark, tables_dir)
+    out = new_run_dir(spark, "episodes")
+    found = episodes.alert_episodes(obs, _baseline_of(obs), max_gap=max_gap)
+    found.write.parquet(f"{out}/episodes")
+    found = spark.read.schema(found.schema).parquet(f"{out}/episodes")
+    save_result(found.select("city", "episode_start", episodes.notification().alias("text")), f"{out}/notifications")
+    return found

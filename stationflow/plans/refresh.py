@@ -16,6 +16,7 @@ from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators import anomalies as an
@@ -23,6 +24,7 @@ from stationflow.operators import statistics as st
 from stationflow.operators.observations import lookback
 from stationflow.plans.sizing import bounded_broadcast
 from stationflow.session import ensure_utc
+from stationflow.sources.raw import read_raw
 from stationflow.sources.results import read_result, save_result
 
 log = logging.getLogger(__name__)
@@ -100,3 +102,23 @@ def read_results(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
         name: read_result(spark, f"{output_root}/{name}", schemas.RESULT_SCHEMAS[name], required=name != "anomalies")
         for name in RESULT_TABLES
     }
+
+
+def refresh_tree(spark: SparkSession, raw_root: str, results_root: str, as_of: datetime | str) -> RefreshOutcome:
+    """Refresh the lasting result tables under ``results_root`` from an existing JSON Lines tree.
+
+    Each run with input overwrites the tables of the one before; a run without
+    leaves them and says so in its outcome.
+    """
+    return run_refresh(spark, read_raw(spark, raw_root), results_root, as_of)
+
+
+def stored_overview(spark: SparkSession, results_root: str) -> DataFrame:
+    """Per city, from the stored tables alone: readings, mean temperature, hours of day with readings, anomalies, and the run's instant."""
+    stored = read_results(spark, results_root)
+    hours = stored["hourly_trends"].groupBy(F.col("city").alias("of_hours")).agg(F.count("hour").alias("trend_hours"))
+    found = stored["anomalies"].groupBy(F.col("city").alias("of_anomalies")).agg(F.count(F.lit(1)).alias("anomaly_count"))
+    cities = stored["city_statistics"]
+    joined = cities.join(hours, F.col("city").eqNullSafe(F.col("of_hours")), "left").join(found, F.col("city") == F.col("of_anomalies"), "left")
+    return joined.select("city", "record_count", "avg_temperature", F.coalesce("trend_hours", F.lit(0)).alias("trend_hours"),
+                         F.coalesce("anomaly_count", F.lit(0)).alias("anomaly_count"), "computation_time")

@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-TABLES = ("observations", "stations", "payloads", "messages")
+TABLES = ("observations", "stations", "station_settings", "payloads", "messages")
 
 
 def data_dir() -> str:

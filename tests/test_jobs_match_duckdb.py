@@ -67,6 +67,11 @@ CASES = [
     ("repeated_payloads", sql.REPEATED_PAYLOADS_SQL, False),
     ("unlisted_stations", sql.UNLISTED_STATIONS_SQL, False),
     ("daily_coverage", sql.DAILY_COVERAGE_SQL, False),
+    ("station_coverage", sql.STATION_COVERAGE_SQL, False),
+    ("local_daily_climate", sql.LOCAL_DAILY_CLIMATE_SQL, False),
+    ("rainfall_totals", sql.RAINFALL_TOTALS_SQL, False),
+    ("curated_observations", sql.CURATED_OBSERVATIONS_SQL, False),
+    ("alert_episodes", sql.ALERT_EPISODES_SQL, False),
 ]
 
 

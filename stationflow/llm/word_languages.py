@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.frames import map_texts
 from stationflow.llm.set_join import mix
+from stationflow.plans.sizing import bounded_broadcast
 
 BUCKETS = 1 << 16
 STRETCH = 24
@@ -198,7 +199,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     known = known.filter("lang is not null and text is not null")
     # Only documents of small hashes, several times as many as wanted, come together to be ranked.
     share = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(4.0 * sample) / F.count(F.lit(1))).alias("share"))
-    some = known.join(share, "lang").filter(F.pmod("place", F.lit(1 << 30)) <= F.col("share") * float(1 << 30))
+    some = known.join(bounded_broadcast(share), "lang").filter(F.pmod("place", F.lit(1 << 30)) <= F.col("share") * float(1 << 30))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "shown"))
     some = some.select("lang", "place", F.substring("text", 1, 4000).alias("shown")).withColumn("nth", nth)
     rows = some.filter(F.col("nth") <= sample).orderBy("lang", "nth").collect()

@@ -23,10 +23,10 @@ BLOCK_SHINGLES = 3_000_000
 # Candidate groups of more sets are first told apart by their rare shingles, learnt from some of the sets.
 LARGE_GROUP = 64
 PROFILE_SETS = 31
-CLASS_RATIO = 1.5
+CLASS_RATIO = 1.2
 # Rows of a few numbers that every executor may hold to pick out texts, about 100 MB; with more, the texts are shuffled.
 PICKED = 2_000_000
-# Shingles that a part should have to be listed.
+# Shingles that a part should have to be listed, if enough parts have them.
 TELLING = 3
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -106,8 +106,11 @@ class Scheme:
         lists of single shingles, of which common ones would be endless: the
         range of hashes is cut into more parts than linked sets have
         differences, so that one part at least is equal, and the list of a part
-        holds the sets that have all of it alike. Parts of under three shingles
-        tell little; a set leaves them out if enough others remain.
+        holds the sets that have all of it alike. Parts of few shingles tell
+        little, and empty ones nothing; a set leaves out parts of under three,
+        two or one shingles, the most that it can while enough others remain.
+        Of two linked sets the one that leaves out more still lists a part that
+        is equal in both, and so the other lists it too.
         """
         n = len(hashes)
         light, heavy = [], [np.zeros(0, np.uint64)]
@@ -127,9 +130,7 @@ class Scheme:
                 places = part[starts].astype(np.int64)
                 sums, counts = np.zeros(parts, np.uint64), np.zeros(parts, np.int64)
                 sums[places], counts[places] = np.add.reduceat(spread, starts), np.diff(np.append(starts, n))
-                listed = np.flatnonzero(counts >= TELLING)
-                if len(listed) < need:
-                    listed = np.arange(parts)
+                listed = next(f for t in range(TELLING, -1, -1) if len(f := np.flatnonzero(counts >= t)) >= need)
                 heavy.append(mix(sums[listed] ^ mix(listed.astype(np.uint64) + np.uint64(number << 40))))
         return light, np.concatenate(heavy)
 
@@ -250,7 +251,7 @@ def dealt(members: DataFrame) -> DataFrame:
     return cut.select("id", "joined", task.alias("task"), side.alias("side"))
 
 
-def link_similar(docs: DataFrame, width: int = 5, top: int = 90, bottom: int = 100, id_col: str = "doc_id",
+def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 100, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """For each row of ``docs``: its id, ``n_shingles``, and ``component_id``, the smallest id reachable over links.
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stationflow.llm import (
     chat_parts, compact_windows, content_sort, forced_cuts, line_labels, secret_scan, set_join, systematic_mix, token_blocks, word_languages,
 )
@@ -127,7 +128,8 @@ def test_blocks_round_trip(ids):
     assert token_blocks.unpack(packed, len(ids) // 3, len(ids) // 2).tolist() == ids[len(ids) // 3:len(ids) // 2]
 
 
-def test_similar_documents_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("top", [90, 80])
+def test_similar_documents_match_brute_force(spark, monkeypatch, top):
     monkeypatch.setattr(set_join, "LARGE_GROUP", 5)
     monkeypatch.setattr(set_join, "BLOCK_SETS", 8)
     rng, made = random.Random(5), []
@@ -147,13 +149,27 @@ def test_similar_documents_match_brute_force(spark, monkeypatch):
     find = lambda i: i if root[i] == i else find(root[i])
     for i in sets:
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= top * len(sets[i] | sets[j]):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
-    found = set_join.link_similar(spark.createDataFrame(made, "doc_id long, text string"), width=3, top=90).collect()
+    found = set_join.link_similar(spark.createDataFrame(made, "doc_id long, text string"), width=3, top=top).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    base = prose(21, 120).split()
+    changed = lambda *places: " ".join("changed" if i in places else w for i, w in enumerate(base))
+    texts = [changed(), changed(40, 80), changed(20, 40, 60, 80, 100)]  # 106 and 91 of 116 shingles are those of the first
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.near_dedup(spark, made, "").collect()} == {0, 2}
+
+
+def test_unrelated_sets_share_no_keys():
+    scheme = set_join.Scheme(80, 100)
+    keys = [set(scheme.keys(set_join.shingles(prose(i, 300), 5))[1].tolist()) for i in range(30)]
+    assert sum(len(a & b) for i, a in enumerate(keys) for b in keys[:i]) == 0
+
+
 def test_chats_read_back_and_record_attachments(spark):
     tricky = r"\0 ### a: </turn>" + "\n <part:image-0>"
     part = lambda kind, **more: {"type": kind} | more

@@ -228,6 +228,23 @@ def test_shared_passages(spark, docs):
     assert {(r["doc_id"], r["other_id"]) for r in compact_windows.shared_passages(docs).collect()} >= {(1, 0), (2, 0)}
 
 
+def test_passages_with_a_word_put_in_or_left_out(spark):
+    made = []
+    for i in range(40):
+        words = prose(900 + i, 60 + i % 2 * 20).split()
+        edited = words[:30] + ["inserted"] * (i % 4 < 2) + words[30 + (i % 4 > 1):]
+        made += [(2 * i + k, f"{prose(i + 2000 * k, 70)} {' '.join(w)} {prose(i + 3000 * k + 99, 70)}") for k, w in enumerate((words, edited), 1)]
+    found = compact_windows.shared_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {(2 * i + 2, 2 * i + 1) for i in range(40)}
+
+
+def test_repeated_lines_are_passages(spark):
+    line = prose(77, 12)
+    made = [(i, f"{prose(40 + i, 60)} {' '.join([line] * 6)} {prose(60 + i, 60)}") for i in range(3)] + [(3, f"{prose(90, 60)} {line} {prose(91, 60)}")]
+    found = compact_windows.shared_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {(1, 0), (2, 0)}
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     model = line_labels.fit_documents([], [])

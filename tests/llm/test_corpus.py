@@ -238,6 +238,16 @@ def test_passages_with_a_word_put_in_or_left_out(spark):
     assert {(r["doc_id"], r["other_id"]) for r in found} == {(2 * i + 2, 2 * i + 1) for i in range(40)}
 
 
+def test_passages_of_lines_that_older_documents_have_alone(spark):
+    made, want = [], set()
+    for i in range(30):
+        one, two = prose(5000 + i, 30), prose(6000 + i, 30)
+        made += [(4 * i + k, f"{prose(7000 + 4 * i + k, 60)} {t} {prose(8000 + 4 * i + k, 60)}") for k, t in enumerate((one, two, f"{one} {two}", f"{one} {two}"))]
+        want.add((4 * i + 3, 4 * i + 2))
+    found = compact_windows.shared_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == want
+
+
 def test_repeated_lines_are_passages(spark):
     line = prose(77, 12)
     made = [(i, f"{prose(40 + i, 60)} {' '.join([line] * 6)} {prose(60 + i, 60)}") for i in range(3)] + [(3, f"{prose(90, 60)} {line} {prose(91, 60)}")]

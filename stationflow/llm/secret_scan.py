@@ -18,6 +18,9 @@ KINDS = ("assign", "access", "hex", "learned")
 KEYWORDS = (b"passw", b"secret", b"token", b"api")
 # Runs that the network judges: long, of characters that keys are made of.
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Runs that are surely no keys: words, at most with a short number, and numbers, alone or joined as in paths, names and dates.
+PLAIN = r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+)"
+HARMLESS = re.compile(rf"[/_=+-]*{PLAIN}(?:[/_=+-]+{PLAIN})*[/_=+-]*|[/_=+-]+")
 IS_HEX = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 IS_RUN = bytes(120 if RUN.fullmatch(chr(c) * 16) else 32 for c in range(256))
 
@@ -55,6 +58,23 @@ def window(text: str, start: int, end: int) -> bytes:
     return shown.encode("ascii", "replace").replace(b"?", b"\1")
 
 
+def known_keys(text: str, base: list[Span]) -> list[bytes]:
+    """Windows of the keys that patterns found, long ones without the keyword or prefix that gave them away.
+
+    So shown, they are like the runs that the network is to judge.
+    """
+    found = []
+    for start, kind, end in base:
+        value = ASSIGN.match(text, start).start(2) if kind == 0 else start
+        bare = value + 4 if kind == 1 else value
+        if bare > start and RUN.fullmatch(text, bare, end) and not HARMLESS.fullmatch(text, bare, end):
+            before = text[max(0, start - BEFORE):start]
+            found.append(window(before + text[bare:end], len(before), len(before) + end - bare))
+        else:
+            found.append(window(text, value, end))
+    return found
+
+
 @dataclass
 class Network:
     """Embedded characters, one convolution, the strongest response of each filter before and inside the candidate, one logit."""
@@ -142,8 +162,8 @@ def fit(windows: list[bytes], truth: list[int], min_recall: float = 0.95, steps:
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 1500) -> Network | None:
     """The network, fitted on at most ``sample`` findings of either label, chosen by hash over all documents.
 
-    Keys that the patterns find are the true ones. False ones are long words
-    and numbers that they leave alone.
+    Keys that the patterns find are the true ones, less what marks them. False ones are long words, paths and numbers. Other runs that no
+    pattern marks may be keys or not, so they teach nothing.
     """
     def build():
         def compute(texts):
@@ -151,10 +171,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
             for text in texts:
                 raw = text.encode()
                 base = base_spans(text, raw)
-                values = [(text.rfind(m, s, e), e) if (m := re.split("[\"' :=]", text[s:e])[-1]) else (s, e) for s, _, e in base]
                 runs = [m.span() for m in RUN.finditer(text)] if b"x" * 16 in raw.translate(IS_RUN) else []
-                runs = [(a, b) for a, b in runs if not any(s < b and a < e for s, _, e in base)]
-                out["yes"].append([window(text, a, b).decode("ascii") for a, b in values[:4]])
+                runs = [(a, b) for a, b in runs if HARMLESS.fullmatch(text, a, b) and not any(s < b and a < e for s, _, e in base)]
+                out["yes"].append([w.decode("ascii") for w in known_keys(text, base[:4])])
                 out["no"].append([window(text, a, b).decode("ascii") for a, b in runs[:2]])
             return out
         return compute

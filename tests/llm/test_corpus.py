@@ -196,6 +196,19 @@ def test_secret_patterns_and_network(docs):
     assert secret_scan.scan(docs, None).count() == len(rows())
 
 
+def test_network_finds_keys_that_no_pattern_marks(spark):
+    rng = random.Random(4)  # all keys are made up for the test
+    key = lambda: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789", k=32))
+    plain = lambda i: ["/".join(rng.choices(WORDS, k=5)), "".join(rng.choices(WORDS, k=5)), f"2024-01-{10 + i % 20}_" + "_".join(rng.choices(WORDS, k=3))][i % 3]
+    made = [(i, f"{prose(i, 8)} {f'api_key={key()}' if i % 3 == 0 else key()} {prose(i + 900, 8)} {plain(i)} {prose(i + 1900, 5)}") for i in range(900)]
+    frame = lambda part: spark.createDataFrame(part, "doc_id long, text string")
+    held_out = [(i, t) for i, t in made[600:] if i % 3]
+    found = secret_scan.scan(frame(held_out), secret_scan.train(frame(made[:600]))).collect()
+    runs = {i: [m.span() for m in secret_scan.RUN.finditer(t)] for i, t in held_out}
+    hit = [[f"learned:{a}:{b}" in r["spans"] for a, b in runs[r["doc_id"]]] for r in found]
+    assert not any(r["base"] for r in found) and np.mean([h[0] for h in hit]) > 0.9 and np.mean([h[1] for h in hit]) < 0.1
+
+
 def test_languages_of_words(docs):
     parts = {"aa": ["lat", "mor", "tin"], "bb": ["schu", "zwo", "pfe"]}
     write = lambda lang, seed: " ".join("".join(random.Random(seed * 99 + k).choices(parts[lang], k=3)) for k in range(60))

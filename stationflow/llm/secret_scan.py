@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.frames import map_texts
 
+log = logging.getLogger(__name__)
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
@@ -86,6 +89,7 @@ class Network:
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 0.5
+    precision: float | None = None
 
     def responses(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shown = self.embedding[codes]
@@ -103,9 +107,12 @@ class Network:
         top, _ = self.pooled(self.responses(codes)[1])
         return top.reshape(len(codes), -1) @ self.output[:-1] + self.output[-1]
 
+    def calibrated(self, logits: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.scale * logits + self.shift)))
+
     def probability(self, windows: list[bytes]) -> np.ndarray:
         codes = np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), -1) & 127
-        return 1 / (1 + np.exp(-(self.scale * self.logits(codes) + self.shift)))
+        return self.calibrated(self.logits(codes))
 
 
 def fit(windows: list[bytes], truth: list[int], min_recall: float = 0.95, steps: int = 200, seed: int = 7) -> Network | None:
@@ -113,7 +120,8 @@ def fit(windows: list[bytes], truth: list[int], min_recall: float = 0.95, steps:
 
     Three quarters train it by Adam. On the rest its logits are calibrated to
     probabilities by a logistic fit, and the threshold is the highest that
-    still finds ``min_recall`` of the true ones, though never under a half.
+    still finds ``min_recall`` of the true ones; ``precision`` is the share of
+    true ones among those that it then finds.
     """
     y = np.array(truth, np.float64)
     if len(y) < 8 or y.min() == y.max():
@@ -154,8 +162,10 @@ def fit(windows: list[bytes], truth: list[int], min_recall: float = 0.95, steps:
         net.scale -= 0.1 * float((off * logits).mean())
         net.shift -= 0.1 * float(off.mean())
     if seen.any():
-        scores = np.sort(1 / (1 + np.exp(-(net.scale * logits[seen > 0] + net.shift))))
-        net.threshold = max(0.5, float(scores[int((1 - min_recall) * len(scores))]))
+        scores = net.calibrated(logits)
+        true = np.sort(scores[seen > 0])
+        net.threshold = float(true[int((1 - min_recall) * len(true))])
+        net.precision = float(seen[scores >= net.threshold].mean())
     return net
 
 
@@ -182,7 +192,10 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     found = rows.select(F.explode(F.map_from_arrays(F.array(F.lit(1), F.lit(0)), F.array("yes", "no"))).alias("truth", "windows"))
     found = found.select("truth", F.explode("windows").alias("shown")).withColumn("at", F.xxhash64("shown"))
     chosen = [r for t in (0, 1) for r in found.filter(F.col("truth") == t).orderBy("at", "shown").limit(sample).collect()]
-    return fit([r["shown"].encode("ascii") for r in chosen], [r["truth"] for r in chosen])
+    network = fit([r["shown"].encode("ascii") for r in chosen], [r["truth"] for r in chosen])
+    if network:
+        log.info("secrets: threshold %.3f, precision %s", network.threshold, network.precision)
+    return network
 
 
 def scan(docs: DataFrame, network: Network | None, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

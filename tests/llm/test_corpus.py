@@ -196,6 +196,16 @@ def test_secret_patterns_and_network(docs):
     assert secret_scan.scan(docs, None).count() == len(rows())
 
 
+def test_threshold_keeps_the_recall_asked_for():
+    rng = random.Random(8)  # keys and harmless runs made up alike, so that only a low threshold finds most keys
+    shown = [secret_scan.window(t := "".join(rng.choices("abcdef0123456789", k=30)), 0, len(t)) for _ in range(800)]
+    truth = [int(i % 4 == 0) for i in range(800)]
+    net = secret_scan.fit(shown, truth)
+    assert net.threshold < 0.5 and 0 < net.precision < 0.5
+    held = np.random.default_rng(7).permutation(800)[::4]  # what fit sets aside for the threshold
+    assert (net.probability(shown)[held][np.array(truth)[held] > 0] >= net.threshold - 1e-9).mean() >= 0.95
+
+
 def test_network_finds_keys_that_no_pattern_marks(spark):
     rng = random.Random(4)  # all keys are made up for the test
     key = lambda: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789", k=32))

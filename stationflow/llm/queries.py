@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm import (
-    compact_windows, content_sort, forced_cuts, line_labels, secret_scan, set_join, systematic_mix, token_blocks, word_languages,
+    compact_windows, content_sort, forced_cuts, importance_resampling, line_labels, part_codes, secret_scan, set_join, systematic_mix,
+    token_blocks, window_packing, word_languages,
 )
 from stationflow.session import new_run_dir
 from stationflow.sources.tables import read_table
@@ -83,3 +85,28 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of over fifty words that a document shares, exactly or nearly, with one of a smaller id."""
     return compact_windows.shared_passages(documents(spark, tables_dir, "text"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids in sequences of at most 1024; one row for each piece of a document.
+
+    Sequences whose length is a power of two need no padding.
+    """
+    docs = documents(spark, tables_dir, "text")
+    packed = window_packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), size=1024, free=[2 ** n for n in range(10)], keep=["doc_id"])
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's resemblance to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    found = importance_resampling.resample(documents(spark, tables_dir, "text"), read_table(spark, tables_dir, "benchmark"), percent=10,
+                                           least_words=20, seed="2024", keep=["doc_id"])
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding in four bytes, with its error and that of its label, and the digest of the codebooks."""
+    coded, codebooks = part_codes.compress(read_table(spark, tables_dir, "embeddings"), parts=4, entries=256, rounds=4, keep=["vec_id", "label"])
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = part_codes.with_group_error(coded, "label", "label_error")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

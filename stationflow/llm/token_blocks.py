@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from stationflow.llm.piece_encoder import piece_encoder
 
 BLOCK = 256
 PERCENTILE = 98
 SEGMENT_TOKENS = 1 << 20
-# Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -81,60 +79,6 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
     return (table + low[a:b, None]).ravel()[first - a * BLOCK:last - a * BLOCK]
 
 
-class TextEncoder:
-    """Encodes with a byte-level BPE tokenizer of the ``tokenizers`` library, each distinct word once.
-
-    Such a tokenizer starts a new word at a single space or line feed between
-    other characters, so a text falls apart there without a change of its ids.
-    Words not met before are encoded in one call, laid end to end, and told
-    apart by the tokens that begin with the space or line feed. A text where
-    white space meets white space is encoded whole.
-    """
-
-    def __init__(self, path: str):
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        tokens = (self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size()))
-        self.begins = np.array([t[:1] in ("Ġ", "Ċ") for t in tokens])
-        self.known: dict[str, bytes | None] = {}
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        plain = [w for w in words if len(w) > 1 and not w[1].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(words))
-        ids = np.array(self.library.encode("".join(plain), add_special_tokens=False).ids, "<u4")
-        cuts = np.flatnonzero(self.begins[ids])
-        if len(cuts) == len(plain):
-            data, cuts = ids.tobytes(), [*(cuts * 4).tolist(), len(ids) * 4]
-            self.known.update(zip(plain, map(data.__getitem__, map(slice, cuts[:-1], cuts[1:]))))
-        else:
-            self.known.update((w, self.whole(w)) for w in plain)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [("\n" + t).replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:] if t and "\0" not in t else [] for t in texts]
-        new = [w for w in set().union(*split) if w not in self.known]
-        if new:
-            self.learn(new)
-        out = []
-        for text, words in zip(texts, split):
-            try:
-                out.append(b"".join(map(self.known.__getitem__, words))[4:] if words else self.whole(text))
-            except TypeError:  # a word that does not stand alone
-                out.append(self.whole(text))
-        return out
-
-
-@lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
-
-
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the token ids of every whole text to ``path``, in ascending order of id, each followed by ``end_id``.
 
@@ -150,7 +94,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, id
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = text_encoder(tokenizer)
+        encoder = piece_encoder(tokenizer)
         ids, texts, size, segment = [], [], 0, 0
 
         def batch() -> pa.RecordBatch:
@@ -161,12 +105,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, id
                                               names=["segment", "doc_ids", "lengths", "n_tokens", "packed"])
 
         for rows_in in batches:
-            for at in range(0, rows_in.num_rows, 512):
-                part = rows_in.slice(at, 512)
-                for doc, found in zip(part.column(0).to_pylist(), own.encode(part.column(1).to_pylist())):
-                    ids.append(doc)
-                    texts.append(found + end)
-                    size += len(found) // 4 + 1
+            docs = iter(rows_in.column(0).to_pylist())
+            for found, counts in encoder.encode(rows_in.column(1)):
+                for last, n in zip(np.cumsum(counts).tolist(), counts.tolist()):
+                    ids.append(next(docs))
+                    texts.append(found[last - n:last].tobytes() + end)
+                    size += n + 1
                     if size >= SEGMENT_TOKENS:
                         yield batch()
                         ids, texts, size, segment = [], [], 0, segment + 1

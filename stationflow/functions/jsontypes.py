@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 def parse(text: Column) -> Column:
     """JSON text to VARIANT; null when the text is null or not one valid JSON value.
 
-    Spark's parser stops after the first value of a text. The text is parsed as
-    the members of a list, which must have exactly one, so what follows a
-    value makes the text invalid.
+    Spark's parser stops after the first value of a text. The text is therefore
+    parsed as the first of two members of a list, the second being a checksum of the
+    text. Whatever follows the value, be it the list's own end, either breaks
+    the list or takes the second place.
     """
-    members = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(members) == 1, F.get(members, 0))
+    check = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]"))
+    members = F.try_variant_get(F.try_parse_json(listed), "$", "array<variant>")
+    closed = F.try_variant_get(F.get(members, 1), "$", "bigint") == check
+    return F.when((F.size(members) == 2) & closed, F.get(members, 0))
 
 
 def type_name(v: Column) -> Column:

@@ -12,9 +12,10 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date and time with an optional fraction and an optional offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+# ISO-8601 date and time; seconds, their fraction and the offset are optional.
+OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?" + OFFSET + r"?\z"
+HAS_OFFSET = OFFSET + r"\z"
 
 # Written form of an instant: six fraction digits, no offset (UTC).
 ISO_MICROS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -29,7 +30,9 @@ def _col(c) -> Column:
 def parse_instant(text) -> Column:
     """ISO-8601 text to TIMESTAMP; no offset means UTC; anything else is null."""
     t = _col(text)
-    zoned = F.when(t.rlike(HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
+    # Spark wants seconds before an offset.
+    full = F.when(F.substring(t, 17, 1) == ":", t).otherwise(F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substr(t, F.lit(17))))
+    zoned = F.when(t.rlike(HAS_OFFSET), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(t.rlike(ISO_INSTANT), F.try_to_timestamp(zoned))
 
 

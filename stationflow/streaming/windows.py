@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.functions.rounding import mean_from_parts, mean_parts, sum_of_parts
+from stationflow.functions.rounding import mean_from_parts, mean_parts, part_fields, sum_of_parts
 from stationflow.operators.observations import typed
 from stationflow.session import ensure_utc
 from stationflow.streaming.sinks import read_or_empty, run_available, write_batch
@@ -21,7 +21,7 @@ from stationflow.streaming.sinks import read_or_empty, run_available, write_batc
 MEANS = ("temperature", "humidity", "wind_speed")
 PANE_SCHEMA = T.StructType(
     [T.StructField("city", T.StringType()), T.StructField("window_start", T.TimestampType()), T.StructField("record_count", T.LongType())]
-    + [T.StructField(f"{m}_{part}", T.LongType()) for m in MEANS for part in ("high", "low", "n")]
+    + [field for m in MEANS for field in part_fields(m)]
     + [T.StructField("min_temperature", T.DoubleType()), T.StructField("max_temperature", T.DoubleType())])
 
 
@@ -58,22 +58,27 @@ def read_panes(spark: SparkSession, out_root: str) -> DataFrame:
     return read_or_empty(spark, out_root, PANE_SCHEMA)
 
 
-def from_panes(pane_rows: DataFrame, hours: int = 1) -> DataFrame:
-    """Windows of ``hours`` panes starting at every pane, added up from stored panes.
-
-    A pane belongs to the windows that start at it and at the ``hours - 1``
-    panes before it; the pane table, with far fewer rows than there are
-    readings, is expanded that many times.
-    """
-    back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
-    shifted = pane_rows.select("*", back.alias("_back")).withColumn(
-        "window_start", F.col("window_start") - F.make_dt_interval(hours=F.col("_back")))
-    windows = shifted.groupBy("city", "window_start").agg(
+def _added_up(pane_rows: DataFrame) -> DataFrame:
+    return pane_rows.groupBy("city", "window_start").agg(
         F.sum("record_count").alias("record_count"),
         *[part for m in MEANS for part in sum_of_parts(m)],
         F.min("min_temperature").alias("min_temperature"),
         F.max("max_temperature").alias("max_temperature"),
     )
+
+
+def from_panes(pane_rows: DataFrame, hours: int = 1) -> DataFrame:
+    """Windows of ``hours`` panes starting at every pane, added up from stored panes.
+
+    A pane belongs to the windows that start at it and at the ``hours - 1``
+    panes before it. What the micro-batches wrote for one city's hour is added
+    up first, so only one row for each is expanded that many times.
+    """
+    windows = _added_up(pane_rows)
+    if hours > 1:
+        back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
+        windows = _added_up(windows.select("*", back.alias("_back")).withColumn(
+            "window_start", F.col("window_start") - F.make_dt_interval(hours=F.col("_back"))))
     return windows.select(
         "city", "window_start", (F.col("window_start") + F.make_dt_interval(hours=F.lit(hours))).alias("window_end"),
         F.col("record_count").cast("bigint").alias("record_count"),

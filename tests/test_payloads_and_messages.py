@@ -157,6 +157,13 @@ MESSAGES = [
     (m()[:30], "not_json"),
     (b'{"timestamp": "2025-03-31T12:00:00", "city": "\xe9\xff"}', "invalid_utf8"),
     (m(city="Café Л"), None),
+    (m() + "] junk", "not_json"),
+    (m() + ", 5", "not_json"),
+    (m() + "],[" + m(), "not_json"),
+    (m() + " \n", None),
+    (m(temperature=1e300), None),
+    (m(timestamp="2025-03-31T12:00+0000"), None),
+    (m(timestamp="2025-03-31T12:00:00Z\n"), "bad_timestamp"),
 ]
 
 

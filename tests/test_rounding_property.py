@@ -8,7 +8,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.functions.rounding import rounded_mean
+from stationflow.functions.rounding import mean_from_parts, mean_parts, rounded_mean, sum_of_parts
+from stationflow.plans import refresh
+from stationflow.session import new_run_dir
+from tests.builders import at, raw
 
 
 def expected(values, places):
@@ -44,3 +47,27 @@ def test_large_values_and_many_rows(spark):
     n = 200_000
     total = sum(Decimal(str(i % 7 * 1000.125 - 3000.0)) for i in range(n))
     assert got == float((total / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_numbers_beyond_any_reading_give_defined_means(spark):
+    """A single huge number must not end the job, alone, with readings, or against its opposite."""
+    rows = [("one", 1e300), ("mixed", 1e300), ("mixed", 1.0), ("opposite", 1e300), ("opposite", -1e300), ("opposite", 3.0),
+            ("infinite", float("inf")), ("near", 8.9e12), ("near", 8.9e12), ("plain", 1.005), ("plain", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(rounded_mean("x").alias("m")).collect()}
+    assert got == {"one": 1e300, "mixed": 5e299, "opposite": 1.0, "infinite": float("inf"), "near": 8.9e12, "plain": 1.01}
+    parts = df.groupBy("g", "x").agg(*mean_parts("x", "x")).groupBy("g").agg(*sum_of_parts("x"))
+    assert {r["g"]: r["m"] for r in parts.select("g", mean_from_parts("x").alias("m")).collect()} == got
+    whole = spark.createDataFrame([(2 ** 63 - 1,), (-(2 ** 63),)], "x long").agg(rounded_mean("x").alias("m")).first()
+    assert whole["m"] is not None
+
+
+def test_a_huge_message_does_not_stop_the_refresh(spark):
+    run = new_run_dir(spark, "test-huge")
+    rows = [at(f"2025-03-31T{h:02d}:00:00", temperature=t) for h, t in enumerate([10.0, 1e300, -1e300, None])]
+    outcome = refresh.run_refresh(spark, raw(spark, rows), run, "2025-04-01T00:00:00")
+    stored = refresh.read_results(spark, run)
+    city = stored["city_statistics"].first()
+    assert outcome.wrote and (city["record_count"], city["max_temperature"], city["min_temperature"]) == (4, 1e300, -1e300)
+    assert city["avg_temperature"] is not None and city["avg_humidity"] == 50.0
+    assert stored["hourly_trends"].count() == 4 and stored["anomalies"].count() == 0

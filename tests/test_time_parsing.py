@@ -39,8 +39,8 @@ def test_random_instants_parse_to_the_same_moment(spark):
 
 def test_malformed_text_is_null(spark):
     bad = ["2025-02-03 14:00:07", "2025-2-3T14:00:07", "2025-02-03", "14:00:07", "2025-02-30T10:00:00",
-           "2025-02-03T25:00:00", "2025-02-03T14:00:07+0100", "", " 2025-02-03T14:00:07", "2025-02-03T14:00:07.",
-           "ping", None]
+           "2025-02-03T25:00:00", "2025-02-03T14:00:07+010", "", " 2025-02-03T14:00:07", "2025-02-03T14:00:07.",
+           "2025-02-03T14:00:07Z\n", "2025-02-03T14", "2025-02-03T14:00:07+01:", "ping", None]
     df = spark.createDataFrame([(b,) for b in bad], "t string")
     assert [r["p"] for r in df.select(tf.parse_instant("t").alias("p")).collect()] == [None] * len(bad)
 
@@ -49,3 +49,11 @@ def test_written_form_has_six_fraction_digits(spark):
     df = spark.createDataFrame([("2025-02-03T14:00:07",), ("2025-02-03T14:00:07.5+01:00",)], "t string")
     got = [r["s"] for r in df.select(tf.iso_text(tf.parse_instant("t")).alias("s")).collect()]
     assert got == ["2025-02-03T14:00:07.000000", "2025-02-03T13:00:07.500000"]
+
+
+def test_short_forms_of_time_and_offset(spark):
+    forms = ["2025-02-03T14:00:07+0130", "2025-02-03T14:00Z", "2025-02-03T14:00", "2025-02-03T14:00-05", "2025-02-03T14:00:07.25-0500"]
+    df = spark.createDataFrame([(f,) for f in forms], "t string")
+    got = [r["s"] for r in df.select(tf.iso_text(tf.parse_instant("t")).alias("s")).collect()]
+    assert got == ["2025-02-03T12:30:07.000000", "2025-02-03T14:00:00.000000", "2025-02-03T14:00:00.000000",
+                   "2025-02-03T19:00:00.000000", "2025-02-03T19:00:07.250000"]

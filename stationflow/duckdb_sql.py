@@ -381,3 +381,32 @@ b AS (SELECT city, avg(temperature) AS mean_temp, stddev_samp(temperature) AS st
 SELECT r.city, count(*) AS record_count, {_mean('temperature')} AS avg_temperature, count(DISTINCT hour(ts)) AS trend_hours,
   count(*) FILTER (abs(temperature - mean_temp) > 2 * std_temp) AS anomaly_count, {AS_OF} AS computation_time
 FROM r LEFT JOIN b ON r.city = b.city GROUP BY r.city"""
+CURRENT_CONDITIONS_SQL = f"""
+SELECT city, latitude, longitude, timestamp, temperature, feels_like, humidity, pressure, wind_speed, weather_main, weather_description
+FROM ({DECODE_MESSAGES_SQL}) WHERE city IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city, latitude, longitude ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1"""
+REBUILD_DAYS_SQL = f"""
+WITH kept AS (SELECT DISTINCT ON (payload_id) * FROM ({_KEPT}) WHERE CAST(timestamp AS DATE) BETWEEN DATE '2025-02-10' AND DATE '2025-02-12'),
+new AS (SELECT CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month, CAST(day(timestamp) AS INTEGER) AS day, temperature FROM kept),
+rebuilt AS (SELECT * FROM new UNION ALL SELECT year, month, day, temperature FROM observations
+  WHERE (year, month, day) NOT IN (SELECT DISTINCT (year, month, day) FROM new))
+SELECT year, month, day, count(*) AS row_count, {_mean('temperature')} AS avg_temperature FROM rebuilt GROUP BY year, month, day"""
+INGEST_PROGRESS_SQL = f"""
+SELECT partition, CAST(broker_time AS DATE) AS date, count(*) AS input_rows, count(*) FILTER (reason IS NULL) AS landed_rows,
+  count(*) FILTER (reason IS NOT NULL) AS rejected_rows, max("offset") AS last_offset
+FROM {_CHECKED} GROUP BY partition, date"""
+DEDUPLICATED_LANDING_SQL = CONTINUOUS_LANDING_SQL.replace("SELECT event_time", "SELECT DISTINCT event_time", 1)
+READING_BEFORE_FETCH_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (payload_id) payload_id, station_id, timezone('UTC', fetched_at) AS fetched_at, status
+  FROM payloads WHERE station_id IN (SELECT station_id FROM stations)),
+r AS (SELECT s.station_id, ts, temperature, humidity FROM {_TYPED} o JOIN stations s ON o.city = s.name AND o.latitude = s.lat AND o.longitude = s.lon
+  WHERE ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY s.station_id, ts ORDER BY temperature DESC NULLS LAST, humidity DESC NULLS LAST) = 1)
+SELECT f.*, r.ts AS reading_at, r.temperature, r.humidity, (epoch_us(f.fetched_at) - epoch_us(r.ts)) / 1000000.0 AS age_seconds
+FROM f ASOF LEFT JOIN r ON f.station_id = r.station_id AND f.fetched_at > r.ts"""
+# What two refreshes leave: the last one covers all landed messages from 31 March on.
+TOPIC_TO_DASHBOARD_SQL = f"""
+WITH r AS (SELECT *, strftime(timestamp, '%H') AS hour FROM ({CONTINUOUS_LANDING_SQL}) WHERE timestamp >= {CUTOFF}),
+b AS (SELECT city, avg(temperature) AS mean_temp, stddev_samp(temperature) AS std_temp FROM r GROUP BY city)
+SELECT r.city, hour, count(*) AS record_count, {_mean('temperature')} AS avg_temperature, {_mean('humidity')} AS avg_humidity,
+  {_mean('wind_speed')} AS avg_wind_speed, count(*) FILTER (abs(temperature - mean_temp) > 2 * std_temp) AS anomaly_count
+FROM r LEFT JOIN b ON r.city = b.city GROUP BY r.city, hour"""

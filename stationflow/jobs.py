@@ -9,7 +9,7 @@ setting ``stationflow.asOf`` or, failing that, ``DEFAULT_AS_OF``.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from stationflow import schemas
 from stationflow.functions import timefmt as tf
 from stationflow.operators import anomalies as an
 from stationflow.operators import clusters as cl
-from stationflow.operators import climate, episodes, gaps
+from stationflow.operators import asof, climate, episodes, gaps
+from stationflow.operators import forecast as fc
 from stationflow.operators import messages as msg
 from stationflow.operators import observations as ob
 from stationflow.operators import payloads as pl
@@ -35,6 +36,7 @@ from stationflow.sources.files import OwnedFolder
 from stationflow.sources.results import read_result, save_result
 from stationflow.sources.topic import Topic, publish, read_topic
 from stationflow.streaming import alerts as al
+from stationflow.streaming import current as cu
 from stationflow.streaming import landing as ld
 from stationflow.streaming import normalise as sn
 from stationflow.streaming import windows as wn
@@ -42,9 +44,6 @@ from stationflow.streaming import windows as wn
 # The close of the captured feed: its readings run up to 2025-04-01 00:00 UTC.
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=timezone.utc)
 AS_OF_SETTING = "stationflow.asOf"
-# Days a row may be filed before its own date; when set, the refresh reads only
-# day partitions from (cutoff date - this many days) on.
-PARTITION_SLACK_SETTING = "stationflow.partitionSlackDays"
 
 
 def resolve_as_of(spark: SparkSession, as_of: datetime | str | None = None) -> datetime:
@@ -62,14 +61,8 @@ def _typed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ob.typed(tables.observations(spark, tables_dir))
 
 
-def _partition_slack(spark: SparkSession) -> int | None:
-    value = spark.conf.get(PARTITION_SLACK_SETTING, None)
-    return int(value) if value else None
-
-
 def _refresh_rows(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    return refresh.refresh_inputs(tables.observations(spark, tables_dir), as_of,
-                                  partition_slack_days=_partition_slack(spark))
+    return refresh.refresh_inputs(tables.observations(spark, tables_dir), as_of)
 
 
 # ---------------------------------------------------------------- analytics over the whole table
@@ -224,42 +217,45 @@ def lookback_24h_pruned(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return ob.lookback(tables.observations(spark, tables_dir), resolve_as_of(spark, as_of), prune_partitions=True)
 
 
-def _run_refresh(spark: SparkSession, tables_dir: str, as_of, analyses=None) -> str:
+def _refreshed(spark: SparkSession, tables_dir: str, as_of) -> dict[str, DataFrame]:
+    """The result tables of a refresh, read back; empty ones if there was nothing to read."""
     out = new_run_dir(spark, "refresh")
-    refresh.run_refresh(spark, tables.observations(spark, tables_dir), out, resolve_as_of(spark, as_of),
-                        analyses=analyses, partition_slack_days=_partition_slack(spark))
-    return out
+    refresh.run_refresh(spark, tables.observations(spark, tables_dir), out, resolve_as_of(spark, as_of))
+    return refresh.read_results(spark, out, required=False)
 
 
-def analytics_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def analytics_refresh(spark: SparkSession, tables_dir: str, as_of=None,
+                      partition_slack_days: int | None = None) -> DataFrame:
     """Refresh the three result tables from the last 24 hours; return the statistics as read back.
 
     Without readings in that time nothing is written, a warning says so, and no rows return.
+    ``partition_slack_days`` leaves out day partitions more than so many days older than the lookback;
+    by default all are read, as a late row can be filed under any day.
     """
     _start(spark)
-    out = _run_refresh(spark, tables_dir, as_of)
-    return read_result(spark, f"{out}/city_statistics", schemas.CITY_STATISTICS, required=False)
+    out = new_run_dir(spark, "refresh")
+    refresh.run_refresh(spark, tables.observations(spark, tables_dir), out, resolve_as_of(spark, as_of),
+                        partition_slack_days=partition_slack_days)
+    return refresh.read_results(spark, out, required=False)["city_statistics"]
 
 
 def refresh_anomalies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The anomalies table a refresh writes (k = 2, last 24 hours), read back newest first."""
     _start(spark)
-    out = _run_refresh(spark, tables_dir, as_of)
-    return an.newest_first(refresh.read_results(spark, out)["anomalies"])
+    return an.newest_first(_refreshed(spark, tables_dir, as_of)["anomalies"])
 
 
 def refresh_hourly_trends(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The hourly trends table a refresh writes, read back in city and hour order."""
     _start(spark)
-    out = _run_refresh(spark, tables_dir, as_of)
-    return refresh.read_results(spark, out)["hourly_trends"].orderBy(F.col("city").asc_nulls_last(), F.col("hour").asc_nulls_last())
+    trends = _refreshed(spark, tables_dir, as_of)["hourly_trends"]
+    return trends.orderBy(F.col("city").asc_nulls_last(), F.col("hour").asc_nulls_last())
 
 
 def result_round_trip(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Write the three result tables, read them back, and count the rows of each."""
     _start(spark)
-    out = _run_refresh(spark, tables_dir, as_of)
-    read = refresh.read_results(spark, out)
+    read = _refreshed(spark, tables_dir, as_of)
     counts = [read[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in refresh.RESULT_TABLES]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
@@ -275,9 +271,10 @@ def weather_conditions(spark: SparkSession, rows: DataFrame) -> DataFrame:
 def custom_analysis(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Run a user analysis over the refresh's rows, save it as the ``custom`` result table, read it back."""
     _start(spark)
-    out = _run_refresh(spark, tables_dir, as_of, analyses={"custom": weather_conditions})
-    return spark.read.schema("city string, weather_main string, record_count bigint, avg_temperature double").json(
-        f"{out}/custom")
+    outcome = refresh.run_refresh(spark, tables.observations(spark, tables_dir), new_run_dir(spark, "refresh"),
+                                  resolve_as_of(spark, as_of), analyses={"custom": weather_conditions})
+    schema = "city string, weather_main string, record_count bigint, avg_temperature double"
+    return read_result(spark, outcome.tables.get("custom", f"{outcome.output_root}/custom"), schema, required=False)
 
 
 # ---------------------------------------------------------------- dashboard datasets
@@ -353,11 +350,11 @@ def report_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 def report_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Refresh, then write every dashboard dataset; return each dataset's name and row count."""
     _start(spark)
-    out = _run_refresh(spark, tables_dir, as_of)
-    datasets = report.snapshot(refresh.read_results(spark, out), tables.observations(spark, tables_dir))
+    out = new_run_dir(spark, "report")
+    datasets = report.snapshot(_refreshed(spark, tables_dir, as_of), tables.observations(spark, tables_dir))
     counts = []
     for name, df in datasets.items():
-        path = f"{out}/report/{name}"
+        path = f"{out}/{name}"
         save_result(df, path)
         # One JSON Lines row per line: count lines, no schema inference needed.
         counts.append(spark.read.text(path).agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count")))
@@ -452,14 +449,18 @@ def late_rows_report(spark: SparkSession, tables_dir: str, min_lag: timedelta =
 
 
 def message_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed observations encoded as messages and decoded back."""
+    """Landed observations encoded as messages and decoded back; those that cannot be decoded go to a quarantine table."""
     _start(spark)
+    out = new_run_dir(spark, "message-round-trip")
     values = msg.encode(tables.spread(_typed_observations(spark, tables_dir)))
     as_messages = values.select(
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("timestamp").alias("timestamp"), F.col("value").cast("binary").alias("value"),
     )
-    return msg.decode(as_messages).select(*schemas.OBSERVATION_COLUMNS)
+    msg.with_decoded(as_messages).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    msg.rejected(checked).write.parquet(f"{out}/quarantine")
+    return msg.decoded(checked).select(*schemas.OBSERVATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- streams
@@ -611,7 +612,72 @@ def payloads_to_city_statistics(spark: SparkSession, tables_dir: str, as_of=None
     ingest.land(n.kept, raw_root)
     results = f"{out}/results"
     refresh.run_refresh(spark, raw_io.read_raw(spark, raw_root), results, resolve_as_of(spark, as_of))
-    return read_result(spark, f"{results}/city_statistics", schemas.CITY_STATISTICS)
+    return refresh.read_results(spark, results, required=False)["city_statistics"]
+
+
+def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest reading of every place, kept up to date by the topic read as a stream."""
+    _start(spark)
+    out = new_run_dir(spark, "current")
+    cu.update_available(spark, tables.stream_table(spark, tables_dir, "messages", schemas.MESSAGES),
+                        f"{out}/current", f"{out}/quarantine", f"{out}/checkpoint")
+    return cu.read_current(spark, f"{out}/current")
+
+
+def rebuild_days(spark: SparkSession, tables_dir: str, first_day: date = date(2025, 2, 10),
+                 last_day: date = date(2025, 2, 12)) -> DataFrame:
+    """Damaged days of the raw table replaced by what captured payloads say; the days of the rebuilt table."""
+    _start(spark)
+    out = new_run_dir(spark, "rebuild")
+    storage.write_as_stored(tables.observations(spark, tables_dir), f"{out}/raw")
+    storage.rebuild_days(spark, f"{out}/raw", tables.payloads(spark, tables_dir, spread_rows=False), tables.stations(spark, tables_dir),
+                         first_day, last_day, f"{out}/payloads")
+    return st.stored_days(raw_io.read_raw(spark, f"{out}/raw"))
+
+
+def trained_forecast(spark: SparkSession, tables_dir: str, split: datetime | str = "2025-03-25T00:00:00") -> DataFrame:
+    """Hourly temperatures from ``split`` on beside the forecasts of a model that learnt from readings before it."""
+    _start(spark)
+    obs = _typed_observations(spark, tables_dir)
+    model = f"{new_run_dir(spark, 'forecast')}/model"
+    fc.train(obs, split).write.parquet(model)
+    found = fc.judge(obs, spark.read.parquet(model), split)
+    fc.log_errors(found)
+    return found.select("city", "forecast_time", "actual_temperature", "predicted_temperature")
+
+
+def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages read, landed and rejected per topic partition and day, kept up to date while landing runs."""
+    _start(spark)
+    out = new_run_dir(spark, "progress")
+    ld.land_available(spark, tables.stream_table(spark, tables_dir, "messages", schemas.MESSAGES),
+                      f"{out}/raw", f"{out}/quarantine", f"{out}/checkpoint", progress_root=f"{out}/progress")
+    return ld.read_progress(spark, f"{out}/progress")
+
+
+def deduplicated_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic landed with every observation stored once, however late its copies arrive; read back."""
+    _start(spark)
+    out = new_run_dir(spark, "landing-once")
+    ld.land_available(spark, tables.stream_table(spark, tables_dir, "messages", schemas.MESSAGES),
+                      f"{out}/raw", f"{out}/quarantine", f"{out}/checkpoint", seen_root=f"{out}/seen")
+    return ld.read_landed(spark, f"{out}/raw")
+
+
+def reading_before_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fetch of a listed station, the station's latest earlier stored reading and its age."""
+    _start(spark)
+    places = bounded_broadcast(tables.stations(spark, tables_dir))
+    fetches = tables.payloads(spark, tables_dir, spread_rows=False).drop("body").dropDuplicates(["payload_id"])
+    fetches = fetches.join(places.select("station_id"), "station_id", "left_semi").select("payload_id", "station_id", "fetched_at", "status")
+    return asof.reading_before(fetches, asof.station_readings(_typed_observations(spark, tables_dir), places))
+
+
+def robust_anomalies(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
+    """Temperature outliers judged by median and median absolute deviation, which spikes can't inflate."""
+    _start(spark)
+    obs = _typed_observations(spark, tables_dir)
+    return an.robust_anomalies(obs, an.median_baseline(obs, bounded_broadcast), k)
 
 
 # ---------------------------------------------------------------- places, stations and their days

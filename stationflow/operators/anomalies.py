@@ -9,6 +9,8 @@ before any can be more than two deviations from its mean.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,3 +85,30 @@ def anomaly_feed(anomaly_rows: DataFrame, n: int = 10) -> DataFrame:
 
 def anomaly_count(anomaly_rows: DataFrame) -> DataFrame:
     return anomaly_rows.agg(F.count(F.lit(1)).alias("anomaly_count"))
+
+
+# Makes the median absolute deviation comparable to the standard deviation of normally spread values.
+MAD_SCALE = 1.4826
+# Medians are off by at most one over this of a city's readings in rank.
+MEDIAN_ACCURACY = 10_000
+
+
+def median_baseline(obs: DataFrame, fix: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per city the median temperature ``median_temp`` and the median distance from it, ``mad``.
+
+    Medians come from quantile sketches that merge, so a city with many
+    readings is summarised inside every scan task. ``fix`` stores a result
+    and returns what was stored: another run of the sketches could
+    choose a neighbouring value, and all rows must see the same one.
+    """
+    rows = obs.filter(F.col("city").isNotNull() & F.col("temperature").isNotNull()).select("city", "temperature")
+    medians = fix(rows.groupBy("city").agg(F.percentile_approx("temperature", 0.5, MEDIAN_ACCURACY).alias("median_temp")))
+    far = F.abs(F.col("temperature") - F.col("median_temp"))
+    return fix(rows.join(medians, "city").groupBy("city", "median_temp").agg(F.percentile_approx(far, 0.5, MEDIAN_ACCURACY).alias("mad")))
+
+
+def robust_anomalies(obs: DataFrame, baseline: DataFrame, k: float = 3.0) -> DataFrame:
+    """Readings more than ``k`` scaled median deviations from their city's median; spikes can't widen this measure much."""
+    far = F.abs(F.col("temperature") - F.col("median_temp")) > F.lit(k * MAD_SCALE) * F.col("mad")
+    return obs.join(baseline, "city").filter(far).select(
+        "timestamp", "city", "temperature", "median_temp", "mad", "weather_main", "weather_description")

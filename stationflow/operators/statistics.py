@@ -150,3 +150,8 @@ def daily_coverage(obs: DataFrame) -> DataFrame:
         _record_count(),
         F.countDistinct(F.hour("timestamp")).alias("hours_covered"),
     )
+
+
+def stored_days(raw: DataFrame) -> DataFrame:
+    """Rows and mean temperature of every stored day, by the day a row is filed under."""
+    return raw.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("row_count"), rounded_mean("temperature").alias("avg_temperature"))

@@ -42,19 +42,26 @@ def latest_day_rows(raw: DataFrame) -> DataFrame:
     return raw.limit(0) if newest is None else ob.on_day(raw, *newest)
 
 
-def snapshot(results: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
-    """Series, summary, anomaly feed, observation preview and headline counts."""
-    latest = ob.typed(latest_day_rows(raw), keep_parts=False)
+STORED_DATASETS = ("temperature_series", "humidity_series", "statistics_summary", "anomaly_feed", "report_counts")
+
+
+def stored_datasets(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dashboard's datasets that come from the stored result tables alone, by the names in ``STORED_DATASETS``."""
     return {
         "temperature_series": se.temperature_series(results["hourly_trends"]),
         "humidity_series": se.humidity_series(results["city_statistics"]),
         "statistics_summary": results["city_statistics"].select(*st.SUMMARY_COLUMNS),
         "anomaly_feed": an.anomaly_feed(results["anomalies"]),
-        "observation_preview": ob.preview(latest),
         "report_counts": headline_counts(results["city_statistics"], results["anomalies"]),
     }
 
 
+def snapshot(results: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
+    """The stored datasets, and a preview of the newest observations."""
+    latest = ob.typed(latest_day_rows(raw), keep_parts=False)
+    return stored_datasets(results) | {"observation_preview": ob.preview(latest)}
+
+
 def latest_day_from_folder(spark: SparkSession, raw_root: str) -> DataFrame:
     """The newest day of a folder-partitioned raw table, reading only that day's folder."""
     newest = raw_io.latest_partition(spark, raw_root)

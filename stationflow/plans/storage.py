@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from stationflow import schemas
 from stationflow.functions import timefmt as tf
 from stationflow.operators import observations as ob
+from stationflow.plans import ingest
+from stationflow.session import ensure_utc
 from stationflow.sources import raw as raw_io
 from stationflow.sources.files import OwnedFolder, list_dirs, list_files
 from stationflow.streaming.sinks import read_or_empty
@@ -95,3 +97,23 @@ def _archive(spark: SparkSession, archive_root: str) -> DataFrame:
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """The archived rows, typed; none before the first archive."""
     return ob.typed(_archive(spark, archive_root))
+
+
+def rebuild_days(spark: SparkSession, raw_root: str, payloads: DataFrame, stations: DataFrame, first_day: date, last_day: date,
+                 work_root: str) -> None:
+    """Replace the stored days from ``first_day`` to ``last_day`` by the observations of payloads fetched on them.
+
+    Spark overwrites only the day folders that have replacements; a chosen day without any
+    usable payload and all other days keep their files. Payloads stored more than once count once. Rejected ones are
+    written to ``work_root``/quarantine with their reason. A second run, also after one that was cut off,
+    leaves the same rows. Day folders must be named as this library writes them.
+    """
+    ensure_utc(spark)
+    fetched = F.col("fetched_at")
+    chosen = payloads.filter((fetched >= tf.instant_lit(datetime.combine(first_day, time())))
+                             & (fetched < tf.instant_lit(datetime.combine(last_day + timedelta(days=1), time()))))
+    found = ingest.normalise_to_table(spark, chosen.dropDuplicates(["payload_id"]), stations, work_root)
+    rows = ob.with_own_date_parts(found.kept.select(*schemas.OBSERVATION_COLUMNS))
+    clustered = raw_io.clustered_by_time(rows, spark.sparkContext.defaultParallelism)
+    (raw_io.padded_parts(clustered).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**raw_io.JSON_WRITE_OPTIONS).partitionBy("year", "month", "day").json(raw_root))

@@ -93,3 +93,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     fs.mkdirs(p.getParent())
     if not fs.rename(_fs(spark, source)[1], p):
         raise OSError(f"could not move {source} to {target}")
+
+
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small text file in one piece; it must not exist. Stores show such a file whole or not at all."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray("\n".join(lines).encode()))
+    finally:
+        out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode().split("\n")
+    finally:
+        source.close()

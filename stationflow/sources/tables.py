@@ -48,8 +48,14 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "messages").select(*schemas.MESSAGES.fieldNames()))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """A table's Parquet files read as a stream, all new ones in a micro-batch unless ``files_per_batch`` says fewer.
+# Bytes of new files that a micro-batch takes at most (one file at least), so a backlog is
+# worked off in steps that a failure does not throw back far.
+BYTES_PER_BATCH = 16 << 30
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int | None = None,
+                 bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A table's Parquet files read as a stream, in micro-batches of ``bytes_per_batch``, or of ``files_per_batch`` if given.
 
     A table stored as a folder of part files is streamed folder and all; a
     table stored as one file is picked out of the tables folder by name,
@@ -58,6 +64,8 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, files_
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     path = table_path(tables_dir, name)
     if is_folder(spark, path):
         return reader.parquet(path)

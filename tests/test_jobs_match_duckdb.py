@@ -72,6 +72,11 @@ CASES = [
     ("rainfall_totals", sql.RAINFALL_TOTALS_SQL, False),
     ("curated_observations", sql.CURATED_OBSERVATIONS_SQL, False),
     ("alert_episodes", sql.ALERT_EPISODES_SQL, False),
+    ("current_conditions", sql.CURRENT_CONDITIONS_SQL, False),
+    ("rebuild_days", sql.REBUILD_DAYS_SQL, False),
+    ("ingest_progress", sql.INGEST_PROGRESS_SQL, False),
+    ("deduplicated_landing", sql.DEDUPLICATED_LANDING_SQL, False),
+    ("reading_before_fetch", sql.READING_BEFORE_FETCH_SQL, False),
 ]
 
 

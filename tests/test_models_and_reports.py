@@ -97,11 +97,16 @@ def test_report_snapshot_counts_match_the_jobs(spark, sf0001):
 def test_user_analysis_is_saved_with_the_results(spark):
     rows = [at("2025-03-31T10:00:00", weather_main=w) for w in ("Rain", "Rain", "Clear")]
     out = new_run_dir(spark, "test-custom")
-    refresh.run_refresh(spark, raw(spark, rows), out, "2025-04-01T00:00:00",
-                        analyses={"custom": jobs.weather_conditions})
-    saved = {r["weather_main"]: r["record_count"] for r in spark.read.json(f"{out}/custom").collect()}
+    outcome = refresh.run_refresh(spark, raw(spark, rows), out, "2025-04-01T00:00:00",
+                                  analyses={"custom": jobs.weather_conditions})
+    saved = {r["weather_main"]: r["record_count"] for r in spark.read.json(outcome.tables["custom"]).collect()}
     assert saved == {"Rain": 2, "Clear": 1}
 
 
 def test_refresh_without_recent_readings_returns_no_rows(spark, sf0001):
-    assert jobs.analytics_refresh(spark, sf0001, as_of="2030-01-01T00:00:00").count() == 0
+    late = "2030-01-01T00:00:00"
+    for job in (jobs.analytics_refresh, jobs.refresh_anomalies, jobs.refresh_hourly_trends, jobs.custom_analysis, jobs.payloads_to_city_statistics):
+        assert job(spark, sf0001, as_of=late).count() == 0
+    assert {r["row_count"] for r in jobs.result_round_trip(spark, sf0001, as_of=late).collect()} == {0}
+    counts = {r["dataset"]: r["row_count"] for r in jobs.report_snapshot(spark, sf0001, as_of=late).collect()}
+    assert counts["anomaly_feed"] == counts["statistics_summary"] == 0 and counts["report_counts"] == 1

@@ -205,11 +205,12 @@ def test_a_batch_cut_off_while_its_files_move_is_finished_once(spark, monkeypatc
 
     def failing(*args):
         moves.append(args)
-        if len(moves) == 4:
+        if len(moves) == 3:
             raise OSError("cut off")
         move(*args)
 
     monkeypatch.setattr(sinks, "move", failing)
+    monkeypatch.setattr(sinks, "MOVES_AT_ONCE", 1)
     with pytest.raises(OSError):
         sinks.write_raw_batch(rows, f"{run}/raw", 0)
     assert 0 < ld.read_landed(spark, f"{run}/raw").count() < 5

@@ -9,7 +9,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -135,31 +135,36 @@ class Scheme:
         return light, np.concatenate(heavy)
 
 
-def near(sets: list[np.ndarray], side: np.ndarray, joined: np.ndarray, top: int, bottom: int) -> list[tuple[int, int]]:
-    """Links between ``sets``: enough to connect all that are linked.
+def near(sets: list[np.ndarray], asks: np.ndarray, answers: np.ndarray, top: int, bottom: int) -> list[tuple[int, int]]:
+    """Links between the ``sets`` that ask and those that answer: enough to connect all that are linked.
 
-    Sets of side 1 are compared with those of side 2, sets of side 0 with all.
-    Two that are ``joined`` belong together already and are not compared. The
-    inverted lists of a set's shingles are scanned and the hits counted, which
-    gives its overlap with every other at once.
+    The inverted lists of an asking set's shingles are scanned and the hits counted, which
+    gives its overlap with every other at once. ``sets`` is emptied.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     flat = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(flat, kind="stable")
-    ordered, posting = flat[order], owner[order]
-    begin = np.searchsorted(ordered, flat, "left")
-    length = np.searchsorted(ordered, flat, "right") - begin
+    sets.clear()
+    # Every shingle gets the number of its list; a list is a stretch of ``posting``.
+    order = np.argsort(flat)
+    flat = flat[order]
+    begin = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1])))
+    length = np.diff(np.append(begin, len(flat)))
+    del flat
+    in_list = np.empty(len(order), np.int32)
+    in_list[order] = np.repeat(np.arange(len(begin), dtype=np.int32), length)
+    posting = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+    del order
     ends = np.concatenate(([0], np.cumsum(sizes)))
-    label, links = np.arange(len(sets)), []
-    for i in np.flatnonzero(~joined):
-        a, n = begin[ends[i]:ends[i + 1]], length[ends[i]:ends[i + 1]]
-        a, n = a[n > 1], n[n > 1]
-        if not len(n):
+    label, links = np.arange(len(sizes)), []
+    for i in np.flatnonzero(asks):
+        lists = in_list[ends[i]:ends[i + 1]]
+        lists = lists[length[lists] > 1]
+        if not len(lists):
             continue
+        a, n = begin[lists], length[lists]
         hits = posting[np.repeat(a - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())]
-        shared = np.bincount(hits, minlength=len(sets))
-        linked = ((side != side[i]) | (side == 0)) & (label != label[i]) & (shared > 0)
+        shared = np.bincount(hits, minlength=len(sizes))
+        linked = answers & (label != label[i]) & (shared > 0)
         linked &= bottom * shared >= top * (sizes + sizes[i] - shared)
         for j in np.flatnonzero(linked):
             if label[j] != label[i]:
@@ -233,22 +238,33 @@ def with_roots(groups: DataFrame) -> DataFrame:
 
 
 def dealt(members: DataFrame) -> DataFrame:
-    """The comparisons that each member of the candidate groups takes part in: ``id``, ``joined``, ``task`` and ``side``.
+    """The comparisons that each member of the candidate groups takes part in: ``id``, ``task``, and whether it ``asks`` or ``answers``.
 
-    Small groups share a task. A group beyond a task's measure is cut into
-    blocks by hash, and each two blocks, and each block with itself, are a task.
+    Small groups share a task, where all answer and all ask that are not ``joined``: these
+    belong together already. The members of a group beyond a task's measure are cut into
+    blocks by hash, and so are those that ask; each block of the one kind
+    meets each of the other in a task. A large group of near copies mostly answers, so few of its texts are
+    copied often.
     """
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    measure = members.groupBy("component").agg(blocks.alias("blocks"))
+    def blocks(of: Column) -> Column:
+        size = F.greatest(F.count_if(of) / BLOCK_SETS, F.sum(F.when(of, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES)
+        return F.greatest(F.ceil(size), F.lit(1))
+
+    measure = members.groupBy("component").agg(blocks(F.lit(True)).alias("answering"), blocks(~F.col("joined")).alias("asking"))
     n, total = members.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
-    shared = max(1, ceil(n / BLOCK_SETS), ceil((total or 0) / BLOCK_SHINGLES))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    cut = members.join(measure, "component").select("id", "joined", "component", "blocks", own.alias("own"), other.alias("other"))
-    task = F.when(F.col("blocks") == 1, F.concat(F.lit("shared:"), F.pmod(F.xxhash64("component"), F.lit(shared)))).otherwise(
-        F.concat_ws(":", "component", F.least("own", "other"), F.greatest("own", "other")))
-    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    return cut.select("id", "joined", task.alias("task"), side.alias("side"))
+    # Half full on average, as groups fall into them by hash.
+    shared = max(1, ceil(2 * n / BLOCK_SETS), ceil(2 * (total or 0) / BLOCK_SHINGLES))
+    cut = members.join(measure, "component")
+    small = cut.filter("answering = 1").select(
+        "id", F.concat(F.lit("shared:"), F.pmod(F.xxhash64("component"), F.lit(shared))).alias("task"), (~F.col("joined")).alias("asks"), F.lit(True).alias("answers"))
+
+    def part(own: str, other: str, asks: bool) -> DataFrame:
+        rows = cut.filter("answering > 1").select("id", "joined", "component", F.pmod(F.xxhash64("id"), F.col(own)).alias(own),
+                                                  F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+        rows = rows.filter(~F.col("joined")) if asks else rows
+        return rows.select("id", F.concat_ws(":", "component", "answering", "asking").alias("task"), F.lit(asks).alias("asks"), F.lit(not asks).alias("answers"))
+
+    return small.unionByName(part("answering", "asking", False)).unionByName(part("asking", "answering", True))
 
 
 def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 100, id_col: str = "doc_id",
@@ -287,8 +303,9 @@ def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 1
     keyed = saved(map_texts(identified, "text", fields, build, keep=["id"]), "keys")
     sets = keyed.filter("id is not null and same is not null")
     equal = sets.groupBy("same").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    equal = saved(sets.select("id", "same").join(equal, "same").filter("id != first"), "equal")
-    single = sets.join(equal, ["id", "same"], "left_anti")
+    equal = saved(sets.select("id", "same").join(bounded_broadcast(equal, PICKED), "same").filter("id != first"), "equal")
+    # Copied to the executors while it can be: a shuffle would move the keys of all sets.
+    single = sets.join(bounded_broadcast(equal.select("id", "same"), PICKED), ["id", "same"], "left_anti")
     light = star(single.select("id", F.explode("light").alias("key")))
     groups = saved(with_roots(components(star(single.select("id", F.explode("heavy").alias("key"))))), "groups")
     counts = groups.groupBy("component").agg((F.count(F.lit(1)) > LARGE_GROUP).alias("large"))
@@ -301,10 +318,9 @@ def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 1
     members = saved(small.withColumn("joined", F.lit(False)).unionByName(closer), "members")
 
     def compare(rows: pa.Table) -> pa.Table:
-        ids, sets = rows.column("id").to_numpy(), [shingles(t, width) for t in rows.column("text").to_pylist()]
-        joined = np.array(rows.column("joined").to_pylist(), bool)
-        found = near(sets, rows.column("side").to_numpy(), joined, top, bottom)
-        pairs = ids[np.array(found, np.int64).reshape(-1, 2)]
+        sets = [shingles(t.as_py(), width) for t in rows.column("text")]
+        ids, asks, answers = (rows.column(c).to_numpy() for c in ("id", "asks", "answers"))
+        pairs = ids[np.array(near(sets, asks, answers, top, bottom), np.int64).reshape(-1, 2)]
         return pa.table({"id": pairs[:, 0], "other": pairs[:, 1]})
 
     verified = texts.select("id", "text").join(bounded_broadcast(dealt(members), PICKED), "id").groupBy("task").applyInArrow(compare, "id long, other long")

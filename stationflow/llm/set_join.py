@@ -183,6 +183,24 @@ def star(postings: DataFrame) -> DataFrame:
     return postings.select("id", least.alias("other")).filter("id != other").distinct()
 
 
+def unlinkable(texts: DataFrame, width: int, top: int, bottom: int) -> DataFrame:
+    """The ``id`` of texts with more shingles of their own than a link allows.
+
+    Boilerplate in many documents chains most of them into one candidate group.
+    But a linked set has all but a few of its shingles in common with one other,
+    so a text with more that occur nowhere else in ``texts``, which hold all its possible partners, links with nothing.
+    An id with several texts stays.
+    """
+    def build():
+        return lambda found: {"shingle": [shingles(t, width).view(np.int64) for t in found]}
+
+    rows = map_texts(texts.select("id", "text"), "text", {"shingle": "array<long>"}, build).select("id", F.explode("shingle").alias("shingle"))
+    own = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).filter("n = 1")
+    own = own.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = texts.groupBy("id").agg(F.count(F.lit(1)).alias("texts"), F.max("n_shingles").alias("n_shingles")).filter("texts = 1")
+    return sizes.join(own, "id").filter(F.col("own") * bottom > F.col("n_shingles") * (bottom - top)).select("id")
+
+
 def told_apart(texts: DataFrame, width: int, top: int, bottom: int) -> DataFrame:
     """Members of large candidate groups with ``keys`` that linked ones share, and the ``pivot`` that they link with, if any.
 
@@ -312,7 +330,9 @@ def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 1
     texts = identified.join(bounded_broadcast(groups.join(counts, "component"), PICKED), "id")
     texts = saved(texts.select("id", "component", "large", F.coalesce("text", F.lit("")).alias("text")), "candidates")
     small = texts.filter(~F.col("large")).select("id", "component").join(single.select("id", "n_shingles"), "id")
-    apart = told_apart(texts.filter("large"), width, top, bottom)
+    large = texts.filter("large").join(single.select("id", "n_shingles"), "id")
+    large = large.join(bounded_broadcast(unlinkable(large, width, top, bottom), PICKED), "id", "left_anti")
+    apart = told_apart(large, width, top, bottom)
     closer = with_roots(components(star(apart.select("id", F.explode("keys").alias("key")))))
     closer = closer.join(apart.select("id", "n_shingles", F.col("pivot").isNotNull().alias("joined")), "id")
     members = saved(small.withColumn("joined", F.lit(False)).unionByName(closer), "members")

@@ -11,8 +11,8 @@ from tokenizers import Tokenizer, models
 
 from stationflow.llm.frames import map_texts
 
-# Distinct white-space separated pieces whose ids a task remembers.
-REMEMBERED = 1_000_000
+# Distinct white-space separated pieces met lately whose ids a process remembers, besides as many older ones.
+REMEMBERED = 250_000
 
 
 class CutEncoder:
@@ -43,6 +43,7 @@ class CutEncoder:
         self.tokens = [(self.whole.id_to_token(i) or "").encode() for i in range(size)]
         self.joined = {t[i:i + 2] for t in (v.removesuffix(self.suffix) for v in model["vocab"]) for i in range(len(t) - 1)}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def fragments(self, word: str) -> list[str]:
         """``word``, in the vocabulary's alphabet of bytes, cut at every pair that no token holds."""
@@ -65,12 +66,12 @@ class CutEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
         pieces = text.replace("\n", " ").split(" ")
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
         for p in set(pieces):
             if p not in known:
-                known[p] = self.piece(p)
+                known[p] = older[p] if p in older else self.piece(p)
         return b"".join(map(known.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> str:

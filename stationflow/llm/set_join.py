@@ -186,7 +186,7 @@ def star(postings: DataFrame) -> DataFrame:
 def unlinkable(texts: DataFrame, width: int, top: int, bottom: int) -> DataFrame:
     """The ``id`` of texts with more shingles of their own than a link allows.
 
-    Boilerplate in many documents chains most of them into one candidate group.
+    Boilerplate in many documents chains them into large candidate groups.
     But a linked set has all but a few of its shingles in common with one other,
     so a text with more that occur nowhere else in ``texts``, which hold all its possible partners, links with nothing.
     An id with several texts stays.
@@ -327,12 +327,12 @@ def link_similar(docs: DataFrame, width: int = 5, top: int = 80, bottom: int = 1
     light = star(single.select("id", F.explode("light").alias("key")))
     groups = saved(with_roots(components(star(single.select("id", F.explode("heavy").alias("key"))))), "groups")
     counts = groups.groupBy("component").agg((F.count(F.lit(1)) > LARGE_GROUP).alias("large"))
-    texts = identified.join(bounded_broadcast(groups.join(counts, "component"), PICKED), "id")
-    texts = saved(texts.select("id", "component", "large", F.coalesce("text", F.lit("")).alias("text")), "candidates")
-    small = texts.filter(~F.col("large")).select("id", "component").join(single.select("id", "n_shingles"), "id")
-    large = texts.filter("large").join(single.select("id", "n_shingles"), "id")
-    large = large.join(bounded_broadcast(unlinkable(large, width, top, bottom), PICKED), "id", "left_anti")
-    apart = told_apart(large, width, top, bottom)
+    sizes = single.select("id", "n_shingles")
+    texts = identified.join(bounded_broadcast(groups.join(counts, "component").join(sizes, "id"), PICKED), "id")
+    texts = saved(texts.select("id", "component", "large", "n_shingles", F.coalesce("text", F.lit("")).alias("text")), "candidates")
+    texts = texts.join(bounded_broadcast(unlinkable(texts, width, top, bottom), PICKED), "id", "left_anti")
+    small = texts.filter(~F.col("large")).select("id", "component", "n_shingles")
+    apart = told_apart(texts.filter("large"), width, top, bottom)
     closer = with_roots(components(star(apart.select("id", F.explode("keys").alias("key")))))
     closer = closer.join(apart.select("id", "n_shingles", F.col("pivot").isNotNull().alias("joined")), "id")
     members = saved(small.withColumn("joined", F.lit(False)).unionByName(closer), "members")

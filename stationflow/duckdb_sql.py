@@ -410,3 +410,43 @@ b AS (SELECT city, avg(temperature) AS mean_temp, stddev_samp(temperature) AS st
 SELECT r.city, hour, count(*) AS record_count, {_mean('temperature')} AS avg_temperature, {_mean('humidity')} AS avg_humidity,
   {_mean('wind_speed')} AS avg_wind_speed, count(*) FILTER (abs(temperature - mean_temp) > 2 * std_temp) AS anomaly_count
 FROM r LEFT JOIN b ON r.city = b.city GROUP BY r.city, hour"""
+# Rows of both deliveries from the day before noon of 31 March on.
+INCREMENTAL_REFRESH_SQL = _city_statistics(f"(SELECT * FROM {_TYPED} WHERE ts >= TIMESTAMP '2025-03-30 12:00:00')").replace(
+    AS_OF, "TIMESTAMP '2025-03-31 12:00:00'")
+COMPLETE_HOURLY_SERIES_SQL = f"""
+WITH h AS (SELECT city, latitude, longitude, date_trunc('hour', ts) AS hour, count(*) AS readings, avg(temperature) AS t FROM {_TYPED}
+           WHERE city IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, lead(hour) OVER w AS next_hour, lead(t) OVER w AS next_t FROM h WINDOW w AS (PARTITION BY city, latitude, longitude ORDER BY hour)),
+g AS (SELECT *, coalesce(date_diff('hour', hour, next_hour), 1) AS apart FROM n),
+e AS (SELECT *, unnest(range(apart)) AS step FROM g)
+SELECT city, latitude, longitude, hour + step * INTERVAL 1 HOUR AS hour_start, CASE WHEN step = 0 THEN readings ELSE 0 END AS readings,
+  CASE WHEN step = 0 THEN t WHEN apart <= 7 THEN t + (next_t - t) * step / apart END AS temperature,
+  CASE WHEN step = 0 THEN 'measured' WHEN apart <= 7 THEN 'filled' ELSE 'missing' END AS status
+FROM e"""
+_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+
+def _mended(key: str) -> str:
+    """A known key after repair; null if it can't be repaired, or is null or absent."""
+    text, kind = f"json_extract_string(j, '$.{key}')", f"json_type(j, '$.{key}')"
+    if key in _STRING_KEYS:
+        return f"CASE WHEN {kind} = 'VARCHAR' THEN {text} END"
+    number = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND regexp_full_match({text}, '{_NUMBER}') THEN {text} END"
+    return f"TRY_CAST(round(TRY_CAST({number} AS DECIMAL(38, 19))) AS BIGINT)" if key in _LONG_KEYS else f"TRY_CAST({number} AS DOUBLE)"
+
+
+_KEYS = _FIELDS.split(", ")
+REPAIRED_MESSAGES_SQL = f"""
+WITH r AS (SELECT partition, "offset", event_time AS timestamp, j, {', '.join(f'{_mended(k)} AS {k}' for k in _KEYS)}
+           FROM {_CHECKED} WHERE reason = 'bad_field')
+SELECT * EXCLUDE (j) FROM r WHERE {' AND '.join(f"({k} IS NOT NULL OR coalesce(json_type(j, '$.{k}'), 'NULL') = 'NULL')" for k in _KEYS)}"""
+# Keys with a dot, bracket or quote of their own are not told apart.
+SCHEMA_DRIFT_SQL = """
+WITH d AS (SELECT 'payloads' AS source, CAST(fetched_at AS DATE) AS date, body AS t FROM (SELECT DISTINCT ON (payload_id) * FROM payloads WHERE status < 400)
+  UNION ALL SELECT 'messages', CAST(timestamp AS DATE), TRY(decode(value)) FROM messages),
+o AS (SELECT row_number() OVER () AS doc, source, date, CAST(t AS JSON) AS j FROM d WHERE json_valid(t) AND json_type(CASE WHEN json_valid(t) THEN t END) = 'OBJECT'),
+n AS (SELECT DISTINCT doc, source, date, regexp_replace(replace(substr(fullkey, 3), '"', ''), '\\[[0-9]+\\]', '[]', 'g') AS path,
+  CASE type WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object'
+    WHEN 'DOUBLE' THEN CASE WHEN CAST(atom AS DOUBLE) % 1 = 0 THEN 'integer' ELSE 'decimal' END ELSE 'integer' END AS json_type
+  FROM o, json_tree(o.j) WHERE fullkey <> '$')
+SELECT source, date, path, json_type, count(*) AS document_count FROM n GROUP BY ALL"""

@@ -18,7 +18,7 @@ from stationflow import schemas
 from stationflow.functions import timefmt as tf
 from stationflow.operators import anomalies as an
 from stationflow.operators import clusters as cl
-from stationflow.operators import asof, climate, episodes, gaps
+from stationflow.operators import asof, climate, drift, episodes, gaps
 from stationflow.operators import forecast as fc
 from stationflow.operators import messages as msg
 from stationflow.operators import observations as ob
@@ -27,7 +27,7 @@ from stationflow.operators import series as se
 from stationflow.operators import sketches as sk
 from stationflow.operators import statistics as st
 from stationflow.operators import trend as tr
-from stationflow.plans import curation, ingest, refresh, report, storage
+from stationflow.plans import curation, ingest, refresh, repair, report, storage, summaries
 from stationflow.plans.sizing import bounded_broadcast
 from stationflow.session import ensure_utc, new_run_dir
 from stationflow.sources import raw as raw_io
@@ -163,6 +163,12 @@ def repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.repeated_rows(tables.observations(spark, tables_dir))
 
 
+def complete_hourly_series(spark: SparkSession, tables_dir: str, max_gap: int = 6) -> DataFrame:
+    """Hourly temperatures of every place without holes, gaps of at most ``max_gap`` hours filled."""
+    _start(spark)
+    return gaps.complete_hours(_typed_observations(spark, tables_dir), max_gap)
+
+
 def temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares temperature line per city (degrees per day since 2025-01-01)."""
     _start(spark)
@@ -239,6 +245,22 @@ def analytics_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     return refresh.read_results(spark, out, required=False)["city_statistics"]
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | str = "2025-03-31T12:00:00",
+                        second_from: date = date(2025, 3, 31)) -> DataFrame:
+    """Two deliveries of raw rows, split by the day they are filed under, with a refresh from hourly summaries after each.
+
+    Returns the statistics that the second refresh left. Late rows of the second delivery fall into hours summarised before.
+    """
+    _start(spark)
+    out = new_run_dir(spark, "incremental")
+    raw = tables.observations(spark, tables_dir)
+    earlier = tf.date_before(F.col("year"), F.col("month"), F.col("day"), second_from)
+    for name, delivered, so_far in (("first", raw.filter(earlier), raw.filter(earlier)), ("second", raw.filter(~earlier), raw)):
+        summaries.add_delivery(spark, delivered, f"{out}/summaries", name)
+        summaries.refresh_from_summaries(spark, f"{out}/summaries", so_far, f"{out}/results", as_of)
+    return refresh.read_results(spark, f"{out}/results", required=False)["city_statistics"]
+
+
 def refresh_anomalies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The anomalies table a refresh writes (k = 2, last 24 hours), read back newest first."""
     _start(spark)
@@ -442,6 +464,31 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(_checked_messages(spark, tables_dir)[1])
 
 
+def repaired_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined messages whose numbers came in the wrong form, repaired and landed; the others stay in quarantine."""
+    _start(spark)
+    out = new_run_dir(spark, "repair")
+    repair.quarantine(spark, msg.rejected(msg.with_decoded(tables.messages(spark, tables_dir))), f"{out}/quarantine")
+    return repair.repair(spark, f"{out}/quarantine", f"{out}/raw", f"{out}/checked")
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON keys and types that the provider and the topic sent on each day, at any depth."""
+    _start(spark)
+    bodies = tables.payloads(spark, tables_dir, spread_rows=False).filter("status < 400").dropDuplicates(["payload_id"])
+    bodies = bodies.select(F.lit("payloads").alias("source"), F.to_date("fetched_at").alias("date"), F.col("body").alias("text"))
+    value = F.col("value").cast("string")
+    values = tables.messages(spark, tables_dir).select(
+        F.lit("messages").alias("source"), F.to_date("timestamp").alias("date"), F.when(F.is_valid_utf8(value), value).alias("text"))
+
+    def fix(rows: DataFrame) -> DataFrame:
+        path = f"{new_run_dir(spark, 'drift')}/walked"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return drift.keys_by_day(bodies.unionByName(values), fix)
+
+
 def late_rows_report(spark: SparkSession, tables_dir: str, min_lag: timedelta = timedelta(hours=1)) -> DataFrame:
     """Good messages whose own time lags the broker time by more than ``min_lag``."""
     _start(spark)

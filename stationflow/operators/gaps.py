@@ -1,4 +1,4 @@
-"""Reporting gaps and repeated rows."""
+"""Reporting gaps, hourly series without them, and repeated rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.functions import timefmt as tf
 
 # Gaps are found per time bucket at least this wide, so a city's readings are
 # spread over many buckets (and tasks) instead of one window partition.
@@ -54,3 +55,31 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     """Stored rows that occur more than once (all 19 columns equal, nulls equal), with their count."""
     cols = schemas.RAW_TEXT.fieldNames()
     return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+
+
+def complete_hours(obs: DataFrame, max_gap: int = 6) -> DataFrame:
+    """One row for every place and hour from its first measured one to its last, short gaps filled.
+
+    A place is a city with its coordinates; rows without a city or an instant
+    belong to none. An hour is measured when it has a temperature, and shows their mean.
+    Gaps of at most ``max_gap`` hours are filled along the straight line
+    between the measured hours on both sides; longer ones stay null throughout.
+
+    Readings are added up by hour first, so the window over a place meets one
+    row for each measured hour, and every such row then brings forth the gap behind it.
+    """
+    place = ["city", "latitude", "longitude"]
+    rows = obs.filter(F.col("city").isNotNull() & F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
+    hours = rows.groupBy(*place, tf.hour_start("timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("temperature"))
+    ahead = Window.partitionBy(*place).orderBy("hour_start")
+    apart = (F.unix_micros(F.lead("hour_start").over(ahead)) - F.unix_micros("hour_start")) / F.lit(tf.MICROS_PER_HOUR)
+    hours = hours.select("*", F.coalesce(apart.cast("int"), F.lit(1)).alias("_apart"), F.lead("temperature").over(ahead).alias("_next"))
+    step = F.col("_step")
+    line = F.col("temperature") + (F.col("_next") - F.col("temperature")) * step / F.col("_apart")
+    measured, short = step == 0, F.col("_apart") - 1 <= max_gap
+    return hours.select("*", F.explode(F.sequence(F.lit(0), F.col("_apart") - 1)).alias("_step")).select(
+        *place, (F.col("hour_start") + F.make_dt_interval(hours=step)).alias("hour_start"),
+        F.when(measured, F.col("readings")).otherwise(F.lit(0)).alias("readings"),
+        F.when(measured, F.col("temperature")).when(short, line).alias("temperature"),
+        F.when(measured, "measured").when(short, "filled").otherwise("missing").alias("status"))

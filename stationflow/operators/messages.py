@@ -120,3 +120,44 @@ def late_rows(checked: DataFrame, min_lag: timedelta = timedelta(hours=1)) -> Da
         F.col("partition"), F.col("offset"), F.col("broker_time"), F.col("event_time"), F.col("city"),
         (lag_micros / F.lit(1_000_000.0)).alias("lag_seconds"),
     ]))
+
+
+JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Room for every BIGINT and as many digits behind the point as then remain.
+_EXACT = "decimal(38,19)"
+
+
+def _mended(value: Column, data_type: T.DataType) -> Column:
+    """A member as its declared type: text that is a JSON number counts as one, and whole numbers are rounded, halves away from zero.
+
+    Null if it can't be mended, and for JSON null.
+    """
+    t = J.type_name(value)
+    text = F.when(t == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(data_type, T.StringType):
+        return text
+    text = F.when(text.rlike(JSON_NUMBER), text)
+    number = t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    target = "double" if isinstance(data_type, T.DoubleType) else _EXACT
+    found = F.coalesce(text.try_cast(target), F.when(number, F.try_variant_get(value, "$", target)))
+    if isinstance(data_type, T.DoubleType):
+        return F.when(F.abs(found) < float("inf"), found)
+    return F.round(found, 0).try_cast("bigint")
+
+
+def with_repaired(bad: DataFrame) -> DataFrame:
+    """Rejected messages with ``event_time`` and their fields after repair, and ``repaired``: whether every field now has its type.
+
+    Texts that are no object or lack a readable timestamp can't be repaired.
+    """
+    text = F.col("value").cast("string")
+    df = bad.withColumn("_doc", J.parse(F.when(F.is_valid_utf8(text), text)))
+    df = df.withColumn("_m", F.try_variant_get("_doc", "$", _MEMBERS))
+    members = F.col("_m")
+    stamp = F.when(J.type_name(members["timestamp"]) == "STRING", F.try_variant_get(members["timestamp"], "$", "string"))
+    fields = [(name, _mended(members[name], data_type)) for name, data_type in schemas.OBSERVATION_FIELDS[1:]]
+    df = df.select("*", tf.parse_instant(stamp).alias("event_time"), *[c.alias(name) for name, c in fields])
+    whole = F.col("event_time").isNotNull()
+    for name, _ in fields:
+        whole = whole & (F.col(name).isNotNull() | members[name].isNull() | J.is_json_null(members[name]))
+    return df.withColumn("repaired", F.coalesce(whole, F.lit(False))).drop("_doc", "_m")

@@ -72,6 +72,16 @@ def compute(recent: DataFrame, as_of: datetime | str, k: float = REFRESH_K,
     }
 
 
+def publish_tables(spark: SparkSession, output_root: str, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Write result tables as one run and publish it; the folder of each table."""
+    version = new_version(output_root)
+    paths = {name: f"{version}/{name}" for name in tables}
+    for name, df in tables.items():
+        save_result(df, paths[name])
+    publish(spark, version)
+    return paths
+
+
 def run_refresh(spark: SparkSession, raw: DataFrame, output_root: str, as_of: datetime | str,
                 k: float = REFRESH_K, analyses: Mapping[str, Analysis] | None = None,
                 partition_slack_days: int | None = None) -> RefreshOutcome:
@@ -90,12 +100,8 @@ def run_refresh(spark: SparkSession, raw: DataFrame, output_root: str, as_of: da
         baseline = bounded_broadcast(an.temperature_baseline(recent))
         outcome = RefreshOutcome(True, output_root, input_rows=recent.count())
         log.info("refresh as of %s: %d input rows", as_of, outcome.input_rows)
-        version = new_version(output_root)
         tables = compute(recent, as_of, k, baseline) | {name: fn(spark, recent) for name, fn in (analyses or {}).items()}
-        for name, df in tables.items():
-            outcome.tables[name] = f"{version}/{name}"
-            save_result(df, outcome.tables[name])
-        publish(spark, version)
+        outcome.tables = publish_tables(spark, output_root, tables)
         baseline.unpersist()
         return outcome
     finally:

@@ -77,6 +77,10 @@ CASES = [
     ("ingest_progress", sql.INGEST_PROGRESS_SQL, False),
     ("deduplicated_landing", sql.DEDUPLICATED_LANDING_SQL, False),
     ("reading_before_fetch", sql.READING_BEFORE_FETCH_SQL, False),
+    ("incremental_refresh", sql.INCREMENTAL_REFRESH_SQL, False),
+    ("complete_hourly_series", sql.COMPLETE_HOURLY_SERIES_SQL, False),
+    ("repaired_messages", sql.REPAIRED_MESSAGES_SQL, False),
+    ("schema_drift", sql.SCHEMA_DRIFT_SQL, False),
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -19,6 +20,13 @@ REMEMBERED = 1_000_000
 UNKNOWN = "und"
 # Stands for the end of a line among words; it is no letter, so it takes no word's place.
 LINE_END = "\0"
+# Longer runs without a space count as several words, so languages written without spaces have words too.
+LONG_RUN = re.compile(r"(\S{40})(?=\S)")
+
+
+def cut(text: str) -> list[str]:
+    """The words of ``text``."""
+    return LONG_RUN.sub(r"\1 ", text).split()
 
 
 def plain(word: str) -> str:
@@ -38,7 +46,7 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     and itself (the lexicon), in place of the run that is only the first mark.
     Places without a feature hold ``BUCKETS``.
     """
-    shown = [f"<{w[:40]}>" for w in words]
+    shown = [f"<{w}>" for w in words]
     codes = np.frombuffer("".join(shown).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     sizes = np.array([len(s) for s in shown])
     ends = np.cumsum(sizes)
@@ -90,7 +98,7 @@ class WordModel:
         Each line is a chain. Lines stand in order of length, so that their
         forward and backward messages run side by side.
         """
-        split = [f"{t}\n".replace("\n", f" {LINE_END} ").split() for t in texts]
+        split = [cut(f"{t}\n".replace("\n", f" {LINE_END} ")) for t in texts]
         self.learn(set().union(*split))
         found = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
         text = np.repeat(np.arange(len(texts)), [len(s) for s in split])
@@ -131,7 +139,9 @@ class WordModel:
 def fit(texts: list[str], languages: list[str], steps: int = 60, seed: int = 3) -> WordModel:
     """The model of largest conditional likelihood for texts of known languages.
 
-    Each text is cut into stretches of words. Chains for training are two
+    The texts of each language are laid end to end and cut into stretches of
+    words, so short ones teach as well; the last stretch is filled up from the
+    beginning. Chains for training are two
     stretches laid end to end, mostly of one language and at times of two, so
     the transitions learn that a language goes on but can change.
     """
@@ -140,11 +150,11 @@ def fit(texts: list[str], languages: list[str], steps: int = 60, seed: int = 3)
     model = WordModel(names, np.zeros((BUCKETS + 1, k)), np.zeros((k, k)))
     rng = np.random.default_rng(seed)
     stretches, label = [], []
-    for text, language in zip(texts, languages):
-        words = [p for p in map(plain, text.split()[:STRETCH * 8]) if p]
-        for i in range(0, len(words) - STRETCH + 1, STRETCH):
-            stretches.append(words[i:i + STRETCH])
-            label.append(names.index(language))
+    for number, name in enumerate(names):
+        words = [p for text, language in zip(texts, languages) if language == name for p in map(plain, cut(text)) if p]
+        for i in range(0, len(words), STRETCH):
+            stretches.append([words[j % len(words)] for j in range(i, i + STRETCH)])
+            label.append(number)
     if k < 2 or len(stretches) < 2:
         return model
     vocabulary = {w: i for i, w in enumerate(sorted({w for s in stretches for w in s}))}
@@ -190,10 +200,11 @@ def fit(texts: list[str], languages: list[str], steps: int = 60, seed: int = 3)
     return model
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 150) -> WordModel:
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 150,
+          characters: int = 1200) -> WordModel:
     """The model, fitted on at most ``sample`` documents of each language, chosen by hash of their id.
 
-    Rows without a language or text teach nothing. Of a text, ``8 * STRETCH`` words are used.
+    Rows without a language or text teach nothing. Of a text, the first ``characters`` are used for training.
     """
     known = docs.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"), F.xxhash64(F.col(f"`{id_col}`")).alias("place"))
     known = known.filter("lang is not null and text is not null")
@@ -201,7 +212,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     share = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(4.0 * sample) / F.count(F.lit(1))).alias("share"))
     some = known.join(bounded_broadcast(share), "lang").filter(F.pmod("place", F.lit(1 << 30)) <= F.col("share") * float(1 << 30))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "shown"))
-    some = some.select("lang", "place", F.substring("text", 1, 4000).alias("shown")).withColumn("nth", nth)
+    some = some.select("lang", "place", F.substring("text", 1, characters).alias("shown")).withColumn("nth", nth)
     rows = some.filter(F.col("nth") <= sample).orderBy("lang", "nth").collect()
     return fit([r["shown"] for r in rows], [r["lang"] for r in rows])
 

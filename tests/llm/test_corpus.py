@@ -229,6 +229,18 @@ def test_languages_of_words(docs):
     assert got[3]["lang_pred"] == got[4]["lang_pred"] == "und"
 
 
+def test_languages_without_spaces_and_of_short_texts():
+    """Two made-up languages: one writes no spaces, the other short lines."""
+    def run(seed, letters, n):
+        return "".join(random.Random(seed).choices(letters, k=n))
+
+    japanese, french = [run(i, "かきくけこさしすせ", 300) for i in range(20)], [" ".join(run(i * 9 + k, "aeiourst", 5) for k in range(6)) for i in range(20)]
+    model = word_languages.fit(japanese + french, ["ja"] * 20 + ["fr"] * 20)
+    late = run(99, "aeiourst", 40) + run(98, "かきくけこさしすせ", 900)  # only what follows the first forty characters tells
+    shares = model.shares([run(77, "かきくけこさしすせ", 500), "aorte seuir tosai", late])
+    assert [model.languages[i] for i in shares.argmax(axis=1)] == ["ja", "fr", "ja"]
+
+
 def test_compact_windows_are_all_wide_tree_nodes():
     values = np.random.default_rng(2).integers(0, 2**63, 300).astype(np.uint64)
     want = []

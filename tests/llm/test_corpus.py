@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ import corpus_pipeline
 from stationflow.llm import (
     chat_parts, compact_windows, content_sort, forced_cuts, line_labels, secret_scan, set_join, systematic_mix, token_blocks, word_languages,
 )
+from stationflow.llm.frames import saved
 from stationflow.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
@@ -307,3 +309,17 @@ def test_odd_rows_in_the_set_join(docs):
     assert len(found) == len(rows())
     of = {r["doc_id"]: r["component_id"] for r in found}
     assert of[1] == 0 and of[7] == 6 and of[None] is None and re.fullmatch(r"\d+", str(of[8]))
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in found.split("\n") if "/shuffle_" in f}
+
+    before = files()
+    kept = saved(spark.range(1000).repartition(4, "id"), "rows")
+    until = time.monotonic() + 10  # files are removed in the background
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert kept.count() == 1000

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["temperature", "humidity", "pressure", "wind_speed", "cloudiness"]
+# Rows that a task of the fit holds in memory and reads in every iteration, about 150 MB.
+ROWS_PER_TASK = 1_000_000
 
 
 def complete_rows(obs: DataFrame) -> DataFrame:
@@ -20,6 +24,15 @@ def complete_rows(obs: DataFrame) -> DataFrame:
     return obs.filter(cond)
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` in tasks of about ``ROWS_PER_TASK`` at most, if stored files pack more into one."""
+    counts = rows.groupBy(F.spark_partition_id().alias("task")).count()
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= ROWS_PER_TASK:
+        return rows
+    return rows.repartition(max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def fit_regimes(obs: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 20) -> PipelineModel:
     """Fit standardisation and k-means on all complete rows (a distributed, iterative fit)."""
     pipeline = Pipeline(stages=[
@@ -27,7 +40,7 @@ def fit_regimes(obs: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 20) -
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter),
     ])
-    return pipeline.fit(complete_rows(obs))
+    return pipeline.fit(dealt(complete_rows(obs).select(*FEATURES)))
 
 
 def assign(model: PipelineModel, obs: DataFrame) -> DataFrame:

@@ -110,3 +110,11 @@ def test_refresh_without_recent_readings_returns_no_rows(spark, sf0001):
     assert {r["row_count"] for r in jobs.result_round_trip(spark, sf0001, as_of=late).collect()} == {0}
     counts = {r["dataset"]: r["row_count"] for r in jobs.report_snapshot(spark, sf0001, as_of=late).collect()}
     assert counts["anomaly_feed"] == counts["statistics_summary"] == 0 and counts["report_counts"] == 1
+
+
+def test_fit_deals_out_rows_that_one_file_packs_together(spark, monkeypatch):
+    monkeypatch.setattr(cl, "ROWS_PER_TASK", 50)
+    rows = cl.complete_rows(_regimes(spark)).select(*cl.FEATURES).coalesce(1)
+    dealt = cl.dealt(rows)
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 50
+    assert dealt.exceptAll(rows).isEmpty() and dealt.count() == rows.count()

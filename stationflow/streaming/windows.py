@@ -8,7 +8,7 @@ timestamp is missing or unreadable lies in no window and is not counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -67,18 +67,34 @@ def _added_up(pane_rows: DataFrame) -> DataFrame:
     )
 
 
+def _sliding(windows: DataFrame, hours: int) -> DataFrame:
+    """Sums over ``hours`` hours from every hour on that has a pane within them.
+
+    Each pane brings the starts since the pane before it, so there is one row
+    for each result, and a city's rows, in order of time, are added up in place.
+    """
+    in_order = Window.partitionBy("city").orderBy("_hour")
+    rows = windows.withColumn("_hour", F.expr("unix_seconds(window_start) div 3600"))
+    since = F.greatest(F.lag("_hour").over(in_order) + 1, F.col("_hour") - (hours - 1))
+    rows = rows.withColumn("_since", since).withColumn("_start", F.explode(F.sequence("_since", "_hour")))
+    measures = [f.name for f in PANE_SCHEMA if f.name not in ("city", "window_start")]
+    rows = rows.select("city", F.col("_start").alias("_hour"), *[F.when(F.col("_start") == F.col("_hour"), F.col(m)).alias(m) for m in measures])
+    ahead = in_order.rangeBetween(0, hours - 1)
+    over = {"min_temperature": F.min, "max_temperature": F.max}
+    return rows.select("city", F.timestamp_seconds(F.col("_hour") * 3600).alias("window_start"),
+                       *[over.get(m, F.sum)(m).over(ahead).alias(m) for m in measures])
+
+
 def from_panes(pane_rows: DataFrame, hours: int = 1) -> DataFrame:
     """Windows of ``hours`` panes starting at every pane, added up from stored panes.
 
     A pane belongs to the windows that start at it and at the ``hours - 1``
-    panes before it. What the micro-batches wrote for one city's hour is added
-    up first, so only one row for each is expanded that many times.
+    hours before it. What the micro-batches wrote for one city's hour is added
+    up first.
     """
     windows = _added_up(pane_rows)
     if hours > 1:
-        back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
-        windows = _added_up(windows.select("*", back.alias("_back")).withColumn(
-            "window_start", F.col("window_start") - F.make_dt_interval(hours=F.col("_back"))))
+        windows = _sliding(windows, hours)
     return windows.select(
         "city", "window_start", (F.col("window_start") + F.make_dt_interval(hours=F.lit(hours))).alias("window_end"),
         F.col("record_count").cast("bigint").alias("record_count"),

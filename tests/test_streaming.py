@@ -217,3 +217,9 @@ def test_a_batch_cut_off_while_its_files_move_is_finished_once(spark, monkeypatc
     for _ in range(2):
         sinks.write_raw_batch(rows, f"{run}/raw", 0)
         assert ld.read_landed(spark, f"{run}/raw").count() == 5
+
+
+def test_sliding_windows_do_not_group_expanded_panes_again(spark):
+    run = new_run_dir(spark, "test-panes")
+    plan = wn.from_panes(wn.read_panes(spark, f"{run}/none"), hours=24)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate")

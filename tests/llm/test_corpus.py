@@ -323,3 +323,13 @@ def test_written_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not files() - before
     assert kept.count() == 1000
+
+
+def test_surroundings_tell_repeated_shingles_apart():
+    line = np.arange(1, 8, dtype=np.uint64) << np.uint64(40)
+    other = np.arange(100, 160, dtype=np.uint64) << np.uint64(40)
+    codes = np.concatenate([other[:30], line, line, line, other[30:]])
+    shown = compact_windows.surroundings(codes, np.array([5, 33, 45, 70]), 20)
+    assert all(len(np.unique(row[row != 0])) == np.count_nonzero(row) for row in shown)
+    moved = compact_windows.surroundings(codes[10:], np.array([23, 35]), 20)
+    assert (moved[:, 10:] == shown[1:3, 10:]).all()

@@ -504,7 +504,9 @@ def message_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("timestamp").alias("timestamp"), F.col("value").cast("binary").alias("value"),
     )
-    msg.with_decoded(as_messages).write.parquet(f"{out}/checked")
+    # Only the quarantine needs the message itself.
+    checked = msg.with_decoded(as_messages).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    checked.write.parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
     msg.rejected(checked).write.parquet(f"{out}/quarantine")
     return msg.decoded(checked).select(*schemas.OBSERVATION_COLUMNS)

@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,6 +279,23 @@ def test_shared_passages(spark, docs):
     assert {(r["doc_id"], r["other_id"]) for r in compact_windows.shared_passages(docs).collect()} >= {(1, 0), (2, 0)}
 
 
+def test_common_shingles_are_counted_over_all_texts(spark):
+    lines = [prose(100 + i, 5) for i in range(80)]
+    texts = [[prose(1000 + i, 5)] for i in range(12000)]
+    for n, line in enumerate(lines):  # the first forty lines are in 24 texts each, the others in 8
+        for k in range(24 if n < 40 else 8):
+            texts[k * (500 if n < 40 else 1500) + n].append(line)
+    rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    found = set(compact_windows.common_shingles(rows, 5).tolist())
+    assert [int(set_join.word_shingles(t, 5)[0]) in found for t in lines] == [True] * 40 + [False] * 40
+
+
+def test_shingles_of_many_texts_equal_those_of_each():
+    texts = ["", " \n ", "one two", " A b\tc  d\x0be É\x1cf g ", prose(5, 300), "a b c d e", prose(5, 300), "\u2003x y z u v w"]
+    found = compact_windows.each_shingles(pa.array(texts), 5)
+    assert [f.tolist() for f in found] == [set_join.word_shingles(t, 5).tolist() if len(t.encode().split()) >= 5 else [] for t in texts]
+
+
 def test_passages_with_a_word_put_in_or_left_out(spark):
     made = []
     for i in range(40):

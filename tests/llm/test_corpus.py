@@ -364,3 +364,29 @@ def test_surroundings_tell_repeated_shingles_apart():
     assert all(len(np.unique(row[row != 0])) == np.count_nonzero(row) for row in shown)
     moved = compact_windows.surroundings(codes[10:], np.array([23, 35]), 20)
     assert (moved[:, 10:] == shown[1:3, 10:]).all()
+
+
+def test_partners_are_compared_in_full_only_if_their_common_shingles_lie_close(monkeypatch):
+    rng, least, need = np.random.default_rng(4), 20, 18
+    base = rng.integers(1, 1 << 32, 2 * least - 1, dtype=np.uint32)
+    spread, copies = np.tile(base, (60, 1)), np.tile(base, (60, 1))
+    spread[:, ::2] = rng.integers(1, 1 << 32, spread[:, ::2].shape, dtype=np.uint32)  # every other shingle is common, 19 in all
+    copies[:, 3::19] = rng.integers(1, 1 << 32, copies[:, 3::19].shape, dtype=np.uint32)
+    copies[::7] = np.roll(copies[::7], 1, axis=1)
+    shown = np.concatenate([spread, np.concatenate([spread, copies])[rng.permutation(120)]])
+    key, ident = np.repeat([1, 2], [60, 120]), np.concatenate([np.arange(60), np.arange(120) // 2])
+
+    want = []
+    for i in range(len(key)):
+        for j in np.flatnonzero((key == key[i]) & (ident < ident[i])):
+            good, start, stop = compact_windows.alike(shown[i:i + 1], shown[j:j + 1], least, need)
+            if good[0]:
+                want.append((i, j, start[0], stop[0]))
+                break
+
+    compared, alike = [], compact_windows.alike
+    monkeypatch.setattr(compact_windows, "alike", lambda mine, *rest: compared.append(len(mine)) or alike(mine, *rest))
+    assert sorted(zip(*compact_windows.partners(key, ident, shown, least, need))) == want and len(want) > 50
+    compared.clear()
+    assert not len(compact_windows.partners(key[:60], ident[:60], shown[:60], least, need)[0])
+    assert sum(compared) == 0

schema_drift: parse each text once and name each value's type once

Symptom: walking JSON documents for their keys and types took most of the job's CPU time.
Evidence: the parse was merged into the walk's first step, which ran it three times a text; the type name of a value was computed up to seven times, and numbers were also turned into text and searched.
Fix: texts are parsed in a step of their own, type names are computed once for each value, whole decimals are told by their scale, and only objects and lists are opened further.
Effect: at 1 GB of input CPU 1512 -> 924 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 75 -> 62 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 8247 -> 4253 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.10 GB, longest task 163 -> 92 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1587 -> 943 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 94 -> 53 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -17,15 +17,16 @@ MEMBERS = "map<string, variant>"
 ELEMENTS = "array<variant>"
 
 
-def json_type(value: Column) -> Column:
-    """null, boolean, integer (a number without a fraction), decimal, string, list or object."""
-    name = J.type_name(value)
-    text = F.try_variant_get(value, "$", "string")
-    whole = F.when(name.startswith("DECIMAL"), ~text.rlike(r"\.[0-9]*[1-9]")).otherwise(
-        F.pmod(F.try_variant_get(value, "$", "double"), F.lit(1.0)) == 0)
-    return (F.when(name == "VOID", "null").when(name == "BOOLEAN", "boolean").when(name == "STRING", "string")
+def json_type(value: Column, name: Column) -> Column:
+    """null, boolean, integer (a number without a fraction), decimal, string, list or object.
+
+    ``name`` is the value's own ``type_name``. It has the scale of a decimal without closing zeros.
+    """
+    return (F.when(name.startswith("DECIMAL"), F.when(name.endswith(",0)"), "integer").otherwise("decimal"))
+            .when(name == "STRING", "string").when(name == "BIGINT", "integer")
             .when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "list")
-            .when(whole, "integer").otherwise("decimal"))
+            .when(name == "BOOLEAN", "boolean").when(name == "VOID", "null")
+            .when(F.pmod(F.try_variant_get(value, "$", "double"), F.lit(1.0)) == 0, "integer").otherwise("decimal"))
 
 
 def _members(of: Column, prefix: Column | None = None) -> Column:
@@ -51,15 +52,20 @@ def keys_by_day(documents: DataFrame, fix: Callable[[DataFrame], DataFrame]) ->
     of the deepest document.
     """
     nothing = F.array().cast("array<struct<path: string, json_type: string>>")
-    open_docs = documents.select("source", "date", J.parse(F.col("text")).alias("doc"))
+    parsed = documents.select("source", "date", J.parse(F.col("text")).alias("doc"))
+    # Read right from the parse, the members would have each text parsed several times.
+    open_docs = parsed.select(J.keep_if(F.col("doc").isNotNull(), [F.col(c) for c in parsed.columns]))
     open_docs = open_docs.select("source", "date", _members(F.col("doc")).alias("nodes"))
     counts = []
     while True:
         walked = open_docs.withColumn("found", nothing)
         for _ in range(DEPTHS):
-            kinds = F.transform("nodes", lambda n: F.struct(n["path"].alias("path"), json_type(n["value"]).alias("json_type")))
-            walked = walked.select("source", "date", "nodes", F.concat("found", F.array_distinct(kinds)).alias("found"))
-            walked = walked.select("source", "date", "found", F.flatten(F.transform("nodes", _inside)).alias("nodes"))
+            names = F.transform("nodes.value", J.type_name)
+            walked = walked.select("*", F.zip_with("nodes.value", names, json_type).alias("types"))
+            kinds = F.arrays_zip(F.col("nodes.path").alias("path"), F.col("types").alias("json_type"))
+            holders = F.filter("nodes", lambda _, i: F.get("types", i).isin("object", "list"))
+            walked = walked.select("source", "date", F.concat("found", F.array_distinct(kinds)).alias("found"),
+                                   F.flatten(F.transform(holders, _inside)).alias("nodes"))
         walked = fix(walked)
         counts.append(walked.select("source", "date", F.inline("found")).groupBy("source", "date", "path", "json_type").agg(
             F.count(F.lit(1)).alias("document_count")))

@@ -118,3 +118,22 @@ def test_keys_and_types_at_any_depth(spark):
     got = drift.keys_by_day(docs, fix)
     assert {(r["path"], r["json_type"]): r["document_count"] for r in got.collect()} == expected
     assert drift.keys_by_day(docs.filter(F.lit(False)), fix).isEmpty()
+
+
+def test_texts_are_parsed_and_values_named_once(spark):
+    ensure_utc(spark)
+    numbers = {"1020.0": "integer", "-0.0": "integer", "0.10": "decimal", "100000000000000000000.0": "integer", "9007199254740993.5": "decimal",
+               "1e2": "integer", "1.5e-3": "decimal", "9223372036854775808": "integer", "7": "integer"}
+    text = "{" + ", ".join(f'"k{i}": {n}' for i, n in enumerate(numbers)) + "}"
+    docs = spark.createDataFrame([("s", None, text), ("s", None, text), (None, None, '{"": [{}, {}]}'), ("s", None, None)],
+                                 "source string, date date, text string")
+    plans = []
+
+    def fix(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    got = {(r["source"], r["date"], r["path"], r["json_type"]): r["document_count"] for r in drift.keys_by_day(docs, fix).collect()}
+    assert got == {("s", None, f"k{i}", t): 2 for i, t in enumerate(numbers.values())} | {(None, None, "", "list"): 1, (None, None, "[]", "object"): 1}
+    assert plans[0].count("schemaOfVariant(") == drift.DEPTHS
+    assert not [step for step in plans[0].splitlines() if "parseJson" in step and "map_entries" in step]

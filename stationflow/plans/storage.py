raw_compaction: count archived rows while they are written

Symptom: archiving old days read their raw JSON files three times.
Evidence: one of the three passes only counted the rows, to check the archive before the files are removed; the others find the ranges of time and copy the rows.
Fix: the rows are counted on their way into the archive, and this count is compared with the growth of the archive as before.
Effect: at 1 GB of input CPU 574 -> 556 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 17.36 -> 11.87 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2702 -> 2658 s, shuffle 9.06 -> 9.06 GB, spill 18.12 -> 18.12 GB, read 104.17 -> 71.23 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 657 -> 597 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 17.39 -> 11.89 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -76,11 +76,12 @@ def compact(spark: SparkSession, raw_root: str, owner: OwnedFolder, archive_root
     if files:
         old = (spark.read.schema(schemas.RAW_TEXT).options(**raw_io.JSON_READ_OPTIONS)
                .option("basePath", raw_root).json(files).select(*schemas.RAW_TEXT.fieldNames()))
-        before, expected = _archive(spark, archive_root).count(), old.count()
+        before, written = _archive(spark, archive_root).count(), Observation()
         clustered = raw_io.clustered_by_time(old, spark.sparkContext.defaultParallelism)
-        (clustered.write.mode("append").option("compression", "zstd").partitionBy("year", "month", "day")
+        # Counted on their way into the archive, the rows need no reading of the files for it.
+        (clustered.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").option("compression", "zstd").partitionBy("year", "month", "day")
          .parquet(archive_root))
-        added = _archive(spark, archive_root).count() - before
+        added, expected = _archive(spark, archive_root).count() - before, written.get["rows"]
         if added != expected:
             raise RuntimeError(f"archive grew by {added} rows, expected {expected}; raw files kept")
         for f in files:

@@ -12,7 +12,7 @@ from stationflow.operators import observations as ob
 from stationflow.plans import refresh, storage
 from stationflow.session import new_run_dir
 from stationflow.sources import raw as raw_io
-from stationflow.sources.files import OwnedFolder, exists
+from stationflow.sources.files import OwnedFolder, exists, write_lines
 from tests.builders import at, raw
 
 AS_OF = "2025-04-01T00:00:00"
@@ -154,6 +154,23 @@ def test_compaction_keeps_rows_that_land_meanwhile_and_can_be_repeated(spark, mo
         assert raw_io.read_raw(spark, root).count() == left
 
 
+def test_compaction_reads_no_raw_file_for_its_count(spark, monkeypatch):
+    run = new_run_dir(spark, "test-compact-count")
+    owner = OwnedFolder(run)
+    root, archive = owner.claim(f"{run}/raw"), f"{run}/archive"
+    rows = raw(spark, [at("2025-01-05T01:00:00", city=None)] * 2 + [at("2025-01-06T01:00:00", temperature=None)])
+    counted, count = [], type(rows).count
+    monkeypatch.setattr(type(rows), "count", lambda self: counted.extend(self.inputFiles()) or count(self))
+    write_lines(spark, f"{root}/year=2025/month=01/day=04/part-0.json", [""])
+    assert len(storage.compact(spark, root, owner, archive, AS_OF).removed) == 1
+    storage.write_as_stored(rows, root)
+    storage.compact(spark, root, owner, archive, AS_OF)
+    assert counted and all(name.endswith(".parquet") for name in counted)
+    assert sorted((r["day"], r["city"], r["temperature"]) for r in storage.read_archive(spark, archive).fillna("none").collect()) == [
+        (5, "none", 10.0), (5, "none", 10.0), (6, "Testville", None)]
+    assert not exists(spark, f"{root}/year=2025/month=01/day=05")
+
+
 def test_refresh_overwrites_and_skips_empty_input(spark):
     out = new_run_dir(spark, "test-refresh")
     spiky = [at("2025-03-31T10:00:00", temperature=10.0)] * 10 + [at("2025-03-31T11:00:00", temperature=-1.0)]

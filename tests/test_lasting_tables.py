@@ -78,6 +78,17 @@ def test_copies_are_landed_once_however_late(spark):
     assert [tuple(r)[2:] for r in ld.read_progress(spark, f"{run}/progress").collect()] == [(7, 7, 0, 6)]
 
 
+def test_a_first_batch_is_compared_with_no_other(spark, monkeypatch):
+    run = new_run_dir(spark, "test-first-batch")
+    looked_up, read = [], ld.read_or_empty
+    monkeypatch.setattr(ld, "read_or_empty", lambda spark, path, *args: looked_up.append(path) or read(spark, path, *args))
+    for rows, lookups in (([message(0), message(1), message(2, city=None)], 0), ([message(3), message(4, city=None), message(5, temperature=None)], 1)):
+        feed(spark, f"{run}/topic", rows)
+        ld.land_available(spark, stream(spark, f"{run}/topic"), f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint", seen_root=f"{run}/seen")
+        assert looked_up == [f"{run}/seen"] * lookups
+    assert ld.read_landed(spark, f"{run}/raw").count() == 3
+
+
 def test_rebuilding_replaces_chosen_days_only(spark):
     run = new_run_dir(spark, "test-rebuild")
     storage.write_as_stored(raw(spark, [at(f"2025-02-0{d}T10:00:00") for d in (1, 2, 2, 3, 4)]), f"{run}/raw")
